@@ -68,3 +68,8 @@ def parse_utc_text(text: Column | str, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Colu
     parsed = F.try_to_timestamp(F.concat(t, F.lit(" +0000")), F.lit(fmt + " Z"))
     return F.when(t.isNotNull() & parsed.isNull(),
                   F.raise_error(F.concat(F.lit("unparseable timestamp: "), t))).otherwise(parsed)
+
+
+def utc_instant(text: str) -> Column:
+    """Literal instant for UTC wall-clock text such as ``2023-07-01 00:00:00``."""
+    return F.lit(dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc))

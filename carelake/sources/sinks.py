@@ -115,3 +115,8 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], fmt:
     (df.write.format(fmt).mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by).save(path))
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
