@@ -17,7 +17,9 @@ def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
     for path in glob.glob(os.path.join(data_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW \"{name}\" AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    columns = [d[0] for d in cur.description]
+    return pd.DataFrame(cur.fetchall(), columns=columns, dtype=object)
 
 
 def _norm_value(v):
@@ -59,12 +61,12 @@ def normalized_rows(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
 
 
 def spark_rows(df: DataFrame) -> pd.DataFrame:
-    return pd.DataFrame([r.asDict() for r in df.collect()], columns=df.columns)
+    return pd.DataFrame([tuple(r) for r in df.collect()], columns=df.columns, dtype=object)
 
 
 def assert_same(df: DataFrame, sql: str, data_dir: str) -> None:
     got = spark_rows(df)
-    want = duckdb_result(sql, data_dir)
+    want = duckdb_result(sql, data_dir).astype(object)
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     g, w = normalized_rows(got, list(got.columns)), normalized_rows(want, list(got.columns))
     assert len(g) == len(w), f"row count {len(g)} != {len(w)}"
