@@ -26,6 +26,9 @@ STATE_SCHEMA = schema_of(
     "id BIGINT, partition INT, offset BIGINT, at BIGINT, op STRING, uuid STRING, task_name STRING, "
     "timestamp STRING")
 
+QUARANTINE_SCHEMA = schema_of(
+    "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, value BINARY, reason STRING, batch_id BIGINT")
+
 
 @dataclass
 class ReplicationPaths:
@@ -46,7 +49,8 @@ def apply_batch(spark: SparkSession, messages: DataFrame, batch_id: int, paths:
         return
     decoded = ops.decode_changes(messages)
     bad = ops.invalid_changes(decoded).select("topic", "partition", "offset", "timestamp", "value", "reason")
-    overwrite_partitions(bad.withColumn("batch_id", F.lit(batch_id)), paths.quarantine, ["batch_id"])
+    overwrite_partitions(bad.withColumn("batch_id", F.lit(batch_id).cast("bigint")), paths.quarantine,
+                         ["batch_id"])
     latest = ops.latest_change_per_key(ops.valid_changes(decoded))
     state = state_t.read(STATE_SCHEMA)
     merged = latest.select(*STATE_SCHEMA.fieldNames())
@@ -77,4 +81,5 @@ def current_replica(spark: SparkSession, paths: ReplicationPaths) -> DataFrame:
 
 
 def quarantined(spark: SparkSession, paths: ReplicationPaths) -> DataFrame:
-    return spark.read.parquet(paths.quarantine)
+    """Unusable messages with their bytes, reason and the batch that met them."""
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(paths.quarantine)
