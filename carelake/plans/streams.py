@@ -37,10 +37,14 @@ def land_measurements(spark: SparkSession, stream: DataFrame, landed_path: str,
     return start_stream(stream, handle, checkpoint, available_now)
 
 
-def streaming_fact_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw measurements landed continuously into the day-partitioned fact table."""
-    paths = StreamPaths.under(new_run_dir(spark, "fact_landing"))
-    land_measurements(spark, stream_table(spark, data_dir, "measurements"), paths.landed,
+def streaming_fact_landing(spark: SparkSession, data_dir: str, *, max_files_per_trigger: int | None = None,
+                           root: str | None = None) -> DataFrame:
+    """Raw measurements landed continuously into the day-partitioned fact table.
+
+    ``root`` keeps landed table and checkpoint across runs (a fresh folder by default).
+    """
+    paths = StreamPaths.under(root or new_run_dir(spark, "fact_landing"))
+    land_measurements(spark, stream_table(spark, data_dir, "measurements", max_files_per_trigger), paths.landed,
                       paths.checkpoint).awaitTermination()
     return spark.read.schema(SCHEMAS["measurements"]).parquet(paths.landed).select(*FACT_COLUMNS)
 
@@ -77,42 +81,47 @@ def _finish(spark: SparkSession, totals_path: str, tenants: DataFrame, out_col:
     return out.select(*columns)
 
 
-def streaming_daily_measurement_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_daily_measurement_counts(spark: SparkSession, data_dir: str, *,
+                                       max_files_per_trigger: int | None = None,
+                                       root: str | None = None) -> DataFrame:
     """Per-tenant daily measurement counts kept current while raw measurements land."""
     t = LakeTables(spark, data_dir)
     tenants = cat.covered_tenants(t.tenant, EXCLUDED_TENANTS)
     active = cat.sensor_catalog(t.tenant, t.device, t.device_measurement).where("reported")
-    paths = StreamPaths.under(new_run_dir(spark, "daily_counts_stream"))
+    paths = StreamPaths.under(root or new_run_dir(spark, "daily_counts_stream"))
 
     def prepare(batch: DataFrame) -> DataFrame:
         day = fct.fact_day(ZONE)
         return batch.withColumn("day", day).where(_in_range(F.col("day"), KPI_START, KPI_END))
 
     recount = _recounter(active, tenants, MEASUREMENT_IDS, ZONE, "value", with_ts=True)
-    maintain_daily_totals(spark, stream_table(spark, data_dir, "measurements"), prepare, recount,
-                          paths).awaitTermination()
+    maintain_daily_totals(spark, stream_table(spark, data_dir, "measurements", max_files_per_trigger), prepare,
+                          recount, paths).awaitTermination()
     return _finish(spark, paths.totals, tenants, "value", ["tenant", "date", "timestamp", "value"], ZONE)
 
 
-def streaming_event_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_event_totals(spark: SparkSession, data_dir: str, *, max_files_per_trigger: int | None = None,
+                           root: str | None = None) -> DataFrame:
     """Daily event totals per tenant maintained continuously as sensor events land."""
     t = LakeTables(spark, data_dir)
     triggered = cat.triggered_sensor_catalog(t.tenant, t.device, t.device_measurement, t.sensor_trigger)
-    paths = StreamPaths.under(new_run_dir(spark, "event_totals_stream"))
+    paths = StreamPaths.under(root or new_run_dir(spark, "event_totals_stream"))
 
     def prepare(batch: DataFrame) -> DataFrame:
         return batch.withColumn("day", F.col("date")).where(_in_range(F.col("day"), KPI_START, KPI_END))
 
     recount = _recounter(triggered, t.tenant, EVENT_IDS, None, "total_events", with_ts=False)
-    maintain_daily_totals(spark, stream_table(spark, data_dir, "sensor_events"), prepare, recount,
-                          paths).awaitTermination()
+    maintain_daily_totals(spark, stream_table(spark, data_dir, "sensor_events", max_files_per_trigger), prepare,
+                          recount, paths).awaitTermination()
     return _finish(spark, paths.totals, t.tenant, "total_events", ["tenant", "date", "total_events"], None)
 
 
-def streaming_sustained_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_sustained_anomalies(spark: SparkSession, data_dir: str, *, max_files_per_trigger: int | None = None,
+                                  root: str | None = None) -> DataFrame:
     """Sustained anomaly intervals reported as exported samples stream in."""
-    paths = AnomalyStreamPaths.under(new_run_dir(spark, "anomaly_stream"))
-    start_anomaly_stream(spark, stream_table(spark, data_dir, "series_export"), paths, TRAIN_DAYS,
+    paths = AnomalyStreamPaths.under(root or new_run_dir(spark, "anomaly_stream"))
+    start_anomaly_stream(spark, stream_table(spark, data_dir, "series_export", max_files_per_trigger), paths,
+                         TRAIN_DAYS,
                          THRESHOLD, MIN_SECONDS).awaitTermination()
     return reported_intervals(spark, paths)
 

@@ -6,6 +6,11 @@ rescored from all their landed samples with the median baseline, and an
 interval is reported once it is final: its run is closed, the series'
 training window has been passed, and later samples have already arrived.
 Reported intervals are appended and never withdrawn.
+
+This is exact when each series' samples arrive in time order, as exports
+do.  A sample that arrives after an interval of its series was reported
+and changes the training median, or splits the run, cannot withdraw it;
+such input is better scored by the batch job once complete.
 """
 
 from __future__ import annotations
