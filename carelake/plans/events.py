@@ -16,7 +16,8 @@ from carelake.operators import catalog as cat
 from carelake.operators import events as ops
 from carelake.operators import kpi as kpi_ops
 from carelake.plans.params import EVENT_DAY, EXCLUDED_TENANTS, KPI_END, KPI_START, ZONE
-from carelake.sources.sinks import append_table, new_run_dir, overwrite_partitions
+from carelake.functions.time import days_in_range
+from carelake.sources.sinks import VersionedTable, append_table, new_run_dir, replace_rows
 from carelake.sources.tables import LakeTables
 
 
@@ -70,9 +71,15 @@ FROM tenant t LEFT JOIN ttotals x ON x.tk = t.id AND x.day = DATE '2023-02-01'
 def event_totals_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily event totals for every tenant and day of the range, replacing those days in the gold table."""
     totals = _totals(LakeTables(spark, data_dir), KPI_START, KPI_END).select("tenant", "date", "total_events")
-    gold = f"{new_run_dir(spark, 'event_totals')}/total_events"
-    overwrite_partitions(totals, gold, ["date"])
-    return spark.read.schema(totals.schema).parquet(gold).select("tenant", "date", "total_events")
+    gold = VersionedTable(spark, f"{new_run_dir(spark, 'event_totals')}/total_events")
+    replace_day_range(gold, totals, KPI_START, KPI_END)
+    return gold.read(totals.schema).select("tenant", "date", "total_events")
+
+
+def replace_day_range(gold: VersionedTable, totals: DataFrame, start: str, end: str) -> bool:
+    """Replace the days ``start``..``end`` of a gold table with ``totals`` (a new whole version)."""
+    days = totals.sparkSession.range(1).select(F.explode(days_in_range(start, end)).alias("date"))
+    return replace_rows(gold, totals, "date", days, partition_by=["date"])
 
 
 EVENT_TOTALS_BACKFILL_SQL = f"""

@@ -20,7 +20,7 @@ from carelake.plans import forecast as forecast_plans
 from carelake.plans import kpi as kpi_plans
 from carelake.plans.params import (EXCLUDED_TENANTS, KPI_END, KPI_START, MIN_SECONDS, THRESHOLD,
                                    TRAIN_DAYS, ZONE)
-from carelake.sources.sinks import new_run_dir
+from carelake.sources.sinks import VersionedTable, new_run_dir
 from carelake.sources.tables import SCHEMAS, LakeTables, stream_table
 from carelake.streaming.anomalies import AnomalyStreamPaths, reported_intervals, start_anomaly_stream
 from carelake.streaming.facts import StreamPaths, land_new_rows, maintain_daily_totals, start_stream
@@ -73,7 +73,10 @@ def _recounter(sensors: DataFrame, tenants: DataFrame, id_cols, zone: str | None
 def _finish(spark: SparkSession, totals_path: str, tenants: DataFrame, out_col: str,
             columns: list[str], zone: str | None) -> DataFrame:
     grid = tenant_day_grid(tenants, KPI_START, KPI_END)
-    stored = spark.read.parquet(totals_path).select("tenant_key", F.to_date("date").alias("date"), out_col)
+    stored = VersionedTable(spark, totals_path).read()
+    if stored is None:
+        stored = grid.select("tenant_key", "date", F.lit(0).cast("bigint").alias(out_col)).limit(0)
+    stored = stored.select("tenant_key", "date", out_col)
     out = grid.join(stored, ["tenant_key", "date"], "left").withColumn(
         out_col, F.coalesce(out_col, F.lit(0).cast("bigint")))
     if zone:

@@ -89,6 +89,14 @@ class VersionedTable:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(chosen)
 
+    def read_all(self, schema: StructType | None = None) -> DataFrame | None:
+        """Union of every committed version (for tables whose versions are per-batch slices)."""
+        versions = self.committed()
+        if not versions:
+            return None
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*[versions[v] for v in sorted(versions)])
+
     def commit(self, df: DataFrame, version: int, partition_by: list[str] | None = None) -> bool:
         """Write ``df`` as ``version``; returns False when it was already committed."""
         if version in self.committed():
@@ -110,11 +118,23 @@ def append_table(df: DataFrame, path: str, fmt: str = "parquet",
     writer.save(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
-    """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
-    (df.write.format(fmt).mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by).save(path))
+def replace_rows(table: VersionedTable, rows: DataFrame, key: str, values: DataFrame | list,
+                 version: int | None = None, partition_by: list[str] | None = None) -> bool:
+    """Commit a new version: stored rows whose ``key`` is not in ``values``, plus ``rows``.
+
+    ``values`` is a list of key values or a one-column DataFrame of them.
+    Used to replace a range of days of a gold table without deleting files.
+    """
+    current = table.read(rows.schema)
+    new = rows
+    if current is not None:
+        if isinstance(values, list):
+            kept = current.where(~current[key].isin(values))
+        else:
+            kept = current.join(values.select(key).distinct(), key, "left_anti")
+        new = kept.select(*rows.columns).unionByName(rows)
+    return table.commit(new, (table.current_version() or 0) + 1 if version is None else version,
+                        partition_by=partition_by)
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:

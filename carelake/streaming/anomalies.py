@@ -1,7 +1,7 @@
 """Sustained anomaly intervals reported while exported samples stream in.
 
-Samples are landed per batch (a replayed batch overwrites its own
-partition, so it lands once).  After each batch the series it touched are
+Samples are landed as one committed slice per batch (a replayed batch
+finds its slice committed and lands nothing).  After each batch the series it touched are
 rescored from all their landed samples with the median baseline, and an
 interval is reported once it is final: its run is closed, the series'
 training window has been passed, and later samples have already arrived.
@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carelake.operators import anomaly as an
 from carelake.operators import series as sr
-from carelake.sources.sinks import is_directory, overwrite_partitions
+from carelake.sources.sinks import VersionedTable, is_directory
 from carelake.sources.tables import schema_of
 from carelake.streaming.facts import start_stream
 
@@ -56,8 +56,9 @@ def final_intervals(samples: DataFrame, days: int, threshold: float, min_seconds
 def report_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: AnomalyStreamPaths,
                  days: int, threshold: float, min_seconds: float) -> None:
     samples = sr.read_samples(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    overwrite_partitions(samples, paths.samples, ["batch_id"])
-    landed = spark.read.schema(SAMPLE_SCHEMA).parquet(paths.samples)
+    store = VersionedTable(spark, paths.samples)
+    store.commit(samples, batch_id + 1)  # one version per batch; a replay is a no-op
+    landed = store.read_all(SAMPLE_SCHEMA)
     touched = samples.select("sensor_id").distinct()
     series = landed.join(touched, "sensor_id", "left_semi").select("sensor_id", "ds", "y")
     found = final_intervals(series, days, threshold, min_seconds)

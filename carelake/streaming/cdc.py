@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carelake.operators import cdc as ops
-from carelake.sources.sinks import VersionedTable, overwrite_partitions
+from carelake.sources.sinks import VersionedTable
 from carelake.sources.tables import schema_of
 
 STATE_SCHEMA = schema_of(
@@ -49,8 +49,8 @@ def apply_batch(spark: SparkSession, messages: DataFrame, batch_id: int, paths:
         return
     decoded = ops.decode_changes(messages)
     bad = ops.invalid_changes(decoded).select("topic", "partition", "offset", "timestamp", "value", "reason")
-    overwrite_partitions(bad.withColumn("batch_id", F.lit(batch_id).cast("bigint")), paths.quarantine,
-                         ["batch_id"])
+    VersionedTable(spark, paths.quarantine).commit(
+        bad.withColumn("batch_id", F.lit(batch_id).cast("bigint")), version)
     latest = ops.latest_change_per_key(ops.valid_changes(decoded))
     state = state_t.read(STATE_SCHEMA)
     merged = latest.select(*STATE_SCHEMA.fieldNames())
@@ -82,4 +82,5 @@ def current_replica(spark: SparkSession, paths: ReplicationPaths) -> DataFrame:
 
 def quarantined(spark: SparkSession, paths: ReplicationPaths) -> DataFrame:
     """Unusable messages with their bytes, reason and the batch that met them."""
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(paths.quarantine)
+    found = VersionedTable(spark, paths.quarantine).read_all(QUARANTINE_SCHEMA)
+    return found if found is not None else spark.createDataFrame([], QUARANTINE_SCHEMA)

@@ -7,8 +7,8 @@ A redelivered row — in the same batch or any later one — lands once, and
 a replayed batch lands nothing new.
 
 Daily totals: after landing, the totals of every day the batch touched are
-recounted from the landed rows of those days and written over those day
-partitions of the totals table.  Recounting from the landed truth (rather
+recounted from the landed rows of those days and replace those days in a
+new version of the (small) totals table.  Recounting from the landed truth (rather
 than adding increments) makes a replayed batch harmless and lets rows that
 land days late update their day.
 """
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from carelake.sources.sinks import is_directory, overwrite_partitions
+from carelake.sources.sinks import VersionedTable, is_directory, replace_rows
 
 
 @dataclass
@@ -81,8 +81,9 @@ def maintain_daily_totals(spark: SparkSession, stream: DataFrame, prepare: Calla
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = prepare(batch)
         days = land_new_rows(spark, rows, paths.landed, day_col)
-        if days:
+        totals = VersionedTable(spark, paths.totals)
+        if days and batch_id + 1 not in totals.committed():
             landed = read_landed(spark, paths.landed, rows.schema, day_col, days)
-            overwrite_partitions(recount(landed, days), paths.totals, ["date"])
+            replace_rows(totals, recount(landed, days), "date", days, version=batch_id + 1)
 
     return start_stream(stream, handle, paths.checkpoint, available_now)
