@@ -43,6 +43,6 @@ def test_residual_quantiles_are_values_of_the_right_rank(spark):
         n = len(values)
         assert row["n"] == n
         for q, est in ((0.5, row["p50"]), (0.9, row["p90"]), (0.99, row["p99"])):
-            # a value's rank may be counted from 0 or from 1
-            ranks = [r for i, v in enumerate(values) if v == est for r in (i / n, (i + 1) / n)]
-            assert any(abs(rank - q) <= 0.01 for rank in ranks), (row["sensor_id"], q, est)
+            # the i-th smallest value covers ranks i/n .. (i+1)/n
+            spans = [(i / n, (i + 1) / n) for i, v in enumerate(values) if v == est]
+            assert any(lo - 0.01 <= q <= hi + 0.01 for lo, hi in spans), (row["sensor_id"], q, est)
