@@ -4,7 +4,7 @@ Two forecasts are used.  The seasonal model (``carelake.operators.forecast``)
 is the job's forecast.  The *median baseline* — the median of a series'
 training values — is a model-free forecast whose residuals, breach flags,
 runs and intervals follow exactly from the data, which makes it the
-reference scoring for threshold and run-rule checks.
+model-free scoring for threshold and run-rule checks.
 """
 
 from __future__ import annotations

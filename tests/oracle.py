@@ -1,4 +1,4 @@
-"""Compare a Spark query with its reference SQL run by DuckDB over the same Parquet files."""
+"""Compare a Spark query with its oracle SQL run by DuckDB over the same Parquet files."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Breach runs and sustained anomalies against a sequential reference model."""
+"""Breach runs and sustained anomalies against a sequential model."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns the same rows as DuckDB running that SQL.
+"""Every query that has oracle SQL returns the same rows as DuckDB running that SQL.
 
 Run on the small tables and on the odd tables (nulls, repeated rows, repeated keys,
 mixed-case UUIDs, invalid change messages).
@@ -33,7 +33,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("module,name", CASES, ids=[name for _, name in CASES])
-def test_matches_reference_sql(spark, module, name, folder):
+def test_matches_oracle_sql(spark, module, name, folder):
     data = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     df = getattr(module, name)(spark, data)
     assert_same(df, getattr(module, name.upper() + "_SQL"), data)
