@@ -21,15 +21,15 @@ from pyspark.sql import functions as F
 
 from carelake.functions.time import seconds_between
 from carelake.operators.series import training_window
+from carelake.operators.stats import exact_median
 
 CHUNK_MICROS = 86_400_000_000
 POSITION_STRIDE = 1_000_000_000
 
 
 def median_baseline(samples: DataFrame, days: int = 28) -> DataFrame:
-    """Per series: the median of its non-null training values (sensor_id, yhat)."""
-    return (training_window(samples, days).where(F.col("y").isNotNull())
-            .groupBy("sensor_id").agg(F.median("y").alias("yhat")))
+    """Per series: the exact median of its non-null training values (sensor_id, yhat)."""
+    return exact_median(training_window(samples, days), "sensor_id", "y", "yhat")
 
 
 def score_against_median(samples: DataFrame, days: int = 28, digits: int = 4) -> DataFrame:
