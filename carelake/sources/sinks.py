@@ -35,27 +35,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/carelake/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The RDD checkpoint folder, set under :func:`output_root` only when unset."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    folder = f"{output_root(spark)}/carelake/_checkpoints"
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
-    return bool(fs.exists(jpath))
-
-
 class VersionedTable:
     """A Parquet table replaced atomically by writing whole new versions."""
 
@@ -97,6 +82,14 @@ class VersionedTable:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(*[versions[v] for v in sorted(versions)])
 
+    def superseded(self, keep: int = 2) -> list[str]:
+        """Folders a retention job may remove: committed versions older than the newest ``keep``.
+
+        Nothing here deletes them; uncommitted attempt folders are never listed.
+        """
+        versions = self.committed()
+        return [versions[v] for v in sorted(versions)[:-keep]] if keep else list(versions.values())
+
     def commit(self, df: DataFrame, version: int, partition_by: list[str] | None = None) -> bool:
         """Write ``df`` as ``version``; returns False when it was already committed."""
         if version in self.committed():

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import datetime as dt
 import math
 import os
 
@@ -23,35 +24,20 @@ def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
 
 
 def _norm_value(v):
+    """A comparable form of one value: instants as naive UTC ISO text, floats rounded, NaN as text."""
     if v is None or v is pd.NaT:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 6)
-    if isinstance(v, pd.Timestamp):
-        if v is pd.NaT:
-            return None
-        v = v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
-        return v.isoformat()
-    if hasattr(v, "isoformat"):
-        try:
-            ts = pd.Timestamp(v)
-            ts = ts.tz_convert("UTC").tz_localize(None) if ts.tzinfo else ts
-            return ts.isoformat()
-        except Exception:
-            return str(v)
+        return "NaN" if math.isnan(v) else round(v, 6)
     if isinstance(v, (bytes, bytearray)):
         return bytes(v).hex()
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
+    if isinstance(v, (pd.Timestamp, dt.datetime)):
+        ts = pd.Timestamp(v)  # naive values are UTC: the tests run with a UTC session and process
+        return (ts.tz_convert("UTC").tz_localize(None) if ts.tzinfo else ts).isoformat()
+    if isinstance(v, dt.date):
+        return pd.Timestamp(v).isoformat()
     if hasattr(v, "item"):
-        v = v.item()
-        if isinstance(v, float):
-            return "NaN" if math.isnan(v) else round(v, 6)
+        return _norm_value(v.item())
     return v
 
 
