@@ -164,11 +164,10 @@ def measurements_to_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_fact_table(facts: DataFrame, table: VersionedTable) -> None:
     """Write a new whole version of the fact table, partitioned by ``date``.
 
-    Rows are range-partitioned on (date, sensor, ts) first, so a busy day is
-    split over several tasks and each task writes few day folders.
+    Rows are range-partitioned on the day first (see ``clustered_for_partitions``).
     """
     version = (table.current_version() or 0) + 1
-    table.commit(facts.repartitionByRange("date", "sensor_id", "ts"), version, partition_by=["date"])
+    table.commit(facts, version, partition_by=["date"])
 
 
 MEASUREMENTS_TO_FACT_TABLE_SQL = """

@@ -95,13 +95,22 @@ class VersionedTable:
         if version in self.committed():
             return False
         target = f"{self.path}/v-{version:012d}-{uuid.uuid4().hex[:8]}"
-        writer = df.write.mode("errorifexists")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(target)
+            clustered_for_partitions(df, partition_by).write.mode("errorifexists").partitionBy(
+                *partition_by).parquet(target)
+        else:
+            df.write.mode("errorifexists").parquet(target)
         return True
 
 
+def clustered_for_partitions(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Range-partition rows on the partition columns (then the other columns) before a
+    partitioned write: each task then covers a contiguous slice of partition values and writes
+    few folders, and a partition value holding many rows is split over several tasks."""
+    rest = [c for c in df.columns if c not in partition_by][:3]
+    return df.repartitionByRange(*partition_by, *rest)
+
+
 def append_table(df: DataFrame, path: str, fmt: str = "parquet",
                  partition_by: list[str] | None = None) -> None:
     """Append rows to a lake table (a rerun appends again)."""

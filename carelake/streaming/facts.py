@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from carelake.sources.sinks import VersionedTable, is_directory, replace_rows
+from carelake.sources.sinks import VersionedTable, clustered_for_partitions, is_directory, replace_rows
 
 
 @dataclass
@@ -53,7 +53,7 @@ def land_new_rows(spark: SparkSession, rows: DataFrame, landed_path: str, day_co
                   .where(F.col(day_col).isin(days)))
         same = [distinct[c].eqNullSafe(landed[c]) for c in rows.columns]
         fresh = distinct.join(landed, same, "left_anti")
-    fresh.write.mode("append").partitionBy(day_col).parquet(landed_path)
+    clustered_for_partitions(fresh, [day_col]).write.mode("append").partitionBy(day_col).parquet(landed_path)
     return days
 
 
