@@ -14,12 +14,13 @@ from carelake.functions.time import local_midnight_ms
 from carelake.operators import catalog as cat
 from carelake.operators import facts as fct
 from carelake.operators.facts import EVENT_IDS, MEASUREMENT_IDS
+from carelake.operators import kpi as kpi_ops
 from carelake.operators.kpi import tenant_day_grid
 from carelake.plans import events as event_plans
 from carelake.plans import forecast as forecast_plans
 from carelake.plans import kpi as kpi_plans
-from carelake.plans.params import (EXCLUDED_TENANTS, KPI_END, KPI_START, MIN_SECONDS, THRESHOLD,
-                                   TRAIN_DAYS, ZONE)
+from carelake.plans.params import (EXCLUDED_TENANTS, KPI_END, KPI_PREFIX, KPI_START, MIN_SECONDS,
+                                   OWNER_TENANT, THRESHOLD, TRAIN_DAYS, ZONE)
 from carelake.sources.sinks import VersionedTable, new_run_dir
 from carelake.sources.tables import SCHEMAS, LakeTables, stream_table
 from carelake.streaming.anomalies import AnomalyStreamPaths, reported_intervals, start_anomaly_stream
@@ -98,11 +99,29 @@ def streaming_daily_measurement_counts(spark: SparkSession, data_dir: str, *,
         return batch.withColumn("day", day).where(_in_range(F.col("day"), KPI_START, KPI_END))
 
     recount = _recounter(active, tenants, MEASUREMENT_IDS, ZONE, "value", with_ts=True)
+    publish = kpi_series_publisher(spark, t, f"{paths.totals}_kpi_values")
     maintain_daily_totals(spark, stream_table(spark, data_dir, "measurements", max_files_per_trigger), prepare,
-                          recount, paths).awaitTermination()
+                          recount, paths, publish=publish).awaitTermination()
     return _finish(spark, paths.totals, tenants, "value", ["tenant", "date", "timestamp", "value"], ZONE)
 
 
+def kpi_series_publisher(spark: SparkSession, t: LakeTables, series_path: str):
+    """Upsert changed tenant-days into a KPI series table (seeded from the stored series),
+    one committed version per micro-batch."""
+    _, owner_uuid = kpi_plans.resolve_owner(t.tenant, OWNER_TENANT)
+    kpis = kpi_ops.tenant_kpis(t.tenant, t.kpi, KPI_PREFIX, EXCLUDED_TENANTS)
+    series = VersionedTable(spark, series_path)
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        if batch_id + 1 in series.committed():
+            return
+        stored = series.read(SCHEMAS["kpi_values"]) if series.committed() else t.kpi_values
+        series.commit(kpi_ops.upsert_series(stored, kpi_ops.kpi_series_rows(changed, kpis, owner_uuid)),
+                      batch_id + 1)
+
+    return publish
+
+
 def streaming_event_totals(spark: SparkSession, data_dir: str, *, max_files_per_trigger: int | None = None,
                            root: str | None = None) -> DataFrame:
     """Daily event totals per tenant maintained continuously as sensor events land."""

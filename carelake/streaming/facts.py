@@ -72,18 +72,25 @@ def start_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], ch
 
 def maintain_daily_totals(spark: SparkSession, stream: DataFrame, prepare: Callable[[DataFrame], DataFrame],
                           recount: Callable[[DataFrame, list[dt.date]], DataFrame], paths: StreamPaths,
-                          day_col: str = "day", available_now: bool = True) -> StreamingQuery:
+                          day_col: str = "day", available_now: bool = True,
+                          publish: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
     """Land each batch (after ``prepare``) and rewrite the totals of the days it touched.
 
     ``recount(landed_rows_of_days, days)`` returns the complete totals of
-    those days, partitioned by ``date`` in the totals table.
+    those days, which replace them in the totals table.  ``publish(changed,
+    batch_id)``, when given, passes the changed tenant-days on (for example
+    as an upsert into a KPI series); it must itself be idempotent per batch.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = prepare(batch)
         days = land_new_rows(spark, rows, paths.landed, day_col)
+        if not days:
+            return
         totals = VersionedTable(spark, paths.totals)
-        if days and batch_id + 1 not in totals.committed():
-            landed = read_landed(spark, paths.landed, rows.schema, day_col, days)
-            replace_rows(totals, recount(landed, days), "date", days, version=batch_id + 1)
+        changed = recount(read_landed(spark, paths.landed, rows.schema, day_col, days), days)
+        if batch_id + 1 not in totals.committed():
+            replace_rows(totals, changed, "date", days, version=batch_id + 1)
+        if publish is not None:
+            publish(changed, batch_id)
 
     return start_stream(stream, handle, paths.checkpoint, available_now)

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from carelake.plans import events, forecast, kpi, streams
-from carelake.sources.tables import read_table
+from carelake.sources.sinks import VersionedTable
+from carelake.sources.tables import SCHEMAS, read_table
 from tests.oracle import normalized_rows, spark_rows
 
 
@@ -50,6 +51,9 @@ def test_daily_counts_over_batches_equal_batch_counts(spark, split_dir, odd_dir,
     root = os.path.join(scratch, "daily")
     got = streams.streaming_daily_measurement_counts(spark, split_dir, max_files_per_trigger=1, root=root)
     assert _rows(got) == _rows(kpi.daily_measurement_counts(spark, odd_dir))
+    # The KPI series upserted batch by batch equals the batch job's upsert.
+    series = VersionedTable(spark, os.path.join(root, "totals_kpi_values")).read()
+    assert _rows(series.select(*SCHEMAS["kpi_values"].fieldNames())) == _rows(kpi.kpi_daily_values(spark, odd_dir))
 
 
 def test_event_totals_over_batches_equal_backfill(spark, split_dir, odd_dir, scratch):
