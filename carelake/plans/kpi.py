@@ -328,8 +328,8 @@ def run_kpi_backfill(spark: SparkSession, catalog: LakeTables, measurements: Dat
     require_unique_names(ops.covered_tenants(tenant, excluded))
 
     registry_t, series_t = VersionedTable(spark, tables.registry), VersionedTable(spark, tables.series)
-    registry = registry_t.read(SCHEMAS["kpi"]) if registry_t.committed() else seed_registry
-    series = series_t.read(SCHEMAS["kpi_values"]) if series_t.committed() else seed_series
+    registry = registry_t.read(SCHEMAS["kpi"]) if registry_t.exists() else seed_registry
+    series = series_t.read(SCHEMAS["kpi_values"]) if series_t.exists() else seed_series
     if registry is None or series is None:
         raise ValueError("no stored registry or series: pass seed_registry and seed_series")
     version = max(registry_t.current_version() or 0, series_t.current_version() or 0) + 1

@@ -113,9 +113,9 @@ def kpi_series_publisher(spark: SparkSession, t: LakeTables, series_path: str):
     series = VersionedTable(spark, series_path)
 
     def publish(changed: DataFrame, batch_id: int) -> None:
-        if batch_id + 1 in series.committed():
+        if series.is_committed(batch_id + 1):
             return
-        stored = series.read(SCHEMAS["kpi_values"]) if series.committed() else t.kpi_values
+        stored = series.read(SCHEMAS["kpi_values"]) if series.exists() else t.kpi_values
         series.commit(kpi_ops.upsert_series(stored, kpi_ops.kpi_series_rows(changed, kpis, owner_uuid)),
                       batch_id + 1)
 

@@ -48,29 +48,59 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def committed(self) -> dict[int, str]:
-        """Committed version number -> folder."""
+    def _folders(self) -> dict[int, list[str]]:
+        """Version number -> attempt folders (one listing, no marker checks)."""
         fs, jpath = _fs(self.spark, self.path)
         if not fs.exists(jpath):
             return {}
-        out: dict[int, str] = {}
+        out: dict[int, list[str]] = {}
         for status in fs.listStatus(jpath):
-            name = status.getPath().getName()
-            m = _VERSION_DIR.match(name)
-            if m and status.isDirectory() and fs.exists(
-                    self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.setdefault(int(m.group(1)), f"{self.path}/{name}")
+            m = _VERSION_DIR.match(status.getPath().getName())
+            if m and status.isDirectory():
+                out.setdefault(int(m.group(1)), []).append(status.getPath().getName())
         return out
 
+    def _committed_folder(self, names: list[str]) -> str | None:
+        fs, _ = _fs(self.spark, self.path)
+        jvm = self.spark.sparkContext._jvm
+        for name in sorted(names):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}/_SUCCESS")):
+                return f"{self.path}/{name}"
+        return None
+
+    def committed(self) -> dict[int, str]:
+        """Every committed version number -> folder."""
+        out = {}
+        for version, names in self._folders().items():
+            folder = self._committed_folder(names)
+            if folder:
+                out[version] = folder
+        return out
+
+    def is_committed(self, version: int) -> bool:
+        names = self._folders().get(version)
+        return bool(names) and self._committed_folder(names) is not None
+
+    def _latest(self) -> tuple[int, str] | None:
+        folders = self._folders()
+        for version in sorted(folders, reverse=True):
+            folder = self._committed_folder(folders[version])
+            if folder:
+                return version, folder
+        return None
+
     def current_version(self) -> int | None:
-        versions = self.committed()
-        return max(versions) if versions else None
+        latest = self._latest()
+        return latest[0] if latest else None
 
     def read(self, schema: StructType | None = None, version: int | None = None) -> DataFrame | None:
-        versions = self.committed()
-        if not versions:
-            return None
-        chosen = versions[max(versions) if version is None else version]
+        if version is None:
+            latest = self._latest()
+            if latest is None:
+                return None
+            chosen = latest[1]
+        else:
+            chosen = self.committed()[version]
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(chosen)
 
@@ -82,6 +112,9 @@ class VersionedTable:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(*[versions[v] for v in sorted(versions)])
 
+    def exists(self) -> bool:
+        return self._latest() is not None
+
     def superseded(self, keep: int = 2) -> list[str]:
         """Folders a retention job may remove: committed versions older than the newest ``keep``.
 
@@ -92,7 +125,7 @@ class VersionedTable:
 
     def commit(self, df: DataFrame, version: int, partition_by: list[str] | None = None) -> bool:
         """Write ``df`` as ``version``; returns False when it was already committed."""
-        if version in self.committed():
+        if self.is_committed(version):
             return False
         target = f"{self.path}/v-{version:012d}-{uuid.uuid4().hex[:8]}"
         if partition_by:

@@ -45,7 +45,7 @@ def apply_batch(spark: SparkSession, messages: DataFrame, batch_id: int, paths:
     """Apply one micro-batch of messages to the state (idempotent per batch id)."""
     state_t = VersionedTable(spark, paths.state)
     version = batch_id + 1
-    if version in state_t.committed():
+    if state_t.is_committed(version):
         return
     decoded = ops.decode_changes(messages)
     bad = ops.invalid_changes(decoded).select("topic", "partition", "offset", "timestamp", "value", "reason")

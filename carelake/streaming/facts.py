@@ -88,7 +88,7 @@ def maintain_daily_totals(spark: SparkSession, stream: DataFrame, prepare: Calla
             return
         totals = VersionedTable(spark, paths.totals)
         changed = recount(read_landed(spark, paths.landed, rows.schema, day_col, days), days)
-        if batch_id + 1 not in totals.committed():
+        if not totals.is_committed(batch_id + 1):
             replace_rows(totals, changed, "date", days, version=batch_id + 1)
         if publish is not None:
             publish(changed, batch_id)

@@ -152,3 +152,29 @@ def test_backfill_job_rerun_leaves_same_tables(spark, scratch):
     series = VersionedTable(spark, tables.series).read()
     kept = series.where(F.col("date") == F.lit("2023-03-01").cast("date")).collect()
     assert [r["value"] for r in kept] == ["5"]
+
+
+def test_backfill_rerun_after_a_stop_repairs_the_tables(spark, scratch):
+    tenant, device, sensor, _ = fx.catalog(spark)
+
+    class Catalog:
+        pass
+
+    c = Catalog()
+    c.tenant, c.device, c.device_measurement = tenant, device, sensor
+    kwargs = dict(start="2023-03-25", end="2023-03-27", excluded=["SKIPPED"], owner="OWNER",
+                  seed_registry=fx.kpi_registry(spark),
+                  seed_series=spark.createDataFrame([], SCHEMAS["kpi_values"]))
+    clean = KpiBackfillTables.under(f"{scratch}/clean")
+    want = sorted(map(tuple, run_kpi_backfill(spark, c, fx.measurements(spark), clean, **kwargs).collect()))
+    # A run that stopped after writing only the completed registry.
+    stopped = KpiBackfillTables.under(f"{scratch}/stopped")
+    from carelake.sources.sinks import VersionedTable
+    VersionedTable(spark, stopped.registry).commit(
+        ops.ensure_kpis(tenant, fx.kpi_registry(spark), 1, excluded=["SKIPPED"]), 1)
+    got = sorted(map(tuple, run_kpi_backfill(spark, c, fx.measurements(spark), stopped, **kwargs).collect()))
+    assert got == want
+    def registry(tables):
+        return sorted(map(tuple, VersionedTable(spark, tables.registry).read().collect()))
+
+    assert registry(stopped) == registry(clean)
