@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -47,16 +48,19 @@ def apply_batch(spark: SparkSession, messages: DataFrame, batch_id: int, paths:
     version = batch_id + 1
     if state_t.is_committed(version):
         return
-    decoded = ops.decode_changes(messages)
-    bad = ops.invalid_changes(decoded).select("topic", "partition", "offset", "timestamp", "value", "reason")
-    VersionedTable(spark, paths.quarantine).commit(
-        bad.withColumn("batch_id", F.lit(batch_id).cast("bigint")), version)
-    latest = ops.latest_change_per_key(ops.valid_changes(decoded))
-    state = state_t.read(STATE_SCHEMA)
-    merged = latest.select(*STATE_SCHEMA.fieldNames())
-    if state is not None:
-        merged = ops.latest_change_per_key(state.unionByName(merged)).select(*STATE_SCHEMA.fieldNames())
-    state_t.commit(merged, version)
+    decoded = ops.decode_changes(messages).persist(StorageLevel.MEMORY_AND_DISK)  # quarantine and merge
+    try:
+        bad = ops.invalid_changes(decoded).select("topic", "partition", "offset", "timestamp", "value", "reason")
+        VersionedTable(spark, paths.quarantine).commit(
+            bad.withColumn("batch_id", F.lit(batch_id).cast("bigint")), version)
+        latest = ops.latest_change_per_key(ops.valid_changes(decoded))
+        state = state_t.read(STATE_SCHEMA)
+        merged = latest.select(*STATE_SCHEMA.fieldNames())
+        if state is not None:
+            merged = ops.latest_change_per_key(state.unionByName(merged)).select(*STATE_SCHEMA.fieldNames())
+        state_t.commit(merged, version)
+    finally:
+        decoded.unpersist()
 
 
 def start_replication(spark: SparkSession, messages: DataFrame, paths: ReplicationPaths,

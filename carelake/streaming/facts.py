@@ -19,6 +19,7 @@ import datetime as dt
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -43,18 +44,22 @@ def land_new_rows(spark: SparkSession, rows: DataFrame, landed_path: str, day_co
 
     The list of touched days is small (a batch spans a bounded number of days).
     """
-    distinct = rows.distinct()
-    days = [r[0] for r in distinct.select(day_col).distinct().collect() if r[0] is not None]
-    if not days:
-        return []
-    fresh = distinct
-    if is_directory(spark, landed_path):
-        landed = (spark.read.schema(rows.schema).parquet(landed_path)
-                  .where(F.col(day_col).isin(days)))
-        same = [distinct[c].eqNullSafe(landed[c]) for c in rows.columns]
-        fresh = distinct.join(landed, same, "left_anti")
-    clustered_for_partitions(fresh, [day_col]).write.mode("append").partitionBy(day_col).parquet(landed_path)
-    return days
+    distinct = rows.distinct().persist(StorageLevel.MEMORY_AND_DISK)  # read by two jobs below
+    try:
+        days = [r[0] for r in distinct.select(day_col).distinct().collect() if r[0] is not None]
+        if not days:
+            return []
+        fresh = distinct
+        if is_directory(spark, landed_path):
+            landed = (spark.read.schema(rows.schema).parquet(landed_path)
+                      .where(F.col(day_col).isin(days)))
+            same = [distinct[c].eqNullSafe(landed[c]) for c in rows.columns]
+            fresh = distinct.join(landed, same, "left_anti")
+        (clustered_for_partitions(fresh, [day_col]).write.mode("append")
+         .partitionBy(day_col).parquet(landed_path))
+        return days
+    finally:
+        distinct.unpersist()
 
 
 def read_landed(spark: SparkSession, landed_path: str, schema: StructType, day_col: str,
