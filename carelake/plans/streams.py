@@ -54,21 +54,28 @@ def _in_range(day: F.Column, start: str, end: str) -> F.Column:
     return day.between(F.lit(start).cast("date"), F.lit(end).cast("date"))
 
 
-def _recounter(sensors: DataFrame, tenants: DataFrame, id_cols, zone: str | None, out_col: str, with_ts: bool):
-    """Totals per tenant for the given days, recounted from landed rows (all tenants listed)."""
+def _day_updater(sensors: DataFrame, tenants: DataFrame, id_cols, zone: str | None, out_col: str,
+                 with_ts: bool):
+    """Totals of the touched days: stored totals plus the counts of a batch's new rows."""
     triples = sensors.select("tenant_key", *cat.TRIPLE).distinct()
 
-    def recount(landed: DataFrame, days: list[dt.date]) -> DataFrame:
-        counts = fct.triple_day_counts(landed.drop("day"), id_cols, zone=zone)
-        totals = (counts.join(triples, cat.TRIPLE).groupBy("tenant_key", "date")
-                  .agg(F.sum("n").alias("value")))
+    def update(new_rows: DataFrame, days: list[dt.date], stored: DataFrame | None) -> DataFrame:
+        counts = fct.triple_day_counts(new_rows.drop("day"), id_cols, zone=zone)
+        added = (counts.join(triples, cat.TRIPLE).groupBy("tenant_key", "date")
+                 .agg(F.sum("n").alias("_added")))
         grid = tenants.select(F.col("id").alias("tenant_key"), F.col("name").alias("tenant"),
                               F.explode(F.array(*[F.lit(d) for d in days])).alias("date"))
-        out = grid.join(totals, ["tenant_key", "date"], "left").select(
-            "tenant_key", "tenant", "date", F.coalesce("value", F.lit(0).cast("bigint")).alias(out_col))
+        out = grid.join(added, ["tenant_key", "date"], "left")
+        before = F.lit(0).cast("bigint")
+        if stored is not None:
+            out = out.join(stored.where(F.col("date").isin(days)).select(
+                "tenant_key", "date", F.col(out_col).alias("_before")), ["tenant_key", "date"], "left")
+            before = F.coalesce("_before", before)
+        out = out.select("tenant_key", "tenant", "date",
+                         (before + F.coalesce("_added", F.lit(0).cast("bigint"))).alias(out_col))
         return out.withColumn("timestamp", local_midnight_ms("date", zone)) if with_ts else out
 
-    return recount
+    return update
 
 
 def _finish(spark: SparkSession, totals_path: str, tenants: DataFrame, out_col: str,
@@ -98,10 +105,10 @@ def streaming_daily_measurement_counts(spark: SparkSession, data_dir: str, *,
         day = fct.fact_day(ZONE)
         return batch.withColumn("day", day).where(_in_range(F.col("day"), KPI_START, KPI_END))
 
-    recount = _recounter(active, tenants, MEASUREMENT_IDS, ZONE, "value", with_ts=True)
+    update = _day_updater(active, tenants, MEASUREMENT_IDS, ZONE, "value", with_ts=True)
     publish = kpi_series_publisher(spark, t, f"{paths.totals}_kpi_values")
     maintain_daily_totals(spark, stream_table(spark, data_dir, "measurements", max_files_per_trigger), prepare,
-                          recount, paths, publish=publish).awaitTermination()
+                          update, paths, publish=publish).awaitTermination()
     return _finish(spark, paths.totals, tenants, "value", ["tenant", "date", "timestamp", "value"], ZONE)
 
 
@@ -132,9 +139,9 @@ def streaming_event_totals(spark: SparkSession, data_dir: str, *, max_files_per_
     def prepare(batch: DataFrame) -> DataFrame:
         return batch.withColumn("day", F.col("date")).where(_in_range(F.col("day"), KPI_START, KPI_END))
 
-    recount = _recounter(triggered, t.tenant, EVENT_IDS, None, "total_events", with_ts=False)
+    update = _day_updater(triggered, t.tenant, EVENT_IDS, None, "total_events", with_ts=False)
     maintain_daily_totals(spark, stream_table(spark, data_dir, "sensor_events", max_files_per_trigger), prepare,
-                          recount, paths).awaitTermination()
+                          update, paths).awaitTermination()
     return _finish(spark, paths.totals, t.tenant, "total_events", ["tenant", "date", "total_events"], None)
 
 

@@ -6,11 +6,13 @@ partitions the batch touches, and the rest is appended partitioned by day.
 A redelivered row — in the same batch or any later one — lands once, and
 a replayed batch lands nothing new.
 
-Daily totals: after landing, the totals of every day the batch touched are
-recounted from the landed rows of those days and replace those days in a
-new version of the (small) totals table.  Recounting from the landed truth (rather
-than adding increments) makes a replayed batch harmless and lets rows that
-land days late update their day.
+Daily totals: landed rows carry the id of the batch that landed them, so
+the rows a batch added can be read back exactly, even when the batch is
+replayed after its landing succeeded.  Their counts are added to the
+stored totals of the days they touch, written as the batch's version of the
+(small) totals table; a replayed batch finds that version committed.  Work
+per batch follows the batch's new rows, and rows that land days late still
+update their day.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from carelake.sources.sinks import VersionedTable, clustered_for_partitions, is_directory, replace_rows
 
@@ -39,9 +41,14 @@ class StreamPaths:
         return cls(f"{root}/landed", f"{root}/totals", f"{root}/checkpoint")
 
 
-def land_new_rows(spark: SparkSession, rows: DataFrame, landed_path: str, day_col: str) -> list[dt.date]:
+BATCH_COL = "_batch"
+
+
+def land_new_rows(spark: SparkSession, rows: DataFrame, landed_path: str, day_col: str,
+                  batch_id: int | None = None) -> list[dt.date]:
     """Append rows of ``rows`` not yet in the landed table; returns the days the batch touched.
 
+    With ``batch_id`` the appended rows are tagged with it (column ``_batch``).
     The list of touched days is small (a batch spans a bounded number of days).
     """
     distinct = rows.distinct().persist(StorageLevel.MEMORY_AND_DISK)  # read by two jobs below
@@ -55,6 +62,8 @@ def land_new_rows(spark: SparkSession, rows: DataFrame, landed_path: str, day_co
                       .where(F.col(day_col).isin(days)))
             same = [distinct[c].eqNullSafe(landed[c]) for c in rows.columns]
             fresh = distinct.join(landed, same, "left_anti")
+        if batch_id is not None:
+            fresh = fresh.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
         (clustered_for_partitions(fresh, [day_col]).write.mode("append")
          .partitionBy(day_col).parquet(landed_path))
         return days
@@ -63,9 +72,16 @@ def land_new_rows(spark: SparkSession, rows: DataFrame, landed_path: str, day_co
 
 
 def read_landed(spark: SparkSession, landed_path: str, schema: StructType, day_col: str,
-                days: Iterable[dt.date] | None = None) -> DataFrame:
+                days: Iterable[dt.date] | None = None, batch_id: int | None = None) -> DataFrame:
+    """Landed rows (of ``days``, and landed by ``batch_id`` when given), without the batch tag."""
+    if batch_id is not None:
+        schema = StructType([*schema.fields, StructField(BATCH_COL, LongType())])
     landed = spark.read.schema(schema).parquet(landed_path)
-    return landed if days is None else landed.where(F.col(day_col).isin(list(days)))
+    if days is not None:
+        landed = landed.where(F.col(day_col).isin(list(days)))
+    if batch_id is not None:
+        landed = landed.where(F.col(BATCH_COL) == F.lit(batch_id)).drop(BATCH_COL)
+    return landed
 
 
 def start_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
@@ -76,26 +92,39 @@ def start_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], ch
 
 
 def maintain_daily_totals(spark: SparkSession, stream: DataFrame, prepare: Callable[[DataFrame], DataFrame],
-                          recount: Callable[[DataFrame, list[dt.date]], DataFrame], paths: StreamPaths,
-                          day_col: str = "day", available_now: bool = True,
+                          update: Callable[[DataFrame, list[dt.date], DataFrame | None], DataFrame],
+                          paths: StreamPaths, day_col: str = "day", available_now: bool = True,
                           publish: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
-    """Land each batch (after ``prepare``) and rewrite the totals of the days it touched.
+    """Land each batch (after ``prepare``) and add its new rows to the totals of the days they touch.
 
-    ``recount(landed_rows_of_days, days)`` returns the complete totals of
-    those days, which replace them in the totals table.  ``publish(changed,
-    batch_id)``, when given, passes the changed tenant-days on (for example
-    as an upsert into a KPI series); it must itself be idempotent per batch.
+    ``update(new_rows, days, stored_totals)`` returns the complete totals of
+    ``days`` after adding ``new_rows``; they replace those days in the batch's
+    version of the totals table.  ``publish(changed, batch_id)``, when given,
+    passes the changed tenant-days on (for example as an upsert into a KPI
+    series); it must itself be idempotent per batch.
     """
+    handle = daily_totals_handler(spark, prepare, update, paths, day_col, publish)
+    return start_stream(stream, handle, paths.checkpoint, available_now)
+
+
+def daily_totals_handler(spark: SparkSession, prepare: Callable[[DataFrame], DataFrame],
+                         update: Callable[[DataFrame, list[dt.date], DataFrame | None], DataFrame],
+                         paths: StreamPaths, day_col: str = "day",
+                         publish: Callable[[DataFrame, int], None] | None = None
+                         ) -> Callable[[DataFrame, int], None]:
+    """The per-batch function of :func:`maintain_daily_totals` (idempotent per batch id)."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = prepare(batch)
-        days = land_new_rows(spark, rows, paths.landed, day_col)
+        days = land_new_rows(spark, rows, paths.landed, day_col, batch_id)
         if not days:
             return
         totals = VersionedTable(spark, paths.totals)
-        changed = recount(read_landed(spark, paths.landed, rows.schema, day_col, days), days)
-        if not totals.is_committed(batch_id + 1):
-            replace_rows(totals, changed, "date", days, version=batch_id + 1)
+        version = batch_id + 1
+        if not totals.is_committed(version):
+            new_rows = read_landed(spark, paths.landed, rows.schema, day_col, days, batch_id)
+            replace_rows(totals, update(new_rows, days, totals.read()), "date", days, version=version)
         if publish is not None:
+            changed = totals.read(version=version).where(F.col("date").isin(days))
             publish(changed, batch_id)
 
-    return start_stream(stream, handle, paths.checkpoint, available_now)
+    return handle

@@ -76,3 +76,33 @@ def test_anomaly_stream_reports_the_batch_intervals(spark, small_dir, scratch):
                                                 root=os.path.join(scratch, "anomalies"))
     want = forecast.sustained_anomalies(spark, small_dir)
     assert want.count() > 0 and _rows(got) == _rows(want)
+
+
+def test_replayed_batches_change_nothing(spark, small_dir, scratch):
+    from carelake.operators import catalog as cat
+    from carelake.plans.streams import _day_updater
+    from carelake.sources.tables import LakeTables
+    from carelake.streaming.facts import StreamPaths, daily_totals_handler, land_new_rows
+
+    t = LakeTables(spark, small_dir)
+    active = cat.sensor_catalog(t.tenant, t.device, t.device_measurement).where("reported")
+    update = _day_updater(active, t.tenant, ("tenant_id", "device_id", "sensor_id"), "Europe/Madrid", "value", True)
+    facts = t.measurements.withColumn("day", F.coalesce("date", F.to_date("ts")))
+    first, second = facts.where("ts < timestamp'2023-06-01 00:00:00'"), facts.where("ts >= timestamp'2023-06-01 00:00:00'")
+
+    def totals(paths):
+        return _rows(VersionedTable(spark, paths.totals).read().select("tenant_key", "date", "value"))
+
+    clean = StreamPaths.under(os.path.join(scratch, "replay_clean"))
+    handle = daily_totals_handler(spark, lambda b: b, update, clean)
+    handle(first, 0)
+    handle(second, 1)
+
+    replayed = StreamPaths.under(os.path.join(scratch, "replay"))
+    handle = daily_totals_handler(spark, lambda b: b, update, replayed)
+    handle(first, 0)
+    handle(first, 0)  # replay of a committed batch
+    land_new_rows(spark, second, replayed.landed, "day", 1)  # stopped after landing, before totals
+    handle(second, 1)
+    handle(second, 1)
+    assert totals(replayed) == totals(clean)
