@@ -10,8 +10,8 @@ lightly (the weekly and daily harmonics overlap, so some penalty is needed).
 
 Execution:
 
-1. the design row of every training sample is built in the JVM with
-   built-in functions (``sin``, ``cos``, ``greatest`` over arrays);
+1. the design row of every training sample is built in the JVM from plain
+   built-in expressions (``sin``, ``cos``, ``greatest``);
 2. ``mapInPandas`` turns each partition into partial normal equations
    (XᵀX, Xᵀy) per series — a fixed-size summary, however many rows the
    series has in that partition;
@@ -80,23 +80,24 @@ class SeasonalModel:
                                np.full(seasonal, self.seasonality_penalty)])
 
 
-def design_row(model: SeasonalModel, ds: Column, first_ds: Column, span_seconds: Column) -> Column:
-    """Array of model features at ``ds`` for a series starting at ``first_ds``."""
+def design_columns(model: SeasonalModel, ds: Column, first_ds: Column, span_seconds: Column) -> list[Column]:
+    """Model features at ``ds`` for a series starting at ``first_ds``, one plain expression each
+    (no higher-order functions, so they compile into whole-stage generated code)."""
     t = F.when(span_seconds > 0, seconds_between(first_ds, ds) / span_seconds).otherwise(F.lit(0.0))
-    parts = [F.array(F.lit(1.0), t)]
-    positions = model.changepoint_positions
-    if positions:
-        parts.append(F.transform(F.array(*[F.lit(p) for p in positions]),
-                                 lambda s: F.greatest(t - s, F.lit(0.0))))
+    cols = [F.lit(1.0), t]
+    cols += [F.greatest(t - F.lit(p), F.lit(0.0)) for p in model.changepoint_positions]
     if model.seasonal:
         hours = F.unix_micros(ds) / F.lit(3.6e9)  # calendar-aligned phase
         for period, order in ((168.0, model.weekly_order), (24.0, model.daily_order)):
-            if order:
-                ks = F.sequence(F.lit(1), F.lit(order))
-                step = F.lit(2 * math.pi / period) * hours
-                parts.append(F.transform(ks, lambda k: F.sin(step * k)))
-                parts.append(F.transform(ks, lambda k: F.cos(step * k)))
-    return F.concat(*parts)
+            for k in range(1, order + 1):
+                angle = F.lit(2 * math.pi * k / period) * hours
+                cols += [F.sin(angle), F.cos(angle)]
+    return cols
+
+
+def design_row(model: SeasonalModel, ds: Column, first_ds: Column, span_seconds: Column) -> Column:
+    """The features of :func:`design_columns` as one array column."""
+    return F.array(*design_columns(model, ds, first_ds, span_seconds))
 
 
 _PARTIAL_SCHEMA = StructType([
@@ -179,8 +180,10 @@ def predict(models: DataFrame, grid: DataFrame, model: SeasonalModel = SeasonalM
     A series whose training values are all equal is forecast as that value.
     """
     span = (F.unix_micros("last_ds") - F.unix_micros("first_ds")) / F.lit(1e6)
-    x = design_row(model, F.col("ds"), F.col("first_ds"), span)
-    dot = F.aggregate(F.zip_with(x, F.col("coef"), lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
+    terms = [x * F.col("coef")[i] for i, x in enumerate(design_columns(model, F.col("ds"), F.col("first_ds"), span))]
+    dot = terms[0]
+    for term in terms[1:]:
+        dot = dot + term
     yhat = F.when(F.col("y_min") == F.col("y_max"), F.col("y_min")).otherwise(dot * F.col("y_scale"))
     return (grid.join(models, "sensor_id", "left")
             .select("sensor_id", "ds", F.when(F.col("coef").isNotNull(), yhat).alias("yhat")))
