@@ -44,6 +44,23 @@ def _as_date(value: str | dt.date) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
 
 
+def plus_seconds(ts: Column | str, seconds: float | Column) -> Column:
+    """``ts`` plus an exact duration in seconds.
+
+    Spark adds day intervals in calendar days of the session time zone, so a
+    "28 days" interval would move by an hour across a DST change; epoch
+    arithmetic keeps durations exact whatever the session zone.
+    """
+    if isinstance(seconds, Column):
+        delta = (seconds.cast("double") * F.lit(1e6)).cast("long")
+    else:
+        delta = F.lit(int(round(seconds * 1_000_000)))
+    return F.timestamp_micros(F.unix_micros(_c(ts)) + delta)
+
+
+DAY_SECONDS = 86_400
+
+
 def hour_start(ts: Column | str) -> Column:
     """Instant truncated to the start of its UTC hour."""
     micros = F.unix_micros(_c(ts))

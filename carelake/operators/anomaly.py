@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelake.functions.time import seconds_between
+from carelake.functions.time import DAY_SECONDS, plus_seconds, seconds_between
 from carelake.operators.series import training_window
 from carelake.operators.stats import exact_median
 
@@ -113,7 +113,7 @@ def holdout_error(residual_rows: DataFrame, days: int = 28) -> DataFrame:
     """Forecast error per series over rows after its training window with y and yhat."""
     starts = residual_rows.groupBy("sensor_id").agg(F.min("ds").alias("first_ds"))
     held = (residual_rows.join(starts, "sensor_id")
-            .where((F.col("ds") > F.col("first_ds") + F.make_dt_interval(F.lit(days)))
+            .where((F.col("ds") > plus_seconds("first_ds", days * DAY_SECONDS))
                    & F.col("y").isNotNull() & F.col("yhat").isNotNull()))
     return held.groupBy("sensor_id").agg(
         F.count(F.lit(1)).alias("n"), F.avg(F.abs("diff")).alias("mae"),

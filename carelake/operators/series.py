@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.time import is_whole_utc_hour, parse_utc_text, seconds_between
+from carelake.functions.time import DAY_SECONDS, is_whole_utc_hour, parse_utc_text, plus_seconds, seconds_between
 
 
 def read_samples(export: DataFrame, key: str = "sensor_id", stamp: str = "timestamp",
@@ -20,8 +20,9 @@ def read_samples(export: DataFrame, key: str = "sensor_id", stamp: str = "timest
                          F.when(~F.isnan(value), F.col(value)).alias("y"))
 
 
-def _days(n: int):
-    return F.make_dt_interval(F.lit(n))
+def _after_days(col: str, n: int):
+    """The instant exactly ``n`` x 24 hours after ``col``."""
+    return plus_seconds(col, n * DAY_SECONDS)
 
 
 def series_starts(samples: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def series_starts(samples: DataFrame) -> DataFrame:
 def training_window(samples: DataFrame, days: int = 28) -> DataFrame:
     """Rows with ds at most ``days`` after their series' first stamp (inclusive); repeats kept."""
     return (samples.join(series_starts(samples), "sensor_id")
-            .where(F.col("ds") <= F.col("first_ds") + _days(days))
+            .where(F.col("ds") <= _after_days("first_ds", days))
             .select(*samples.columns))
 
 
@@ -41,7 +42,7 @@ def training_stats(samples: DataFrame, days: int = 28) -> DataFrame:
     n (training values), y_min, y_max, y_absmax."""
     starts = series_starts(samples)
     return (samples.join(starts, "sensor_id")
-            .where((F.col("ds") <= F.col("first_ds") + _days(days)) & F.col("y").isNotNull())
+            .where((F.col("ds") <= _after_days("first_ds", days)) & F.col("y").isNotNull())
             .groupBy("sensor_id", "first_ds")
             .agg(F.max("ds").alias("last_ds"), F.count(F.lit(1)).alias("n"),
                  F.min("y").alias("y_min"), F.max("y").alias("y_max"),
@@ -53,10 +54,8 @@ def future_grid(samples: DataFrame, days: int = 28, horizon_hours: int = 336) ->
     train = training_window(samples, days).where(F.col("y").isNotNull())
     stamps = train.select("sensor_id", "ds").distinct()
     last = train.groupBy("sensor_id").agg(F.max("ds").alias("last_ds"))
-    horizon = last.select("sensor_id", F.explode(F.sequence(
-        F.col("last_ds") + F.expr("INTERVAL 1 HOUR"),
-        F.col("last_ds") + F.make_dt_interval(F.lit(0), F.lit(horizon_hours)),
-        F.expr("INTERVAL 1 HOUR"))).alias("ds"))
+    steps = last.select("sensor_id", "last_ds", F.explode(F.sequence(F.lit(1), F.lit(horizon_hours))).alias("h"))
+    horizon = steps.select("sensor_id", plus_seconds("last_ds", F.col("h") * F.lit(3600)).alias("ds"))
     return stamps.unionByName(horizon)
 
 
@@ -68,7 +67,7 @@ def trend_only(samples: DataFrame, days: int = 28) -> DataFrame:
     """
     starts = series_starts(samples)
     rows = (samples.join(starts, "sensor_id")
-            .where((F.col("ds") <= F.col("first_ds") + _days(days)) & F.col("y").isNotNull())
+            .where((F.col("ds") <= _after_days("first_ds", days)) & F.col("y").isNotNull())
             .select("sensor_id", (seconds_between("first_ds", "ds") / 3600.0).alias("x"), "y"))
     agg = rows.groupBy("sensor_id").agg(
         F.count(F.lit(1)).alias("n"), F.covar_pop("x", "y").alias("cxy"), F.var_pop("x").alias("vx"),
@@ -81,7 +80,7 @@ def trend_only(samples: DataFrame, days: int = 28) -> DataFrame:
 def series_profile(samples: DataFrame, days: int = 28) -> DataFrame:
     """Per series: rows, distinct stamps, missing values, off-grid stamps, span, training cut-off
     and training values."""
-    cut = F.col("first_ds") + _days(days)
+    cut = _after_days("first_ds", days)
     base = samples.groupBy("sensor_id").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("ds").alias("distinct_stamps"),
         F.count(F.when(F.col("y").isNull(), 1)).alias("missing_values"),

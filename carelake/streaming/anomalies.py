@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from carelake.functions.time import DAY_SECONDS, plus_seconds
 from carelake.operators import anomaly as an
 from carelake.operators import series as sr
 from carelake.sources.sinks import VersionedTable, is_directory
@@ -48,7 +49,7 @@ def final_intervals(samples: DataFrame, days: int, threshold: float, min_seconds
     last = samples.groupBy("sensor_id").agg(F.min("ds").alias("first_ds"), F.max("ds").alias("last_ds"))
     intervals = an.sustained_anomalies(scored, threshold, min_seconds)
     return (intervals.join(last, "sensor_id")
-            .where((F.col("last_ds") > F.col("first_ds") + F.make_dt_interval(F.lit(days)))
+            .where((F.col("last_ds") > plus_seconds("first_ds", days * DAY_SECONDS))
                    & (F.col("end") <= F.col("last_ds")))
             .select("sensor_id", "start", "end"))
 

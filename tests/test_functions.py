@@ -45,3 +45,23 @@ def test_uuid_checks(spark):
     df = spark.createDataFrame([("C00F99A8-C018-47EB-95EB-7186C7803EA0",), ("not-a-uuid",), (None,)], "u string")
     rows = df.select(canonical_uuid("u"), is_uuid_text("u")).collect()
     assert rows[0][0] == "c00f99a8-c018-47eb-95eb-7186c7803ea0" and [r[1] for r in rows] == [True, False, False]
+
+
+def test_durations_are_exact_in_any_session_zone(spark):
+    from carelake.functions.time import plus_seconds
+    from carelake.operators import series as sr
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # DST starts 2023-03-12
+    try:
+        start = dt.datetime(2023, 3, 1, tzinfo=UTC)
+        df = spark.createDataFrame([("s", start + dt.timedelta(hours=h), 1.0) for h in range(0, 1000, 7)],
+                                   "sensor_id string, ds timestamp, y double")
+        moved = df.select(F.unix_micros(plus_seconds("ds", 28 * 86400)) - F.unix_micros("ds")).first()[0]
+        assert moved == 28 * 86400 * 10 ** 6
+        last = sr.training_window(df, 28).agg(F.max("ds")).first()[0]
+        assert last.astimezone(UTC) <= start + dt.timedelta(days=28)
+        assert sr.training_window(df, 28).count() == len(range(0, 28 * 24 + 1, 7))
+        assert sr.future_grid(df, 28, 336).count() == len(range(0, 28 * 24 + 1, 7)) + 336
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
