@@ -20,6 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.functions.uuids import KPI_NAMESPACE
 from carelake.operators import catalog as cat
 from carelake.operators import facts as fct
 from carelake.operators import kpi as ops
@@ -368,3 +369,35 @@ def kpi_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = LakeTables(spark, data_dir)
     tables = KpiBackfillTables.under(new_run_dir(spark, "kpi_backfill"))
     return run_kpi_backfill(spark, t, t.measurements, tables, seed_registry=t.kpi, seed_series=t.kpi_values)
+
+
+def _name_uuid_sql(digest: str) -> str:
+    """SQL text of the version-5 UUID layout of a SHA-1 hex ``digest`` (see ``name_based_uuid``)."""
+    return (f"lower(substr({digest},1,8) || '-' || substr({digest},9,4) || '-5' || substr({digest},14,3) || '-' "
+            f"|| printf('%x', (CAST(('0x' || substr({digest},17,1)) AS INTEGER) & 3) | 8) "
+            f"|| substr({digest},18,3) || '-' || substr({digest},21,12))")
+
+
+_NAMESPACE_HEX = KPI_NAMESPACE.hex
+
+ENSURE_KPIS_SQL = f"""
+WITH missing AS (
+  SELECT 'TM_' || name AS kpi_name FROM tenant
+  WHERE name NOT IN ('DEMO_SANDBOX', 'QA_LAB') AND 'TM_' || name NOT IN (SELECT name FROM kpi)),
+h AS (SELECT kpi_name, sha1(unhex('{_NAMESPACE_HEX}') || encode(kpi_name)) AS d FROM missing)
+SELECT uuid, name, tenant_id, time_period, operation, timezone, date_last_value_reported, last_value_reported
+FROM kpi
+UNION ALL
+SELECT {_name_uuid_sql("d")}, kpi_name, (SELECT id FROM tenant WHERE name = 'CENTRAL_OPS'), 'DAILY', 'COUNT',
+       'Europe/Madrid', CAST(NULL AS TIMESTAMPTZ), CAST(NULL AS VARCHAR)
+FROM h
+"""
+
+KPI_BACKFILL_JOB_SQL = f"""
+WITH {_DAILY}, {_KPI_OF_TENANT},
+ids AS (SELECT tk, tenant, kpi_name, kpi_uuid, sha1(unhex('{_NAMESPACE_HEX}') || encode(kpi_name)) AS d FROM kpis)
+SELECT i.tenant, i.kpi_name, coalesce(i.kpi_uuid, {_name_uuid_sql("i.d")}) AS kpi_id,
+       (SELECT uuid FROM tenant WHERE name = 'CENTRAL_OPS') AS tenant_id, dl.date, dl.timestamp,
+       CAST(dl.value AS VARCHAR) AS value
+FROM daily dl JOIN ids i ON i.tk = dl.tk
+"""

@@ -20,7 +20,7 @@ CASES = [
     (kpi, "sensor_day_measurement_counts"), (kpi, "unmatched_measurements"),
     (kpi, "hourly_measurement_series"), (kpi, "missing_kpis"), (kpi, "first_kpi_per_name"),
     (kpi, "kpi_daily_values"), (kpi, "refresh_last_values"), (kpi, "backfill_summary"),
-    (kpi, "measurements_to_fact_table"),
+    (kpi, "measurements_to_fact_table"), (kpi, "ensure_kpis"), (kpi, "kpi_backfill_job"),
     (events, "sensor_day_event_counts"), (events, "daily_event_totals"), (events, "event_totals_backfill"),
     (events, "tenant_daily_activity"), (events, "event_totals_job"),
     (cdc, "parse_change_messages"), (cdc, "invalid_change_messages"), (cdc, "latest_change_per_key"),
