@@ -23,7 +23,9 @@ from carelake.functions.time import DAY_SECONDS, plus_seconds, seconds_between
 from carelake.operators.series import training_window
 from carelake.operators.stats import exact_median
 
-CHUNK_MICROS = 86_400_000_000
+# Runs are numbered within chunks of this many seconds per series; shorter chunks suit very
+# dense series (smaller window partitions), longer ones sparse series (fewer chunk summaries).
+CHUNK_SECONDS = 86_400
 POSITION_STRIDE = 1_000_000_000
 
 
@@ -48,14 +50,15 @@ def flag_breaches(scored: DataFrame, threshold: float = 3.0) -> DataFrame:
     return scored.withColumn("breach", breach_flag(threshold))
 
 
-def breach_runs(scored: DataFrame, threshold: float = 3.0) -> DataFrame:
+def breach_runs(scored: DataFrame, threshold: float = 3.0, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """Every maximal run of consecutive breaching rows per series.
 
-    Columns: sensor_id, start, end, n_rows, closed.
+    Columns: sensor_id, start, end, n_rows, closed.  A chunk must hold fewer
+    than a billion rows of one series.
     """
     micros = F.unix_micros("ds")
     rows = scored.select("sensor_id", "ds", "y", breach_flag(threshold).alias("breach"),
-                         F.floor(micros / F.lit(CHUNK_MICROS)).alias("chunk"))
+                         F.floor(micros / F.lit(chunk_seconds * 1_000_000)).alias("chunk"))
     in_chunk = Window.partitionBy("sensor_id", "chunk").orderBy(F.col("ds"), F.col("y").asc_nulls_first())
     positioned = rows.withColumn(
         "pos", F.col("chunk") * F.lit(POSITION_STRIDE) + F.row_number().over(in_chunk))
@@ -80,9 +83,9 @@ def breach_runs(scored: DataFrame, threshold: float = 3.0) -> DataFrame:
 
 
 def sustained_anomalies(scored: DataFrame, threshold: float = 3.0, min_seconds: float = 14_400,
-                        include_open: bool = False) -> DataFrame:
+                        include_open: bool = False, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """Closed runs (or all runs with ``include_open``) lasting at least ``min_seconds``."""
-    runs = breach_runs(scored, threshold)
+    runs = breach_runs(scored, threshold, chunk_seconds)
     if not include_open:
         runs = runs.where("closed")
     return (runs.where(seconds_between("start", "end") >= F.lit(float(min_seconds)))
