@@ -8,10 +8,11 @@ when a non-breaching row follows it.  A sustained anomaly is a closed run
 lasting at least ``min_seconds`` from its first to its last row.
 
 Runs are found without putting a whole series in one task: rows are
-numbered within (series, UTC day) chunks, each chunk reports its last
-non-breaching position, a running maximum over the (few) chunks of a
-series carries that position forward, and every breaching row is labelled
-with the position of the last non-breaching row before it — its run id.
+numbered within (series, time chunk) partitions — chunks sized per series so
+that each holds a bounded number of rows on average — each chunk reports its
+last non-breaching position, a running maximum over the chunks of a series
+carries that position forward, and every breaching row is labelled with the
+position of the last non-breaching row before it — its run id.
 """
 
 from __future__ import annotations
@@ -23,9 +24,10 @@ from carelake.functions.time import DAY_SECONDS, plus_seconds, seconds_between
 from carelake.operators.series import training_window
 from carelake.operators.stats import exact_median
 
-# Runs are numbered within chunks of this many seconds per series; shorter chunks suit very
-# dense series (smaller window partitions), longer ones sparse series (fewer chunk summaries).
-CHUNK_SECONDS = 86_400
+# Rows of a series are numbered within time chunks.  By default each series gets a chunk length
+# that puts about this many of its rows in a chunk on average, so window partitions stay bounded
+# and the per-series step over chunk summaries stays small, however large a series is.
+ROWS_PER_CHUNK = 100_000
 POSITION_STRIDE = 1_000_000_000
 
 
@@ -50,15 +52,30 @@ def flag_breaches(scored: DataFrame, threshold: float = 3.0) -> DataFrame:
     return scored.withColumn("breach", breach_flag(threshold))
 
 
-def breach_runs(scored: DataFrame, threshold: float = 3.0, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+def _chunked(rows: DataFrame, chunk_seconds: int | None, rows_per_chunk: int) -> DataFrame:
+    """Add ``chunk``: a fixed-length time chunk, or one sized per series from its row density."""
+    micros = F.unix_micros("ds")
+    if chunk_seconds is not None:
+        return rows.withColumn("chunk", F.floor(micros / F.lit(chunk_seconds * 1_000_000)))
+    density = rows.groupBy("sensor_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.min(micros).alias("_t0"), F.max(micros).alias("_t1"))
+    length = F.greatest(F.floor((F.col("_t1") - F.col("_t0") + 1) * F.lit(float(rows_per_chunk)) / F.col("_n")),
+                        F.lit(1_000_000))
+    sizes = density.select("sensor_id", "_t0", length.alias("_len"))
+    return (rows.join(sizes, "sensor_id")
+            .withColumn("chunk", F.floor((micros - F.col("_t0")) / F.col("_len")))
+            .drop("_t0", "_len"))
+
+
+def breach_runs(scored: DataFrame, threshold: float = 3.0, chunk_seconds: int | None = None,
+                rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
     """Every maximal run of consecutive breaching rows per series.
 
-    Columns: sensor_id, start, end, n_rows, closed.  A chunk must hold fewer
-    than a billion rows of one series.
+    Columns: sensor_id, start, end, n_rows, closed.  ``chunk_seconds`` fixes
+    the chunk length instead of sizing it per series.
     """
-    micros = F.unix_micros("ds")
-    rows = scored.select("sensor_id", "ds", "y", breach_flag(threshold).alias("breach"),
-                         F.floor(micros / F.lit(chunk_seconds * 1_000_000)).alias("chunk"))
+    rows = _chunked(scored.select("sensor_id", "ds", "y", breach_flag(threshold).alias("breach")),
+                    chunk_seconds, rows_per_chunk)
     in_chunk = Window.partitionBy("sensor_id", "chunk").orderBy(F.col("ds"), F.col("y").asc_nulls_first())
     positioned = rows.withColumn(
         "pos", F.col("chunk") * F.lit(POSITION_STRIDE) + F.row_number().over(in_chunk))
@@ -83,9 +100,10 @@ def breach_runs(scored: DataFrame, threshold: float = 3.0, chunk_seconds: int =
 
 
 def sustained_anomalies(scored: DataFrame, threshold: float = 3.0, min_seconds: float = 14_400,
-                        include_open: bool = False, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+                        include_open: bool = False, chunk_seconds: int | None = None,
+                        rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
     """Closed runs (or all runs with ``include_open``) lasting at least ``min_seconds``."""
-    runs = breach_runs(scored, threshold, chunk_seconds)
+    runs = breach_runs(scored, threshold, chunk_seconds, rows_per_chunk)
     if not include_open:
         runs = runs.where("closed")
     return (runs.where(seconds_between("start", "end") >= F.lit(float(min_seconds)))

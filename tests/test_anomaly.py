@@ -76,9 +76,10 @@ def test_runs_match_sequential_model(spark, points):
     df = scored(spark, {"a": pts, "b": [(h, None if d is None else -d) for h, d in pts]})
     got = sorted((r["sensor_id"], hours(r["start"]), hours(r["end"]), r["n_rows"], r["closed"])
                  for r in an.breach_runs(df, 3.0).collect())
-    hourly = sorted((r["sensor_id"], hours(r["start"]), hours(r["end"]), r["n_rows"], r["closed"])
-                    for r in an.breach_runs(df, 3.0, chunk_seconds=3600).collect())
-    assert hourly == got
+    for options in ({"chunk_seconds": 3600}, {"rows_per_chunk": 3}):
+        chunked = sorted((r["sensor_id"], hours(r["start"]), hours(r["end"]), r["n_rows"], r["closed"])
+                         for r in an.breach_runs(df, 3.0, **options).collect())
+        assert chunked == got
     want = sorted((k, float(s), float(e), n, c) for k in ("a", "b")
                   for s, e, n, c in sequential_runs(pts if k == "a" else
                                                    [(h, None if d is None else -d) for h, d in pts], 3.0))
