@@ -45,7 +45,7 @@ def read_series_csv(spark: SparkSession, path: str, schema: StructType | None =
 def read_topic(spark: SparkSession, topic: str, options: dict[str, str] | None = None,
                landed_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream a topic: from Kafka when brokers are given, else from landed Parquet files."""
-    options = options or {}
+    options = dict(options or {})
     if "kafka.bootstrap.servers" in options:
         reader = spark.readStream.format("kafka").option("subscribe", topic)
         reader = reader.option("startingOffsets", options.pop("startingOffsets", "earliest"))
