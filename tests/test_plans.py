@@ -45,3 +45,12 @@ def test_forecast_uses_fixed_size_python_steps_only(spark, small_dir, capsys):
     plan = plan_of(forecast.seasonal_forecast(spark, small_dir), capsys)
     assert "MapInPandas" in plan and "FlatMapGroupsInPandas" in plan
     assert "BatchEvalPython" not in plan
+
+
+def test_no_cartesian_or_nested_loop_joins(spark, small_dir, capsys):
+    queries = [kpi.daily_measurement_counts, kpi.unmatched_measurements, events.tenant_daily_activity,
+               events.daily_event_totals, cdc.merge_changes_incremental, forecast.label_anomalous_samples,
+               forecast.forecast_residuals, forecast.breach_runs, catalog.catalog_problems]
+    for query in queries:
+        plan = plan_of(query(spark, small_dir), capsys)
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan, query.__name__
