@@ -10,17 +10,19 @@ lightly (the weekly and daily harmonics overlap, so some penalty is needed).
 
 Execution:
 
-1. the design row of every training sample is built in the JVM from plain
-   built-in expressions (``sin``, ``cos``, ``greatest``);
-2. ``mapInPandas`` turns each partition into partial normal equations
-   (XᵀX, Xᵀy) per series — a fixed-size summary, however many rows the
-   series has in that partition;
-3. the partials are shuffled by series and summed, and the small system is
+1. Spark joins each training sample with its series' first stamp and span
+   (grouped aggregates) and hands (stamp, first stamp, span, value) to
+   ``mapInPandas``, which builds the design rows with vectorised NumPy and
+   reduces each partition to partial normal equations (XᵀX, Xᵀy) per series —
+   a fixed-size summary, however many rows the series has in that partition;
+2. the partials are shuffled by series and summed, and the small system is
    solved per series (``applyInPandas`` over at most a few rows per series);
-4. forecasts are a dot product of design rows and coefficients, in the JVM.
+3. forecasts: Spark joins each grid stamp with its series' coefficients and
+   ``mapInPandas`` evaluates the same design rows and their dot product in
+   Arrow batches.
 
-So no task ever holds a whole series, and the only Python is the
-fixed-size algebra of steps 2 and 3.
+So no task ever holds a whole series, and the Python steps are fixed-size
+vectorised algebra over Arrow batches.
 """
 
 from __future__ import annotations
@@ -38,7 +40,6 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, Struc
 
 from pyspark import cloudpickle
 
-from carelake.functions.time import seconds_between
 from carelake.operators.series import training_stats, training_window
 
 # The pandas functions below run in Python workers; ship them by value so
@@ -80,24 +81,22 @@ class SeasonalModel:
                                np.full(seasonal, self.seasonality_penalty)])
 
 
-def design_columns(model: SeasonalModel, ds: Column, first_ds: Column, span_seconds: Column) -> list[Column]:
-    """Model features at ``ds`` for a series starting at ``first_ds``, one plain expression each
-    (no higher-order functions, so they compile into whole-stage generated code)."""
-    t = F.when(span_seconds > 0, seconds_between(first_ds, ds) / span_seconds).otherwise(F.lit(0.0))
-    cols = [F.lit(1.0), t]
-    cols += [F.greatest(t - F.lit(p), F.lit(0.0)) for p in model.changepoint_positions]
+def design_matrix(model: SeasonalModel, ds_us: np.ndarray, first_us: np.ndarray,
+                  span_s: np.ndarray) -> np.ndarray:
+    """Model features (rows x ``model.n_features``) at instants ``ds_us`` (epoch microseconds)
+    for series starting at ``first_us`` with training span ``span_s`` seconds."""
+    ds_us = ds_us.astype(np.float64)
+    elapsed = (ds_us - first_us.astype(np.float64)) / 1e6
+    t = np.divide(elapsed, span_s, out=np.zeros_like(elapsed), where=span_s > 0)
+    cols = [np.ones_like(t), t]
+    cols += [np.maximum(t - p, 0.0) for p in model.changepoint_positions]
     if model.seasonal:
-        hours = F.unix_micros(ds) / F.lit(3.6e9)  # calendar-aligned phase
+        hours = ds_us / 3.6e9  # calendar-aligned phase
         for period, order in ((168.0, model.weekly_order), (24.0, model.daily_order)):
             for k in range(1, order + 1):
-                angle = F.lit(2 * math.pi * k / period) * hours
-                cols += [F.sin(angle), F.cos(angle)]
-    return cols
-
-
-def design_row(model: SeasonalModel, ds: Column, first_ds: Column, span_seconds: Column) -> Column:
-    """The features of :func:`design_columns` as one array column."""
-    return F.array(*design_columns(model, ds, first_ds, span_seconds))
+                angle = (2 * math.pi * k / period) * hours
+                cols += [np.sin(angle), np.cos(angle)]
+    return np.column_stack(cols)
 
 
 _PARTIAL_SCHEMA = StructType([
@@ -107,8 +106,14 @@ _PARTIAL_SCHEMA = StructType([
 _MAX_OPEN_SERIES = 256
 
 
-def _partial_normal_equations(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _partial_normal_equations(model: SeasonalModel):
     """Per partition: XᵀX and Xᵀy per series, flushed whenever many series are open."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from _partials(model, batches)
+    return run
+
+
+def _partials(model: SeasonalModel, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     acc: dict[str, list] = {}
 
     def flush():
@@ -120,7 +125,8 @@ def _partial_normal_equations(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Da
 
     for pdf in batches:
         for key, group in pdf.groupby("sensor_id", sort=False):
-            x = np.vstack(group["x"].to_numpy())
+            x = design_matrix(model, group["ds_us"].to_numpy(), group["first_us"].to_numpy(),
+                              group["span_s"].to_numpy(dtype=float))
             y = group["y_s"].to_numpy(dtype=float)
             entry = acc.get(key)
             if entry is None:
@@ -161,32 +167,49 @@ def fit_seasonal(samples: DataFrame, model: SeasonalModel = SeasonalModel(), day
     """
     stats = training_stats(samples, days).where(F.col("n") >= 2).withColumn(
         "y_scale", F.when(F.col("y_absmax") > 0, F.col("y_absmax")).otherwise(F.lit(1.0)))
-    span = F.unix_micros("last_ds") - F.unix_micros("first_ds")
     rows = (training_window(samples, days).where(F.col("y").isNotNull())
             .join(stats.select("sensor_id", "first_ds", "last_ds", "y_scale"), "sensor_id")
-            .select("sensor_id",
-                    design_row(model, F.col("ds"), F.col("first_ds"), span / F.lit(1e6)).alias("x"),
-                    (F.col("y") / F.col("y_scale")).alias("y_s")))
-    partials = rows.mapInPandas(_partial_normal_equations, _PARTIAL_SCHEMA)
+            .select("sensor_id", F.unix_micros("ds").alias("ds_us"), F.unix_micros("first_ds").alias("first_us"),
+                    _span_seconds().alias("span_s"), (F.col("y") / F.col("y_scale")).alias("y_s")))
+    partials = rows.mapInPandas(_partial_normal_equations(model), _PARTIAL_SCHEMA)
     coefs = partials.groupBy("sensor_id").applyInPandas(
         _solver(model), "sensor_id string, coef array<double>")
     return stats.join(coefs, "sensor_id").select(
         "sensor_id", "first_ds", "last_ds", "n", "y_scale", "y_min", "y_max", "coef")
 
 
+def _span_seconds():
+    return (F.unix_micros("last_ds") - F.unix_micros("first_ds")) / F.lit(1e6)
+
+
+def _predict_batches(model: SeasonalModel):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            fitted = pdf["coef"].notna().to_numpy()
+            yhat = np.full(len(pdf), np.nan)
+            if fitted.any():
+                part = pdf[fitted]
+                x = design_matrix(model, part["ds_us"].to_numpy(), part["first_us"].to_numpy(),
+                                  part["span_s"].to_numpy(dtype=float))
+                coef = np.vstack(part["coef"].to_numpy())
+                value = np.einsum("ij,ij->i", x, coef) * part["y_scale"].to_numpy(dtype=float)
+                constant = (part["y_min"] == part["y_max"]).to_numpy()
+                yhat[fitted] = np.where(constant, part["y_min"].to_numpy(dtype=float), value)
+            yield pd.DataFrame({"sensor_id": pdf["sensor_id"], "ds_us": pdf["ds_us"],
+                                "yhat": pd.Series(yhat).where(~np.isnan(yhat), None)})
+    return run
+
+
 def predict(models: DataFrame, grid: DataFrame, model: SeasonalModel = SeasonalModel()) -> DataFrame:
     """``yhat`` at every grid stamp of every fitted series (null for series without a model).
 
     A series whose training values are all equal is forecast as that value.
     """
-    span = (F.unix_micros("last_ds") - F.unix_micros("first_ds")) / F.lit(1e6)
-    terms = [x * F.col("coef")[i] for i, x in enumerate(design_columns(model, F.col("ds"), F.col("first_ds"), span))]
-    dot = terms[0]
-    for term in terms[1:]:
-        dot = dot + term
-    yhat = F.when(F.col("y_min") == F.col("y_max"), F.col("y_min")).otherwise(dot * F.col("y_scale"))
-    return (grid.join(models, "sensor_id", "left")
-            .select("sensor_id", "ds", F.when(F.col("coef").isNotNull(), yhat).alias("yhat")))
+    joined = grid.join(models, "sensor_id", "left").select(
+        "sensor_id", F.unix_micros("ds").alias("ds_us"), F.unix_micros("first_ds").alias("first_us"),
+        _span_seconds().alias("span_s"), "y_scale", "y_min", "y_max", "coef")
+    out = joined.mapInPandas(_predict_batches(model), "sensor_id string, ds_us long, yhat double")
+    return out.select("sensor_id", F.timestamp_micros("ds_us").alias("ds"), "yhat")
 
 
 def forecast(samples: DataFrame, model: SeasonalModel = SeasonalModel(), days: int = 28,
