@@ -21,8 +21,10 @@ from carelake.llm.common import read_table, small, stored
 from carelake.llm.words import mix, text_slices
 
 STRING_BYTES, ANCHOR_BYTES = 50, 16
-#: A string reaches at least this far beyond its anchor on one side.
-SIDE_BYTES = (STRING_BYTES - ANCHOR_BYTES) // 2
+#: Bytes from the start of a string to its anchor, in groups.  Strings of a group have a core in
+#: common, so a string is repeated only if the core of its group is.
+GROUPS = [(0, 8), (9, 17), (18, 25), (26, STRING_BYTES - ANCHOR_BYTES)]
+CORE_BITS = 9
 SLICE_BYTES = 8_000_000
 
 _BASE = 0x9E3779B97F4A7C15
@@ -76,12 +78,23 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.searchsorted(offsets, starts[first], "right") - 1, starts[first], starts[last], anchor[first]
 
 
+def _has_smaller(keys: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Whether the same key also comes with a smaller document id."""
+    order = np.lexsort((doc, keys))
+    same = np.zeros(len(order), bool)
+    same[1:] = keys[order[1:]] == keys[order[:-1]]
+    lowest = np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))
+    out = np.zeros(len(order), bool)
+    out[order] = doc[order] > doc[order[lowest]]
+    return out
+
+
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``gram`` of the anchor, ``sides`` (hashes of the stretch and of what is next to the anchor),
-    ``doc_id``, ``first`` byte and ``span`` of the stretch.
+    """``gram`` of the anchor, ``doc_id``, ``first`` byte and ``span`` of the stretch, ``ahead``, the
+    bytes before its anchor, and ``content``, a hash of the stretch with one of each core.
 
     Stretches that a smaller id in the same slice has too are repeated for certain; they are
-    joined to passages with ``sides`` 0.  So a passage that all documents share makes one row for
+    joined to passages with ``content`` 0.  So a passage that all documents share makes one row for
     each slice and not one for each document.
     """
     for batch, data, offsets in text_slices(batches, most_bytes=SLICE_BYTES):
@@ -93,18 +106,14 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = last + STRING_BYTES
         gram = hashes(anchor, anchor + ANCHOR_BYTES)
         stretch = hashes(first, end) ^ mix((anchor - first).astype(np.uint64))
-        left = hashes(np.maximum(anchor - SIDE_BYTES, offsets[text]), anchor)
-        right = hashes(anchor + ANCHOR_BYTES, np.minimum(anchor + ANCHOR_BYTES + SIDE_BYTES, offsets[text + 1]))
-        low = lambda x, bits: x & np.uint64(2**bits - 1)
-        sides = low(stretch, 32) << np.uint64(32) | low(left, 16) << np.uint64(16) | low(right, 16) | np.uint64(1 << 32)
+        content = stretch << np.uint64(CORE_BITS * len(GROUPS))
+        for group, (low, high) in enumerate(GROUPS):
+            own = (anchor - first >= low) & (anchor - last <= high)  # else no string is of this group
+            core = hashes(anchor[own] - low, anchor[own] - high + STRING_BYTES) % np.uint64(2**CORE_BITS - 1)
+            content[own] |= (core + np.uint64(1)) << np.uint64(CORE_BITS * group)
         doc = ids[text]
-        order = np.lexsort((doc, stretch))
-        same = np.zeros(len(order), bool)
-        same[1:] = stretch[order[1:]] == stretch[order[:-1]]
-        lowest = np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))
-        known = np.zeros(len(order), bool)
-        known[order] = doc[order] > doc[order[lowest]]
-        yield _rows(gram[~known], sides[~known], doc[~known], (first - offsets[text])[~known], (end - first)[~known])
+        known = _has_smaller(stretch, doc)
+        yield _rows(*(x[~known] for x in (gram, content, doc, first - offsets[text], end - first, anchor - first)))
         text, first, end = text[known], first[known], end[known]
         if len(text):
             new = np.ones(len(text), bool)
@@ -113,17 +122,21 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             stop = end[np.append(at[1:], len(text)) - 1]
             doc = ids[text[at]]
             yield _rows(mix(doc.astype(np.uint64) + first[at].astype(np.uint64)), np.zeros(len(at), np.uint64), doc,
-                        first[at] - offsets[text[at]], stop - first[at])
+                        first[at] - offsets[text[at]], stop - first[at], np.zeros(len(at), np.int64))
 
 
-def _rows(gram, sides, doc, first, span) -> pa.RecordBatch:
+def _rows(gram, content, doc, first, span, ahead) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [pa.array(gram.view(np.int64)), pa.array(sides.view(np.int64)), pa.array(doc), pa.array(first.astype(np.int32)),
-         pa.array(span.astype(np.int32))], ["gram", "sides", "doc_id", "first", "span"])
+        [pa.array(gram.view(np.int64)), pa.array(content.view(np.int64)), pa.array(doc),
+         *(pa.array(x.astype(np.int32)) for x in (first, span, ahead))],
+        ["gram", "content", "doc_id", "first", "span", "ahead"])
 
 
 def _string_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``string`` (hash), ``doc_id`` and ``first`` of the 50-byte strings in the listed stretches."""
+    """``string`` (hash), ``doc_id``, ``first`` byte of the 50-byte strings in the listed stretches.
+
+    Those that a smaller id in the slice has too are ``known`` and get a key of their own.
+    """
     for batch, data, offsets in text_slices(batches, most_bytes=SLICE_BYTES):
         hashes = PrefixHashes(data)
         places = batch.column("places")
@@ -134,31 +147,42 @@ def _string_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = np.arange(strings.sum()) + np.repeat(first - np.cumsum(strings) + strings, strings)
         text = np.repeat(text, strings)
         at = start + offsets[text]
+        string, doc = hashes(at, at + STRING_BYTES), batch.column("doc_id").to_numpy()[text]
+        known = _has_smaller(string, doc)
+        string[known] = mix(doc[known].astype(np.uint64) + start[known].astype(np.uint64))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(hashes(at, at + STRING_BYTES).view(np.int64)), pa.array(batch.column("doc_id").to_numpy()[text]),
-             pa.array(start.astype(np.int32))], ["string", "doc_id", "first"])
+            [pa.array(string.view(np.int64)), pa.array(doc), pa.array(start.astype(np.int32)), pa.array(known)],
+            ["string", "doc_id", "first", "known"])
 
 
 def repeated_stretches(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``first`` byte and ``span`` of what smaller ids have too; stretches may overlap."""
-    rows = docs.mapInArrow(_anchor_rows, "gram long, sides long, doc_id long, first int, span int")
+    rows = docs.mapInArrow(_anchor_rows, "gram long, content long, doc_id long, first int, span int, ahead int")
     by = lambda *keys: Window.partitionBy("gram", *keys)
-    several = lambda *keys: F.min("doc_id").over(by(*keys)) < F.max("doc_id").over(by(*keys))
+    differ = lambda column, *keys: F.min(column).over(by(*keys)) < F.max(column).over(by(*keys))
     # All windows need the rows of an anchor together, so one shuffle serves them.
-    rows = (rows.withColumn("several", several()).where("several or sides = 0")
-            .withColumn("known", (F.col("sides") == 0) | (F.col("doc_id") > F.min("doc_id").over(by("sides"))))
-            .withColumn("left", F.shiftright("sides", 16).bitwiseAND(0xFFFF))
-            .withColumn("right", F.col("sides").bitwiseAND(0xFFFF)))
-    rows = rows.withColumn("open", several("left") | several("right")).where("known or open")
-    rows = stored(rows.select("doc_id", "first", "span", "known"))
+    rows = (rows.withColumn("several", differ("doc_id")).where("several or content = 0")
+            .withColumn("known", (F.col("content") == 0) | (F.col("doc_id") > F.min("doc_id").over(by("content")))))
+    parts = []
+    for group, (low, high) in enumerate(GROUPS):
+        core = F.shiftright("content", CORE_BITS * group).bitwiseAND(2**CORE_BITS - 1)
+        rows = rows.withColumn(f"core{group}", core)
+        # Strings of the group are compared one by one if another stretch has the same core.
+        rows = rows.withColumn(f"open{group}", (F.col(f"core{group}") > 0) & differ("content", f"core{group}"))
+        first = F.greatest(F.lit(0), F.col("ahead") - high)
+        end = F.least(F.col("span"), F.col("ahead") - low + STRING_BYTES)
+        parts.append(F.when(~F.col("known") & F.col(f"open{group}"), F.struct(
+            (F.col("first") + first).alias("first"), (end - first).alias("span"), F.lit(False).alias("known"))))
+    parts.append(F.when(F.col("known"), F.struct("first", "span", "known")))
+    rows = stored(rows.select("doc_id", F.inline(F.filter(F.array(*parts), lambda x: x.isNotNull()))))
 
     edges = rows.where("not known").groupBy("doc_id").agg(F.collect_list(F.struct("first", "span")).alias("places"))
     edges = stored(edges)
     texts = docs.join(small(edges.select("doc_id"), 1_000_000), "doc_id", "left_semi")
-    strings = stored(texts.join(edges, "doc_id").mapInArrow(_string_rows, "string long, doc_id long, first int"))
-    earliest = (strings.groupBy("string").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
-                .where("least < most").select("string", "least"))
-    single = strings.join(earliest, "string").where("doc_id > least")
+    strings = texts.join(edges, "doc_id").mapInArrow(
+        _string_rows, "string long, doc_id long, first int, known boolean")
+    single = (strings.withColumn("least", F.min("doc_id").over(Window.partitionBy("string")))
+              .where("known or doc_id > least"))
     return rows.where("known").select("doc_id", "first", "span").union(
         single.select("doc_id", "first", F.lit(STRING_BYTES)))
 
