@@ -7,8 +7,9 @@ two documents with a probability equal to their similarity.  Bands of slots brin
 together, and every link is verified on the bags themselves.
 
 Within a band's bucket, documents are first compared with a few leaders.  That joins a large group
-of copies into one class at a cost in proportion to its size.  Only documents that are still in
-different classes are then compared with each other, so that no link between classes is missed.
+of copies into one class at a cost in proportion to its size.  Documents that are still in different
+classes are then compared with each other, unless their own shingles, which no other document has,
+already rule out a link.  So no link between classes is missed.
 """
 
 from __future__ import annotations
@@ -110,6 +111,21 @@ def signatures(docs: DataFrame) -> DataFrame:
         rows, "doc_id long, high long, low long, size long, bands array<long>")
 
 
+def own_sizes(texts: DataFrame) -> DataFrame:
+    """``node`` and ``own``: how much of its bag no other row of ``texts`` has (rows without: none)."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, data, offsets in text_slices(batches):
+            keys, counts = bags(data, offsets)
+            owner = batch.column("doc_id").to_numpy()[(keys >> np.uint64(48)).astype(np.int64)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(owner), pa.array((keys & np.uint64(2**48 - 1)).view(np.int64)),
+                 pa.array(counts.astype(np.int32))], ["node", "shingle", "weight"])
+
+    return (texts.mapInArrow(rows, "node long, shingle long, weight int").groupBy("shingle")
+            .agg(F.count("*").alias("n"), F.min("node").alias("node"), F.min("weight").alias("weight"))
+            .where("n = 1").groupBy("node").agg(F.sum("weight").alias("own")))
+
+
 def similar_pairs(pairs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The rows (``a``, ``b``) of ``pairs`` whose ``text_a`` and ``text_b`` are that similar."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,6 +190,10 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     texts = stored(docs.select(F.col("doc_id").cast("long"), "text")
                    .join(small(stored(nodes), 1_000_000), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
+    members = stored(members.join(own_sizes(texts), "node", "left")
+                     .withColumn("common", F.col("size") - F.coalesce("own", F.lit(0))).drop("own")
+                     .where(F.col("common") >= SIMILARITY * F.col("size")))
+
     def verified(pairs: DataFrame) -> DataFrame:
         pairs = pairs.distinct()
         for side in ("a", "b"):
@@ -184,25 +204,30 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         return stored(members.join(connected(links), "node", "left")
                       .withColumn("class", F.coalesce("class", "node")))
 
-    alike = F.least("size", "size_b") >= SIMILARITY * F.greatest("size", "size_b")
+    # The overlap of two bags is at most what each has in common with any other.
+    overlap = F.least("common", "common_b")
+    alike = overlap >= SIMILARITY * (F.col("size") + F.col("size_b") - overlap)
+    fields = ["node", "size", "common", "class"]
     links, classes = None, members.withColumn("class", F.col("node"))
     for turn in range(LEADER_ROUNDS + 1):
         # Buckets whose documents are all in one class are done.
         mixed = classes.groupBy("bucket").agg(
             F.min("class").alias("least"), F.max("class").alias("most"),
-            F.min_by(F.struct("node", "size", "class"), F.xxhash64("node", F.lit(turn))).alias("leader")
+            # First the document with the least of its own, the hub of a group of edited copies.
+            F.max_by(F.struct(*fields), F.struct(
+                F.col("common") / F.col("size") if turn == 0 else F.lit(0), F.xxhash64("node", F.lit(turn)))).alias("leader")
         ).where("least < most")
         if turn < LEADER_ROUNDS:
-            others = mixed.select("bucket", F.col("leader.node").alias("b"), F.col("leader.size").alias("size_b"),
-                                  F.col("leader.class").alias("class_b"))
+            others = mixed.select("bucket", "leader.*")
         else:
-            others = classes.join(mixed.select("bucket"), "bucket").toDF("bucket", "b", "size_b", "class_b")
+            others = classes.join(mixed.select("bucket"), "bucket").select("bucket", *fields)
+        others = others.toDF("bucket", "b", "size_b", "common_b", "class_b")
         pairs = (classes.join(others, "bucket").where((F.col("class") != F.col("class_b")) & alike)
                  .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")))
         found = verified(pairs)
         links = found if links is None else links.union(found)
         if turn < LEADER_ROUNDS:
-            classes = in_classes(links).select("bucket", "node", "size", "class")
+            classes = in_classes(links).select("bucket", *fields)
     linked = (groups.select(*bag, F.col("first.doc_id").alias("node"))
               .join(connected(links), "node", "left").select(*bag, F.coalesce("class", "node").alias("class")))
     return signed.join(linked, bag, "left").select("doc_id", F.coalesce("class", "doc_id").alias("class_id"))
