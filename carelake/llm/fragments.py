@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Distinct fragments that a task remembers; when there are more it starts afresh.
-MOST_FRAGMENTS = 1_000_000
+MOST_FRAGMENTS = 400_000
 
 
 def flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:

@@ -192,8 +192,8 @@ def piece_encoder(table: PieceTable) -> FragmentEncoder:
                 for i in group.tolist():
                     out[i] = encode_one(fragments[i])
                 continue
-            for at in range(0, len(group), 4000):
-                part = group[at:at + 4000].tolist()
+            for at in range(0, len(group), 1000):
+                part = group[at:at + 1000].tolist()
                 codes = lattice.codes([fragments[i] for i in part]).reshape(-1, length)
                 size, piece = join_all(codes, lattice, scores)
                 row, first = np.nonzero(size)
@@ -220,7 +220,7 @@ def encode_pieces(docs: DataFrame, table: PieceTable) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(shared.value)
-        for batch in batches:
+        for batch in (b.slice(i, 500) for b in batches for i in range(0, len(b), 500)):
             text = batch.column("text").fill_null("")
             marked = pc.replace_substring(pc.binary_join_element_wise("", text, " "), " ", SPACE)
             marked = pc.if_else(pc.equal(text, ""), "", marked)
@@ -247,7 +247,7 @@ def decode_pieces(encoded: DataFrame, table: PieceTable) -> DataFrame:
         for byte, piece in enumerate(table.byte_ids):
             texts[piece] = bytes([byte])
         texts = pa.array(texts, pa.binary())
-        for batch in batches:
+        for batch in (b.slice(i, 500) for b in batches for i in range(0, len(b), 500)):
             pieces = batch.column("pieces").fill_null([])
             joined = pc.binary_join(pa.ListArray.from_arrays(
                 np.concatenate([[0], np.cumsum(pieces.value_lengths().to_numpy())]).astype(np.int32),
