@@ -6,7 +6,7 @@ over the weights of each shingle; the earliest point in each slot of the signatu
 two documents with a probability equal to their similarity.  Bands of slots bring documents
 together, and every link is verified on the bags themselves.
 
-Within a band's bucket, documents are first compared with a few leaders.  That joins a large group
+Within a band's bucket, documents are first compared with one leader.  That joins a large group
 of copies into one class at a cost in proportion to its size.  Documents that are still in different
 classes are then compared with each other, unless their own shingles, which no other document has,
 already rule out a link.  So no link between classes is missed.
@@ -28,7 +28,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Two documents of similarity 0.8 share no band with a probability of 0.738 ** 32 = 0.00006.
 BANDS, BAND_SLOTS = 32, 6
-LEADER_ROUNDS = 2
+#: One bucket in so many is compared in full before the others; it joins most classes.
+FIRST_BUCKETS = 16
 
 
 def bags(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -209,15 +210,16 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     alike = overlap >= SIMILARITY * (F.col("size") + F.col("size_b") - overlap)
     fields = ["node", "size", "common", "class"]
     links, classes = None, members.withColumn("class", F.col("node"))
-    for turn in range(LEADER_ROUNDS + 1):
+    for turn in ("leaders", "first buckets", "all buckets"):
         # Buckets whose documents are all in one class are done.
         mixed = classes.groupBy("bucket").agg(
             F.min("class").alias("least"), F.max("class").alias("most"),
-            # First the document with the least of its own, the hub of a group of edited copies.
-            F.max_by(F.struct(*fields), F.struct(
-                F.col("common") / F.col("size") if turn == 0 else F.lit(0), F.xxhash64("node", F.lit(turn)))).alias("leader")
+            # The document with the least of its own is the hub of a group of edited copies.
+            F.max_by(F.struct(*fields), F.struct(F.col("common") / F.col("size"), "node")).alias("leader")
         ).where("least < most")
-        if turn < LEADER_ROUNDS:
+        if turn == "first buckets":
+            mixed = mixed.where(F.pmod("bucket", F.lit(FIRST_BUCKETS)) == 0)
+        if turn == "leaders":
             others = mixed.select("bucket", "leader.*")
         else:
             others = classes.join(mixed.select("bucket"), "bucket").select("bucket", *fields)
@@ -226,7 +228,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
                  .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")))
         found = verified(pairs)
         links = found if links is None else links.union(found)
-        if turn < LEADER_ROUNDS:
+        if turn != "all buckets":
             classes = in_classes(links).select("bucket", *fields)
     linked = (groups.select(*bag, F.col("first.doc_id").alias("node"))
               .join(connected(links), "node", "left").select(*bag, F.coalesce("class", "node").alias("class")))
