@@ -38,7 +38,11 @@ def decode_changes(messages: DataFrame) -> DataFrame:
     distinct = messages.where(F.col("value").isNotNull()).dropDuplicates(["topic", "partition", "offset"])
     text = F.col("value").cast("string")
     utf8_ok = F.is_valid_utf8(text)
-    payload = F.from_json(F.when(utf8_ok, text), ENVELOPE_SCHEMA)["payload"]
+    # The parser stops after the first value; a field behind the message shows that nothing else followed it.
+    framed = F.from_json(F.concat(F.lit('{"message":'), F.when(utf8_ok, text), F.lit(',"end":1}')),
+                         StructType([StructField("message", ENVELOPE_SCHEMA), StructField("end", LongType())]),
+                         {"allowSingleQuotes": "false"})
+    payload = F.when(framed["end"] == 1, framed["message"]["payload"])
     decoded = distinct.select("topic", "partition", "offset", "timestamp", "value",
                               utf8_ok.alias("_utf8"), payload.alias("_p"))
     p = F.col("_p")

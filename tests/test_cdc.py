@@ -84,6 +84,17 @@ def test_quarantine_reasons_in_check_order(spark):
     assert replica_set(ops.apply_changes(messages(spark, extra=bad))) == EXPECTED
 
 
+@pytest.mark.parametrize("after", [b" trailing", b"}", b'{"payload":{}}'])
+def test_text_behind_a_message_is_not_json(spark, after):
+    # Deliberately broken copies of a valid message, made up for this test.
+    bad = envelope("u", 1, 999, "broken") + after
+    extra = [(b"{}", bad, TOPIC, 0, 50, dt.datetime(2023, 1, 2, tzinfo=UTC)),
+             (b"{}", envelope("u", 1, 999, "q").replace(b'"', b"'"), TOPIC, 0, 51, dt.datetime(2023, 1, 2, tzinfo=UTC))]
+    topic = messages(spark, extra=extra)
+    reasons = ops.decode_changes(topic).where("offset >= 50").select("reason").collect()
+    assert [row.reason for row in reasons] == ["json", "json"]
+
+
 def test_text_is_kept_exactly(spark):
     name = "  Visita baño 🙂 é "  # made-up task name with blanks, emoji and a combining accent
     log = [(0, "c", 7, 1, name)]
