@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text that is handled at a time; bounds the memory of a task unless one text is longer.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 SLICE_TEXTS = 10_000
 
 _BYTES = np.arange(256)
