@@ -14,9 +14,7 @@ values for an even count) in four aggregations that all combine map-side:
 4. a running count over those pairs picks the values at the middle ranks.
 
 Spark's one-pass exact ``median`` keeps every distinct value of a group in
-one buffer, which is fine for bounded groups.  ``exact_median`` therefore
-first checks the largest group (one small aggregate) and uses the one-pass
-median when every group is within ``direct_limit`` values.
+one buffer, so it is not used here; groups of every size take these steps.
 """
 
 from __future__ import annotations
@@ -26,12 +24,9 @@ from pyspark.sql import functions as F
 
 
 def exact_median(values: DataFrame, key: str, col: str, out: str = "median",
-                 accuracy: int = 100_000, direct_limit: int = 1_000_000) -> DataFrame:
+                 accuracy: int = 100_000) -> DataFrame:
     """Per ``key``: the exact median of non-null, non-NaN ``col`` (groups without values are absent)."""
     v = values.where(F.col(col).isNotNull() & ~F.isnan(col)).select(key, F.col(col).alias("_v"))
-    largest = v.groupBy(key).count().agg(F.max("count")).first()[0]
-    if largest is None or largest <= direct_limit:
-        return v.groupBy(key).agg(F.median("_v").alias(out))
     return bracketed_median(v, key, out, accuracy)
 
 

@@ -10,8 +10,8 @@ import pytest
 from carelake.operators.stats import exact_median
 
 
-@pytest.mark.parametrize("accuracy,direct_limit", [(100_000, 1_000_000), (100_000, 0), (10, 0)])
-def test_exact_median_matches_python(spark, accuracy, direct_limit):
+@pytest.mark.parametrize("accuracy", [100_000, 10])
+def test_exact_median_matches_python(spark, accuracy):
     rng = random.Random(7)
     groups = {
         "odd": [rng.gauss(0, 1) for _ in range(2001)],
@@ -24,8 +24,7 @@ def test_exact_median_matches_python(spark, accuracy, direct_limit):
     }
     rows = [(k, x) for k, xs in groups.items() for x in xs] + [("nulls", None), ("odd", None), ("odd", float("nan"))]
     df = spark.createDataFrame(rows, "k string, y double")
-    got = {r["k"]: r["median"] for r in exact_median(df, "k", "y", accuracy=accuracy,
-                                                     direct_limit=direct_limit).collect()}
+    got = {r["k"]: r["median"] for r in exact_median(df, "k", "y", accuracy=accuracy).collect()}
     assert set(got) == set(groups)
     for k, xs in groups.items():
         assert got[k] == pytest.approx(statistics.median(xs), abs=1e-12), k
