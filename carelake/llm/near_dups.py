@@ -8,8 +8,10 @@ together, and every link is verified on the bags themselves.
 
 Within a band's bucket, documents are first compared with one leader.  That joins a large group
 of copies into one class at a cost in proportion to its size.  Documents that are still in different
-classes are then compared with each other, unless their own shingles, which no other document has,
-already rule out a link.  So no link between classes is missed.
+classes are then compared with each other, unless an upper bound of their overlap already rules out
+a link.  The bound leaves out shingles that no other document has and counts the others in a few
+parts: two edited copies lack different shingles, so the smaller counts add up to little more than
+what they share.  So no link between classes is missed.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm.common import read_table, small, stored, without
@@ -30,6 +32,8 @@ SIMILARITY = 0.8
 BANDS, BAND_SLOTS = 32, 6
 #: One bucket in so many is compared in full before the others; it joins most classes.
 FIRST_BUCKETS = 16
+#: Parts in which shingles are counted to bound the overlap of two bags.
+PARTS = 24
 
 
 def bags(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -79,16 +83,18 @@ def bag_minhash(keys: np.ndarray, weights: np.ndarray, owner: np.ndarray, n: int
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """``doc_id``, a 128-bit digest of the bag (``high``, ``low``), ``size`` and ``bands``.
+    """``doc_id``, a 128-bit digest of the bag (``high``, ``low``), ``size``, ``parts`` and ``bands``.
 
-    ``bands`` is empty for a text without words.
+    ``parts`` has the size of each part of the bag; ``bands`` is empty for a text without words.
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in text_slices(batches):
             n = len(batch)
             keys, counts = bags(data, offsets)
             owner, keys = (keys >> np.uint64(48)).astype(np.int64), keys & np.uint64(2**48 - 1)
-            size = np.bincount(owner, weights=counts, minlength=n).astype(np.int64)
+            parts = np.bincount(owner * PARTS + (keys % np.uint64(PARTS)).astype(np.int64), weights=counts,
+                                minlength=n * PARTS).astype(np.int32)
+            size = parts.reshape(n, PARTS).sum(axis=1, dtype=np.int64)
             bounds = np.searchsorted(owner, np.arange(n + 1))
             full = np.flatnonzero(size > 0)
             digests = []
@@ -105,15 +111,19 @@ def signatures(docs: DataFrame) -> DataFrame:
             ends = np.concatenate([[0], np.cumsum((size > 0) * BANDS)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *digests, pa.array(size),
+                 pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * PARTS, parts),
                  pa.ListArray.from_arrays(ends, np.ascontiguousarray(band).view(np.int64).ravel())],
-                ["doc_id", "high", "low", "size", "bands"])
+                ["doc_id", "high", "low", "size", "parts", "bands"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        rows, "doc_id long, high long, low long, size long, bands array<long>")
+        rows, "doc_id long, high long, low long, size long, parts array<int>, bands array<long>")
 
 
 def own_sizes(texts: DataFrame) -> DataFrame:
-    """``node`` and ``own``: how much of its bag no other row of ``texts`` has (rows without: none)."""
+    """``node`` and ``own``: how much of each part of its bag no other row of ``texts`` has.
+
+    Rows that share all they have are left out.
+    """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in text_slices(batches):
             keys, counts = bags(data, offsets)
@@ -124,7 +134,9 @@ def own_sizes(texts: DataFrame) -> DataFrame:
 
     return (texts.mapInArrow(rows, "node long, shingle long, weight int").groupBy("shingle")
             .agg(F.count("*").alias("n"), F.min("node").alias("node"), F.min("weight").alias("weight"))
-            .where("n = 1").groupBy("node").agg(F.sum("weight").alias("own")))
+            .where("n = 1").groupBy("node").agg(F.array(*[
+                F.sum(F.when(F.col("shingle") % PARTS == part, F.col("weight")).otherwise(0)).cast("int")
+                for part in range(PARTS)]).alias("own")))
 
 
 def similar_pairs(pairs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -172,6 +184,10 @@ def connected(links: DataFrame) -> DataFrame:
         edges.select("a", "a").distinct())
 
 
+def total(parts: Column | str) -> Column:
+    return F.aggregate(parts, F.lit(0).cast("long"), lambda so_far, part: so_far + part)
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``class_id``, the smallest id among the documents it is linked to, for each row.
 
@@ -183,8 +199,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     signed = stored(signatures(docs))
     bag = ["high", "low", "size"]
     # Equal bags need no comparison: the smallest id stands for all of them.
-    groups = stored(signed.where("size > 0").groupBy(*bag).agg(F.min(F.struct("doc_id", "bands")).alias("first")))
-    places = groups.select(F.col("first.doc_id").alias("node"), "size", F.explode("first.bands").alias("bucket"))
+    groups = stored(signed.where("size > 0").groupBy(*bag).agg(F.min(F.struct("doc_id", "parts", "bands")).alias("first")))
+    places = groups.select(F.col("first.doc_id").alias("node"), "size", "first.parts", F.explode("first.bands").alias("bucket"))
     shared = places.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = stored(places.join(shared, "bucket"))
     nodes = members.select(F.col("node").alias("doc_id")).distinct()
@@ -192,7 +208,9 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
                    .join(small(stored(nodes), 1_000_000), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
     members = stored(members.join(own_sizes(texts), "node", "left")
-                     .withColumn("common", F.col("size") - F.coalesce("own", F.lit(0))).drop("own")
+                     .withColumn("parts", F.when(F.col("own").isNull(), F.col("parts")).otherwise(
+                         F.zip_with("parts", "own", lambda part, own: part - own))).drop("own")
+                     .withColumn("common", total("parts"))
                      .where(F.col("common") >= SIMILARITY * F.col("size")))
 
     def verified(pairs: DataFrame) -> DataFrame:
@@ -205,10 +223,15 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         return stored(members.join(connected(links), "node", "left")
                       .withColumn("class", F.coalesce("class", "node")))
 
-    # The overlap of two bags is at most what each has in common with any other.
-    overlap = F.least("common", "common_b")
-    alike = overlap >= SIMILARITY * (F.col("size") + F.col("size_b") - overlap)
-    fields = ["node", "size", "common", "class"]
+    def enough(overlap: Column) -> Column:
+        # Names the overlap only once to keep the join's code short; the 0.001 is for rounding.
+        return (1 + SIMILARITY) * overlap + 0.001 >= SIMILARITY * (F.col("size") + F.col("size_b"))
+
+    # The overlap of two bags is at most what each has in common with any other, in all and by part.
+    # Written out by part, as a lambda over the arrays is not compiled.
+    by_part = sum(F.least(F.get("parts", F.lit(part)), F.get("parts_b", F.lit(part))) for part in range(PARTS))
+    alike = enough(F.least("common", "common_b")) & enough(by_part)
+    fields = ["node", "size", "common", "parts", "class"]
     links, classes = None, members.withColumn("class", F.col("node"))
     for turn in ("leaders", "first buckets", "all buckets"):
         # Buckets whose documents are all in one class are done.
@@ -223,7 +246,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
             others = mixed.select("bucket", "leader.*")
         else:
             others = classes.join(mixed.select("bucket"), "bucket").select("bucket", *fields)
-        others = others.toDF("bucket", "b", "size_b", "common_b", "class_b")
+        others = others.toDF("bucket", "b", "size_b", "common_b", "parts_b", "class_b")
         pairs = (classes.join(others, "bucket").where((F.col("class") != F.col("class_b")) & alike)
                  .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")))
         found = verified(pairs)
