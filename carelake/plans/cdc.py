@@ -158,12 +158,15 @@ def publish_replica_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 MERGE_CHANGES_INCREMENTAL_SQL = APPLY_CHANGES_SQL
 
 
-def cdc_replication_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replicate the change topic continuously (here until the landed topic is drained)."""
+def cdc_replication_job(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
+    """Replicate the change topic continuously (here until the landed topic is drained).
+
+    A run with the ``root`` of an earlier one goes on from its checkpoint.
+    """
     from carelake.sources.tables import stream_table
     from carelake.streaming.cdc import ReplicationPaths, current_replica, start_replication
 
-    paths = ReplicationPaths.under(new_run_dir(spark, "cdc_replication"))
+    paths = ReplicationPaths.under(root or new_run_dir(spark, "cdc_replication"))
     stream = stream_table(spark, data_dir, "change_messages")
     query = start_replication(spark, stream, paths)
     query.awaitTermination()

@@ -68,11 +68,15 @@ FROM tenant t LEFT JOIN ttotals x ON x.tk = t.id AND x.day = DATE '2023-02-01'
 """
 
 
-def event_totals_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily event totals for every tenant and day of the range, replacing those days in the gold table."""
-    totals = _totals(LakeTables(spark, data_dir), KPI_START, KPI_END).select("tenant", "date", "total_events")
-    gold = VersionedTable(spark, f"{new_run_dir(spark, 'event_totals')}/total_events")
-    replace_day_range(gold, totals, KPI_START, KPI_END)
+def event_totals_backfill(spark: SparkSession, data_dir: str, *, start: str = KPI_START, end: str = KPI_END,
+                          root: str | None = None) -> DataFrame:
+    """Daily event totals for every tenant and day of the range, replacing those days in the gold table.
+
+    The table stands below ``root`` (a new folder unless given) and is returned whole.
+    """
+    totals = _totals(LakeTables(spark, data_dir), start, end).select("tenant", "date", "total_events")
+    gold = VersionedTable(spark, f"{root or new_run_dir(spark, 'event_totals')}/total_events_by_day")
+    replace_day_range(gold, totals, start, end)
     return gold.read(totals.schema).select("tenant", "date", "total_events")
 
 
@@ -100,11 +104,15 @@ def tenant_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("tenant", "date", F.col("value").alias("measures"), F.col("total_events").alias("events")))
 
 
-def event_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole daily event job: totals for the day appended to the gold events table."""
+def event_totals_job(spark: SparkSession, data_dir: str, *, day: str = EVENT_DAY,
+                     root: str | None = None) -> DataFrame:
+    """Whole daily event job: totals for the day appended to the gold events table.
+
+    The table stands below ``root`` (a new folder unless given) and is returned whole.
+    """
     t = LakeTables(spark, data_dir)
-    totals = _totals(t, EVENT_DAY, EVENT_DAY)
-    gold = f"{new_run_dir(spark, 'event_totals_job')}/total_events"
+    totals = _totals(t, day, day)
+    gold = f"{root or new_run_dir(spark, 'event_totals_job')}/total_events"
     append_table(ops.gold_rows(totals), gold)
     return (spark.read.parquet(gold)
             .select("tenant", F.to_date("date").alias("date"), "total_events"))

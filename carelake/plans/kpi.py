@@ -45,9 +45,9 @@ def require_unique_names(tenant: DataFrame) -> None:
         raise ValueError(f"tenant names repeat: {[r['name'] for r in repeated]}")
 
 
-def _daily(t: LakeTables) -> DataFrame:
+def _daily(t: LakeTables, start: str = KPI_START, end: str = KPI_END) -> DataFrame:
     return ops.daily_counts(t.tenant, t.device, t.device_measurement, t.measurements,
-                            KPI_START, KPI_END, EXCLUDED_TENANTS, ZONE)
+                            start, end, EXCLUDED_TENANTS, ZONE)
 
 
 def daily_measurement_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,10 +154,13 @@ GROUP BY ALL
 """
 
 
-def measurements_to_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land raw measurements as a clean fact table partitioned by local day."""
+def measurements_to_fact_table(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
+    """Land raw measurements as a clean fact table partitioned by local day.
+
+    A run with the ``root`` of an earlier one replaces its table.
+    """
     facts = fct.clean_fact_table(LakeTables(spark, data_dir).measurements, ZONE)
-    table = VersionedTable(spark, f"{new_run_dir(spark, 'fact_table')}/measurements")
+    table = VersionedTable(spark, f"{root or new_run_dir(spark, 'fact_table')}/measurements")
     write_fact_table(facts, table)
     return table.read(SCHEMAS["measurements"]).select(*SCHEMAS["measurements"].fieldNames())
 
@@ -253,12 +256,12 @@ WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.tenant_id = v.tenant_id AND f.kp
 """
 
 
-def refresh_last_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_last_values(spark: SparkSession, data_dir: str, *, day: str = KPI_END) -> DataFrame:
     """Registry with each covered KPI's last value advanced to the final day unless newer."""
     t = LakeTables(spark, data_dir)
     kpis = ops.tenant_kpis(t.tenant, t.kpi, KPI_PREFIX, EXCLUDED_TENANTS)
-    final = _daily(t).where(F.col("date") == F.lit(KPI_END).cast("date")).select("tenant_key", "value")
-    registry = ops.refresh_last_values(t.kpi, kpis, final, KPI_END, ZONE)
+    final = _daily(t, day, day).select("tenant_key", "value")
+    registry = ops.refresh_last_values(t.kpi, kpis, final, day, ZONE)
     table = VersionedTable(spark, f"{new_run_dir(spark, 'kpi_registry')}/kpi")
     table.commit(registry, 1)
     return table.read(SCHEMAS["kpi"])

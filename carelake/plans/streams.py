@@ -23,7 +23,8 @@ from carelake.plans.params import (EXCLUDED_TENANTS, KPI_END, KPI_PREFIX, KPI_ST
                                    OWNER_TENANT, THRESHOLD, TRAIN_DAYS, ZONE)
 from carelake.sources.sinks import VersionedTable, new_run_dir
 from carelake.sources.tables import SCHEMAS, LakeTables, stream_table
-from carelake.streaming.anomalies import AnomalyStreamPaths, reported_intervals, start_anomaly_stream
+from carelake.streaming.anomalies import (AnomalyStreamPaths, report_drained, reported_intervals,
+                                          start_anomaly_stream)
 from carelake.streaming.facts import StreamPaths, land_new_rows, maintain_daily_totals, start_stream
 
 FACT_COLUMNS = SCHEMAS["measurements"].fieldNames()
@@ -150,14 +151,11 @@ def streaming_sustained_anomalies(spark: SparkSession, data_dir: str, *, max_fil
     """Sustained anomaly intervals reported as exported samples stream in."""
     paths = AnomalyStreamPaths.under(root or new_run_dir(spark, "anomaly_stream"))
     start_anomaly_stream(spark, stream_table(spark, data_dir, "series_export", max_files_per_trigger), paths,
-                         TRAIN_DAYS,
-                         THRESHOLD, MIN_SECONDS).awaitTermination()
+                         TRAIN_DAYS, THRESHOLD, MIN_SECONDS).awaitTermination()
+    report_drained(spark, paths, TRAIN_DAYS, THRESHOLD, MIN_SECONDS)
     return reported_intervals(spark, paths)
 
 
-
-
-
 # Once the whole table has streamed through, each job equals its batch counterpart.
 STREAMING_FACT_LANDING_SQL = kpi_plans.MEASUREMENTS_TO_FACT_TABLE_SQL
 STREAMING_DAILY_MEASUREMENT_COUNTS_SQL = kpi_plans.DAILY_MEASUREMENT_COUNTS_SQL

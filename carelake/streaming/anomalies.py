@@ -1,16 +1,16 @@
 """Sustained anomaly intervals reported while exported samples stream in.
 
 Samples are landed as one committed slice per batch (a replayed batch
-finds its slice committed and lands nothing).  After each batch the series it touched are
-rescored from all their landed samples with the median baseline, and an
-interval is reported once it is final: its run is closed, the series'
+finds its slice committed and lands nothing).  A stream that runs on rescores the series each batch
+touched from all their landed samples with the median baseline, and reports an
+interval once it is final: its run is closed, the series'
 training window has been passed, and later samples have already arrived.
+A stream that ends when its source is drained only lands samples; ``report_drained`` then scores all
+series once, short ones included, in whatever order their samples arrived.
 Reported intervals are appended and never withdrawn.
 
-This is exact when each series' samples arrive in time order, as exports
-do.  A sample that arrives after an interval of its series was reported
-and changes the training median, or splits the run, cannot withdraw it;
-such input is better scored by the batch job once complete.
+A sample that arrives after an interval of its series was reported
+and changes the training median, or splits the run, cannot withdraw it.
 """
 
 from __future__ import annotations
@@ -54,15 +54,34 @@ def final_intervals(samples: DataFrame, days: int, threshold: float, min_seconds
             .select("sensor_id", "start", "end"))
 
 
+def land_samples(spark: SparkSession, batch: DataFrame, batch_id: int, paths: AnomalyStreamPaths) -> DataFrame:
+    """Commit the batch's samples as one version (a replay is a no-op) and return them."""
+    samples = sr.read_samples(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    VersionedTable(spark, paths.samples).commit(samples, batch_id + 1)
+    return samples
+
+
 def report_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: AnomalyStreamPaths,
                  days: int, threshold: float, min_seconds: float) -> None:
-    samples = sr.read_samples(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    store = VersionedTable(spark, paths.samples)
-    store.commit(samples, batch_id + 1)  # one version per batch; a replay is a no-op
-    landed = store.read_all(SAMPLE_SCHEMA)
+    samples = land_samples(spark, batch, batch_id, paths)
+    landed = VersionedTable(spark, paths.samples).read_all(SAMPLE_SCHEMA)
     touched = samples.select("sensor_id").distinct()
     series = landed.join(touched, "sensor_id", "left_semi").select("sensor_id", "ds", "y")
-    found = final_intervals(series, days, threshold, min_seconds)
+    _report(spark, final_intervals(series, days, threshold, min_seconds), paths)
+
+
+def report_drained(spark: SparkSession, paths: AnomalyStreamPaths, days: int = 28, threshold: float = 3.0,
+                   min_seconds: float = 14_400) -> None:
+    """Report every sustained interval of the landed samples that is not reported yet."""
+    if is_directory(spark, paths.samples):
+        landed = VersionedTable(spark, paths.samples).read_all(SAMPLE_SCHEMA).select("sensor_id", "ds", "y")
+    else:  # the source had no rows
+        landed = spark.createDataFrame([], "sensor_id string, ds timestamp, y double")
+    found = an.sustained_anomalies(an.score_against_median(landed, days), threshold, min_seconds)
+    _report(spark, found.select("sensor_id", "start", "end"), paths)
+
+
+def _report(spark: SparkSession, found: DataFrame, paths: AnomalyStreamPaths) -> None:
     if is_directory(spark, paths.intervals):
         reported = spark.read.schema(INTERVAL_SCHEMA).parquet(paths.intervals)
         found = found.join(reported, ["sensor_id", "start", "end"], "left_anti")
@@ -72,8 +91,12 @@ def report_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: An
 def start_anomaly_stream(spark: SparkSession, stream: DataFrame, paths: AnomalyStreamPaths, days: int = 28,
                          threshold: float = 3.0, min_seconds: float = 14_400,
                          available_now: bool = True) -> StreamingQuery:
+    """Start the stream; with ``available_now``, call :func:`report_drained` once it has ended."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        report_batch(spark, batch, batch_id, paths, days, threshold, min_seconds)
+        if available_now:
+            land_samples(spark, batch, batch_id, paths)
+        else:
+            report_batch(spark, batch, batch_id, paths, days, threshold, min_seconds)
 
     return start_stream(stream, handle, paths.checkpoint, available_now)
 

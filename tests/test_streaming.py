@@ -78,6 +78,21 @@ def test_anomaly_stream_reports_the_batch_intervals(spark, small_dir, scratch):
     assert want.count() > 0 and _rows(got) == _rows(want)
 
 
+def test_drained_stream_reports_short_and_shuffled_series(spark, scratch):
+    # Made-up series of ten days with one shift of eleven hours, delivered out of order.
+    data = os.path.join(scratch, "short_series")
+    hours = spark.range(240).select(
+        F.lit("s1").alias("sensor_id"), F.date_format((F.lit(1_680_000_000) + F.col("id") * 3600).cast("timestamp"), "yyyy-MM-dd HH:mm:ss")
+        .alias("timestamp"),
+        F.when(F.col("id").between(100, 110), 9.0).otherwise(1.0).alias("value"))
+    for part in (2, 0, 1):
+        (hours.where(F.pmod(F.hash("timestamp"), F.lit(3)) == part).coalesce(1)
+         .write.mode("append").parquet(os.path.join(data, "series_export.parquet")))
+    got = streams.streaming_sustained_anomalies(spark, data, max_files_per_trigger=1,
+                                                root=os.path.join(scratch, "short_anomalies"))
+    assert got.count() == 1 and _rows(got) == _rows(forecast.sustained_anomalies(spark, data))
+
+
 def test_replayed_batches_change_nothing(spark, small_dir, scratch):
     from carelake.operators import catalog as cat
     from carelake.plans.streams import _day_updater
