@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+#: Rows that go to Python at a time; Spark's 10,000 whole texts take a task over 100 MB.
+BATCH_ROWS = 1_000
+
+
+def map_batches(df: DataFrame, rows: Callable, schema: str) -> DataFrame:
+    """``df.mapInArrow`` in batches of at most ``BATCH_ROWS`` rows.
+
+    Spark has no such setting for one call, so the session's own is lowered if it is higher.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(df.sparkSession.conf.get(setting)) <= BATCH_ROWS:
+        df.sparkSession.conf.set(setting, BATCH_ROWS)
+    return df.mapInArrow(rows, schema)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """A fresh folder name below the session's ``spark.checkpoint.dir``.
 

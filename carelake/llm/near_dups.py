@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm.common import read_table, small, stored, without
+from carelake.llm.common import map_batches, read_table, small, stored, without
 from carelake.llm.words import find_words, mix, shingles, text_slices
 
 SHINGLE_WORDS = 5
@@ -115,8 +115,8 @@ def signatures(docs: DataFrame) -> DataFrame:
                  pa.ListArray.from_arrays(ends, np.ascontiguousarray(band).view(np.int64).ravel())],
                 ["doc_id", "high", "low", "size", "parts", "bands"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        rows, "doc_id long, high long, low long, size long, parts array<int>, bands array<long>")
+    return map_batches(
+        docs.select(F.col("doc_id").cast("long"), "text"), rows, "doc_id long, high long, low long, size long, parts array<int>, bands array<long>")
 
 
 def own_sizes(texts: DataFrame) -> DataFrame:
@@ -132,7 +132,7 @@ def own_sizes(texts: DataFrame) -> DataFrame:
                 [pa.array(owner), pa.array((keys & np.uint64(2**48 - 1)).view(np.int64)),
                  pa.array(counts.astype(np.int32))], ["node", "shingle", "weight"])
 
-    return (texts.mapInArrow(rows, "node long, shingle long, weight int").groupBy("shingle")
+    return (map_batches(texts, rows, "node long, shingle long, weight int").groupBy("shingle")
             .agg(F.count("*").alias("n"), F.min("node").alias("node"), F.min("weight").alias("weight"))
             .where("n = 1").groupBy("node").agg(F.array(*[
                 F.sum(F.when(F.col("shingle") % PARTS == part, F.col("weight")).otherwise(0)).cast("int")
@@ -154,7 +154,7 @@ def similar_pairs(pairs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(
                 pa.array((both >= similarity * either) & (either > 0)))
 
-    return pairs.mapInArrow(rows, "a long, b long")
+    return map_batches(pairs, rows, "a long, b long")
 
 
 def connected(links: DataFrame) -> DataFrame:

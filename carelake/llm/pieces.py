@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.llm.common import read_table
+from carelake.llm.common import map_batches, read_table
 from carelake.llm.fragments import FragmentEncoder, cut_table, flat
 from carelake.llm.words import mix, text_slices
 
@@ -231,7 +231,7 @@ def encode_pieces(docs: DataFrame, table: PieceTable) -> DataFrame:
                     [part.column("doc_id"), pa.ListArray.from_arrays(bounds.astype(np.int32), ids)],
                     ["doc_id", "pieces"])
 
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(rows, "doc_id long, pieces array<int>")
+    return map_batches(docs.selectExpr("cast(doc_id as long) doc_id", "text"), rows, "doc_id long, pieces array<int>")
 
 
 def decode_pieces(encoded: DataFrame, table: PieceTable) -> DataFrame:
@@ -256,7 +256,7 @@ def decode_pieces(encoded: DataFrame, table: PieceTable) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.string())],
                                              [*batch.schema.names, "decoded"])
 
-    return encoded.mapInArrow(rows, f"{encoded._jdf.schema().toDDL()}, decoded string")
+    return map_batches(encoded, rows, f"{encoded._jdf.schema().toDDL()}, decoded string")
 
 
 def document_pieces(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:

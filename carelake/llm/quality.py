@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm.common import read_table, stored, without
+from carelake.llm.common import map_batches, read_table, stored, without
 from carelake.llm.words import find_words, text_slices
 
 #: A document counts as good from this score on.
@@ -66,7 +66,7 @@ def document_statistics(docs: DataFrame) -> DataFrame:
             values = pa.ListArray.from_arrays(np.arange(0, x.size + 1, x.shape[1], dtype=np.int32), x.ravel())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), values], ["doc_id", "x"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, "doc_id long, x array<double>")
+    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), rows, "doc_id long, x array<double>")
 
 
 @dataclass
