@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm.common import map_batches, read_table, small, stored, without
-from carelake.llm.words import find_words, mix, shingles, text_slices
+from carelake.llm.words import GOLDEN, find_words, mix, shingles, text_slices
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -34,6 +34,8 @@ BANDS, BAND_SLOTS = 32, 6
 FIRST_BUCKETS = 16
 #: Parts in which shingles are counted to bound the overlap of two bags.
 PARTS = 24
+#: Points of Poisson processes that are drawn at a time; bounds the memory of a step.
+BLOCK_POINTS = 100_000
 
 
 def bags(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -66,16 +68,20 @@ def bag_minhash(keys: np.ndarray, weights: np.ndarray, owner: np.ndarray, n: int
     while len(todo):
         left, time, step = todo, np.zeros(len(todo)), 0
         while len(left):
-            draw = mix(seed[left], 2 * step)
-            time = time - np.log(((draw >> np.uint64(11)) + 0.5) * 2.0**-53) / width[left]
-            soon = time <= until[owner[left]]
-            left, time = left[soon], time[soon]
-            draw = mix(seed[left], 2 * step + 1)
-            height = low[left] + width[left] * ((draw >> np.uint64(32)) * 2.0**-32)
-            counts = height < top[left]
+            # Cells with many points get them in growing blocks, which saves passes over short arrays.
+            steps = np.arange(step, step + max(1, min(step, BLOCK_POINTS // len(left))), dtype=np.uint64)
+            seeds = seed[left][:, None] + steps * np.uint64(2) * GOLDEN
+            gaps = -np.log(((mix(seeds) >> np.uint64(11)) + 0.5) * 2.0**-53) / width[left][:, None]
+            gaps[:, 0] += time
+            times = np.cumsum(gaps, axis=1)
+            soon = times <= until[owner[left]][:, None]
+            cell, draw = left[np.nonzero(soon)[0]], mix(seeds[soon], 1)
+            height = low[cell] + width[cell] * ((draw >> np.uint64(32)) * 2.0**-32)
+            counts = height < top[cell]
             slot = ((draw & np.uint64(0xFFFFFFFF)) * np.uint64(slots) >> np.uint64(32)).astype(np.int64)
-            np.minimum.at(signature.reshape(-1), (owner[left] * slots + slot)[counts], time[counts])
-            step += 1
+            np.minimum.at(signature.reshape(-1), (owner[cell] * slots + slot)[counts], times[soon][counts])
+            left, time = left[soon[:, -1]], times[soon[:, -1], -1]
+            step += len(steps)
         unfilled = np.isinf(signature).any(axis=1)
         until = until * 2
         todo = todo[unfilled[owner[todo]]]

@@ -26,9 +26,13 @@ _BYTE_HASH = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
 _PLACE_HASH = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 
 
+#: Step between the states of the SplitMix64 generator.
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+
+
 def mix(x: np.ndarray, salt: int = 0) -> np.ndarray:
     """A pseudo-random 64-bit number for each 64-bit number (SplitMix64's finaliser)."""
-    x = x + np.uint64((0x9E3779B97F4A7C15 * (salt + 1)) % 2**64)
+    x = x + np.uint64((int(GOLDEN) * (salt + 1)) % 2**64)
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
