@@ -29,13 +29,17 @@ CHANGE_COLUMNS = ["partition", "offset", "at", "op", "id", "uuid", "task_name",
 REASONS = ("utf8", "json", "image", "null_field")
 
 
-def decode_changes(messages: DataFrame) -> DataFrame:
+def decode_changes(messages: DataFrame, distinct: bool = True) -> DataFrame:
     """Decode non-tombstone messages once each; ``reason`` is null for usable changes.
 
+    With ``distinct=False`` a message delivered twice is decoded twice, and no message body is shuffled.
+
     Columns: topic, partition, offset, timestamp, value, reason, at, op, id,
     uuid, task_name, timestamp_text (the row's ``timestamp`` field).
     """
-    distinct = messages.where(F.col("value").isNotNull()).dropDuplicates(["topic", "partition", "offset"])
+    present = messages.where(F.col("value").isNotNull())
+    if distinct:
+        present = present.dropDuplicates(["topic", "partition", "offset"])
     text = F.col("value").cast("string")
     utf8_ok = F.is_valid_utf8(text)
     # The parser stops after the first value; a field behind the message shows that nothing else followed it.
@@ -43,7 +47,7 @@ def decode_changes(messages: DataFrame) -> DataFrame:
                          StructType([StructField("message", ENVELOPE_SCHEMA), StructField("end", LongType())]),
                          {"allowSingleQuotes": "false"})
     payload = F.when(framed["end"] == 1, framed["message"]["payload"])
-    decoded = distinct.select("topic", "partition", "offset", "timestamp", "value",
+    decoded = present.select("topic", "partition", "offset", "timestamp", "value",
                               utf8_ok.alias("_utf8"), payload.alias("_p"))
     p = F.col("_p")
     json_ok = p.isNotNull() & p["op"].isNotNull() & p["ts_ms"].isNotNull()
@@ -82,6 +86,11 @@ def latest_change_per_key(changes: DataFrame) -> DataFrame:
             .select("id", *[F.col("_c")[c].alias(c) for c in CHANGE_COLUMNS if c != "id"]))
 
 
+def compacted(messages: DataFrame) -> DataFrame:
+    """The last usable change per id of ``messages``; repeated deliveries cannot alter which one is last."""
+    return latest_change_per_key(valid_changes(decode_changes(messages, distinct=False)))
+
+
 def require_not_null(df: DataFrame, columns: list[str]) -> DataFrame:
     """Fail the write when a required column is null (the replica declares every column NOT NULL)."""
     def checked(name: str) -> Column:
@@ -97,7 +106,7 @@ def live_rows(latest: DataFrame) -> DataFrame:
 
 def apply_changes(messages: DataFrame) -> DataFrame:
     """Current state after applying every usable change of ``messages`` to an empty table."""
-    return live_rows(latest_change_per_key(valid_changes(decode_changes(messages))))
+    return live_rows(compacted(messages))
 
 
 def merge_changes(target: DataFrame, latest: DataFrame) -> DataFrame:

@@ -76,7 +76,7 @@ SELECT "partition", "offset", reason FROM d WHERE reason IS NOT NULL
 
 def latest_change_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change log compacted to the last usable change per id, deletes included."""
-    return ops.latest_change_per_key(parse_change_messages(spark, data_dir))
+    return ops.compacted(LakeTables(spark, data_dir).change_messages)
 
 
 LATEST_CHANGE_PER_KEY_SQL = f"""
@@ -122,8 +122,7 @@ def merge_changes_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_slice(table: VersionedTable, messages: DataFrame, version: int) -> bool:
     """Merge one slice of the topic into the replica as a new version (replays are no-ops)."""
-    latest = ops.latest_change_per_key(ops.valid_changes(ops.decode_changes(messages)))
-    return table.commit(ops.merge_changes(table.read(), latest), version)
+    return table.commit(ops.merge_changes(table.read(), ops.compacted(messages)), version)
 
 
 def replica_as_of_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,7 @@ def apply_batch(spark: SparkSession, messages: DataFrame, batch_id: int, paths:
     version = batch_id + 1
     if state_t.is_committed(version):
         return
-    decoded = ops.decode_changes(messages).persist(StorageLevel.MEMORY_AND_DISK)  # quarantine and merge
+    decoded = ops.decode_changes(messages, distinct=False).persist(StorageLevel.MEMORY_AND_DISK)  # quarantine and merge
     try:
         bad = ops.invalid_changes(decoded).select("topic", "partition", "offset", "timestamp", "value", "reason")
         VersionedTable(spark, paths.quarantine).commit(
@@ -85,6 +85,9 @@ def current_replica(spark: SparkSession, paths: ReplicationPaths) -> DataFrame:
 
 
 def quarantined(spark: SparkSession, paths: ReplicationPaths) -> DataFrame:
-    """Unusable messages with their bytes, reason and the batch that met them."""
+    """Unusable messages with their bytes, reason and the first batch that met them, each message once."""
     found = VersionedTable(spark, paths.quarantine).read_all(QUARANTINE_SCHEMA)
-    return found if found is not None else spark.createDataFrame([], QUARANTINE_SCHEMA)
+    if found is None:
+        return spark.createDataFrame([], QUARANTINE_SCHEMA)
+    first = F.min_by(F.struct("timestamp", "value", "reason", "batch_id"), "batch_id").alias("first")
+    return found.groupBy("topic", "partition", "offset").agg(first).select("topic", "partition", "offset", "first.*")

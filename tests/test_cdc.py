@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from carelake.operators import cdc as ops
 from carelake.sources.sinks import VersionedTable
 from carelake.sources.tables import SCHEMAS
-from carelake.streaming.cdc import ReplicationPaths, current_replica, quarantined, start_replication
+from carelake.streaming.cdc import ReplicationPaths, apply_batch, current_replica, quarantined, start_replication
 
 TOPIC = "lake.catalog.task"
 UTC = dt.timezone.utc
@@ -95,6 +95,22 @@ def test_text_behind_a_message_is_not_json(spark, after):
     assert [row.reason for row in reasons] == ["json", "json"]
 
 
+def test_redelivered_bad_message_is_quarantined_once(spark, scratch):
+    # A made-up broken message, delivered twice in one batch and again in a later one.
+    bad = [(b"k", b"{", TOPIC, 1, 0, dt.datetime(2023, 1, 2, tzinfo=UTC))]
+    paths = ReplicationPaths.under(os.path.join(scratch, "bad_twice"))
+    apply_batch(spark, messages(spark, extra=bad * 2), 0, paths)
+    apply_batch(spark, messages(spark, extra=bad), 1, paths)
+    found = quarantined(spark, paths).collect()
+    assert [(row.offset, row.reason, row.batch_id, bytes(row.value)) for row in found] == [(0, "json", 0, b"{")]
+    assert replica_set(current_replica(spark, paths)) == EXPECTED
+
+
+def test_compaction_shuffles_changes_once(spark):
+    plan = ops.compacted(messages(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_text_is_kept_exactly(spark):
     name = "  Visita baño 🙂 é "  # made-up task name with blanks, emoji and a combining accent
     log = [(0, "c", 7, 1, name)]
