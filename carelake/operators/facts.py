@@ -50,13 +50,14 @@ def facts_in_days(facts: DataFrame, start: str | dt.date | None, end: str | dt.d
 
 def triple_day_counts(facts: DataFrame, id_cols: tuple[str, str, str] = MEASUREMENT_IDS,
                       start: str | dt.date | None = None, end: str | dt.date | None = None,
-                      zone: str | None = "Europe/Madrid") -> DataFrame:
+                      zone: str | None = "Europe/Madrid", distinct: bool = True) -> DataFrame:
     """Rows per lower-case UUID triple and day, exact repeats counted once.
 
+    ``distinct=False`` skips the removal of repeats, for facts that have none.
     Columns: tenant_uuid, device_uuid, sensor_uuid, date, n.
     """
     in_days = facts_in_days(facts, start, end, zone)
-    distinct_rows = in_days.dropDuplicates(facts.columns)
+    distinct_rows = in_days.dropDuplicates(facts.columns) if distinct else in_days
     t, d, s = id_cols
     return (distinct_rows.groupBy(canonical_uuid(t).alias("tenant_uuid"),
                                   canonical_uuid(d).alias("device_uuid"),
@@ -65,17 +66,6 @@ def triple_day_counts(facts: DataFrame, id_cols: tuple[str, str, str] = MEASUREM
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def triple_days(facts: DataFrame, id_cols: tuple[str, str, str] = MEASUREMENT_IDS,
-                start: str | dt.date | None = None, end: str | dt.date | None = None,
-                zone: str | None = "Europe/Madrid") -> DataFrame:
-    """Distinct (UUID triple, day) pairs with at least one row; no full-row dedup needed."""
-    in_days = facts_in_days(facts, start, end, zone)
-    t, d, s = id_cols
-    return (in_days.select(canonical_uuid(t).alias("tenant_uuid"), canonical_uuid(d).alias("device_uuid"),
-                           canonical_uuid(s).alias("sensor_uuid"), F.col("day").alias("date"))
-            .distinct())
-
-
 def tenant_day_totals(counts: DataFrame, sensors: DataFrame) -> DataFrame:
     """Sum triple-day counts over each tenant's sensor set.
 

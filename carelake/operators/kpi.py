@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.time import days_in_range, local_midnight_ms
-from carelake.functions.uuids import name_based_uuid
+from carelake.functions.uuids import canonical_uuid, name_based_uuid
 from carelake.operators.catalog import covered_tenants, sensor_catalog
-from carelake.operators.facts import tenant_day_totals, triple_day_counts
+from carelake.operators.facts import MEASUREMENT_IDS, facts_in_days, tenant_day_totals, triple_day_counts
 
 REGISTRY_COLUMNS = ["uuid", "name", "tenant_id", "time_period", "operation", "timezone",
                     "date_last_value_reported", "last_value_reported"]
@@ -68,14 +68,15 @@ def reporting_sensors_estimate(tenant: DataFrame, device: DataFrame, sensor: Dat
                                zone: str = "Europe/Madrid", rsd: float = 0.01) -> DataFrame:
     """Estimated distinct active sensors reporting per tenant and day (HyperLogLog++).
 
-    Sensor-days are first reduced map-side to distinct (triple, day) pairs, so
-    neither a full-row dedup nor a join of raw facts is needed.
+    Facts meet the catalog first, so the sketches are combined map-side and only they are shuffled
+    for the count; repeated rows do not matter to it.
     """
-    from carelake.operators.facts import triple_days
-
     active = sensor_catalog(tenant, device, sensor).where("reported")
-    pairs = triple_days(measurements, start=start, end=end, zone=zone)
-    return (pairs.join(active.select("sensor_id", "tenant_key", "tenant", "tenant_uuid", "device_uuid",
+    tenant_id, device_id, sensor_id = MEASUREMENT_IDS
+    reports = facts_in_days(measurements, start, end, zone).select(
+        canonical_uuid(tenant_id).alias("tenant_uuid"), canonical_uuid(device_id).alias("device_uuid"),
+        canonical_uuid(sensor_id).alias("sensor_uuid"), F.col("day").alias("date"))
+    return (reports.join(active.select("sensor_id", "tenant_key", "tenant", "tenant_uuid", "device_uuid",
                                      "sensor_uuid"), ["tenant_uuid", "device_uuid", "sensor_uuid"])
             .groupBy("tenant_key", "tenant", "date")
             .agg(F.approx_count_distinct("sensor_id", rsd).alias("sensors"))

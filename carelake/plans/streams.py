@@ -61,7 +61,7 @@ def _day_updater(sensors: DataFrame, tenants: DataFrame, id_cols, zone: str | No
     triples = sensors.select("tenant_key", *cat.TRIPLE).distinct()
 
     def update(new_rows: DataFrame, days: list[dt.date], stored: DataFrame | None) -> DataFrame:
-        counts = fct.triple_day_counts(new_rows.drop("day"), id_cols, zone=zone)
+        counts = fct.triple_day_counts(new_rows.drop("day"), id_cols, zone=zone, distinct=False)  # landed once
         added = (counts.join(triples, cat.TRIPLE).groupBy("tenant_key", "date")
                  .agg(F.sum("n").alias("_added")))
         grid = tenants.select(F.col("id").alias("tenant_key"), F.col("name").alias("tenant"),

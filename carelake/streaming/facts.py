@@ -2,7 +2,8 @@
 
 Landing: each micro-batch is reduced to distinct rows, rows already in the
 landed table are removed with a null-safe anti-join restricted to the day
-partitions the batch touches, and the rest is appended partitioned by day.
+partitions and the ``ingested_at`` range of the batch (exact repeats share
+both), and the rest is appended partitioned by day.
 A redelivered row — in the same batch or any later one — lands once, and
 a replayed batch lands nothing new.
 
@@ -22,7 +23,7 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
@@ -44,6 +45,16 @@ class StreamPaths:
 BATCH_COL = "_batch"
 
 
+def arrived_within(spans: list[Row]) -> Column:
+    """Rows whose ``ingested_at`` is missing or between the ``first`` and ``last`` microsecond of ``spans``."""
+    first = min((span["first"] for span in spans if span["first"] is not None), default=None)
+    last = max((span["last"] for span in spans if span["last"] is not None), default=None)
+    missing = F.col("ingested_at").isNull()
+    if first is None:
+        return missing
+    return missing | F.col("ingested_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+
+
 def land_new_rows(spark: SparkSession, rows: DataFrame, landed_path: str, day_col: str,
                   batch_id: int | None = None) -> list[dt.date]:
     """Append rows of ``rows`` not yet in the landed table; returns the days the batch touched.
@@ -53,13 +64,16 @@ def land_new_rows(spark: SparkSession, rows: DataFrame, landed_path: str, day_co
     """
     distinct = rows.distinct().persist(StorageLevel.MEMORY_AND_DISK)  # read by two jobs below
     try:
-        days = [r[0] for r in distinct.select(day_col).distinct().collect() if r[0] is not None]
+        arrived = F.unix_micros("ingested_at")
+        spans = distinct.where(F.col(day_col).isNotNull()).groupBy(day_col).agg(
+            F.min(arrived).alias("first"), F.max(arrived).alias("last")).collect()
+        days = [span[day_col] for span in spans]
         if not days:
             return []
         fresh = distinct
         if is_directory(spark, landed_path):
             landed = (spark.read.schema(rows.schema).parquet(landed_path)
-                      .where(F.col(day_col).isin(days)))
+                      .where(F.col(day_col).isin(days) & arrived_within(spans)))
             same = [distinct[c].eqNullSafe(landed[c]) for c in rows.columns]
             fresh = distinct.join(landed, same, "left_anti")
         if batch_id is not None:

@@ -121,3 +121,22 @@ def test_replayed_batches_change_nothing(spark, small_dir, scratch):
     handle(second, 1)
     handle(second, 1)
     assert totals(replayed) == totals(clean)
+
+
+def test_landed_rows_are_compared_within_the_arrival_range(spark, scratch):
+    # Made-up rows of one day: two arrivals, one of them missing, then all of them again with a new one.
+    from carelake.streaming.facts import arrived_within, land_new_rows
+
+    def rows(*arrivals):
+        return spark.createDataFrame([("s1", n) for n in arrivals], "sensor_id string, n long").select(
+            "sensor_id", F.lit("2023-03-26").cast("date").alias("day"), F.timestamp_micros("n").alias("ingested_at"))
+
+    landed = os.path.join(scratch, "arrivals")
+    land_new_rows(spark, rows(1_679_792_400_000_001, None), landed, "day")
+    land_new_rows(spark, rows(None, 1_679_792_400_000_001, 1_679_796_000_000_002), landed, "day")
+    assert spark.read.parquet(landed).count() == 3
+    spans = rows(1_679_792_400_000_001).select(F.unix_micros("ingested_at").alias("first"),
+                                               F.unix_micros("ingested_at").alias("last")).collect()
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)  # the plan's text shortens filters otherwise
+    plan = spark.read.parquet(landed).where(arrived_within(spans))._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(ingested_at" in plan and "LessThanOrEqual(ingested_at" in plan
