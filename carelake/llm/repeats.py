@@ -29,32 +29,38 @@ SLICE_BYTES = 8_000_000
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTE = mix(np.arange(256, dtype=np.uint64), 77)
+#: Bytes that are hashed at a time.
+_BLOCK = 1 << 16
+
+
+def _powers(base: int) -> np.ndarray:
+    return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(_BLOCK - 1, base, np.uint64)]))
+
+
+#: Powers 0, 1, 2, ... of the base and its inverse, and of the inverse's power for a whole block.
+_POWERS, _INVERSE, _BLOCK_INVERSE = (
+    _powers(base) for base in (_BASE, pow(_BASE, -1, 2**64), pow(_BASE, -_BLOCK, 2**64)))
 
 
 class PrefixHashes:
     """Hash of any stretch of ``data`` in constant time, from polynomial hashes of its prefixes."""
 
-    _powers = _inverse = np.ones(1, np.uint64)
-
     def __init__(self, data: np.ndarray):
-        cls = PrefixHashes
-        if len(cls._powers) <= len(data):
-            for name, base in (("_powers", _BASE), ("_inverse", pow(_BASE, -1, 2**64))):
-                steps = np.full(len(data) + 1, base, np.uint64)
-                steps[0] = 1
-                setattr(cls, name, np.cumprod(steps))
         self.prefix = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE[data] * cls._powers[:len(data)], out=self.prefix[1:])
+        for at in range(0, len(data), _BLOCK):  # in blocks, so that only the prefixes take memory
+            part = _BYTE[data[at:at + _BLOCK]]
+            part *= _POWERS[:len(part)]
+            part *= np.uint64(pow(_BASE, at, 2**64))
+            self.prefix[at + 1:at + 1 + len(part)] = part
+        np.cumsum(self.prefix, out=self.prefix)
 
     def __call__(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mix((self.prefix[end] - self.prefix[first]) * self._inverse[first] + (end - first).astype(np.uint64))
+        inverse = _INVERSE[first % _BLOCK] * _BLOCK_INVERSE[first // _BLOCK]
+        return mix((self.prefix[end] - self.prefix[first]) * inverse + (end - first).astype(np.uint64))
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of 50-byte strings with a common anchor: text, first and last start, and anchor."""
-    none = np.zeros(0, np.int64)
-    if len(data) < STRING_BYTES:
-        return none, none, none, none
+def _anchor_of_strings(data: np.ndarray) -> np.ndarray:
+    """Place of the anchor of the 50-byte string at each place of ``data``."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     eight = np.lib.stride_tricks.as_strided(padded[:8].view(np.uint64), (len(data),), (1,))
     grams = mix(eight[:len(data) - ANCHOR_BYTES + 1] * np.uint64(_BASE) ^ mix(eight[8:len(data) - 7]))
@@ -64,18 +70,27 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
         step = min(wide, reach - wide)
         lowest = np.minimum(lowest[:-step], lowest[step:])
         wide += step
-    anchor = (lowest & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    return (lowest & np.uint64(0xFFFFFFFF)).astype(np.int64)
+
+
+def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of 50-byte strings with a common anchor: text, first and last start, and anchor."""
+    none = np.zeros(0, np.int64)
+    if len(data) < STRING_BYTES:
+        return none, none, none, none
+    anchor = np.empty(len(data) - STRING_BYTES + 1, np.int64)
+    for at in range(0, len(anchor), _BLOCK):
+        anchor[at:at + _BLOCK] = _anchor_of_strings(data[at:at + _BLOCK + STRING_BYTES - 1]) + at
     size = np.maximum(np.diff(offsets) - STRING_BYTES + 1, 0)  # strings of each text
     inside = np.zeros(len(data) + 1, np.int8)
     np.add.at(inside, offsets[:-1], (size > 0).astype(np.int8))
     np.add.at(inside, offsets[:-1] + size, -(size > 0).astype(np.int8))
-    starts = np.flatnonzero(np.cumsum(inside[:len(anchor)], dtype=np.int8))
-    anchor = anchor[starts]
-    new = np.ones(len(starts), bool)
-    new[1:] = (anchor[1:] != anchor[:-1]) | (np.diff(starts) > 1)
-    first = np.flatnonzero(new)
-    last = np.append(first[1:], len(starts)) - 1
-    return np.searchsorted(offsets, starts[first], "right") - 1, starts[first], starts[last], anchor[first]
+    valid = np.cumsum(inside[:len(anchor)], dtype=np.int8) > 0
+    new, final = valid.copy(), valid.copy()
+    new[1:] &= (anchor[1:] != anchor[:-1]) | ~valid[:-1]
+    final[:-1] &= new[1:] | ~valid[1:]
+    first, last = np.flatnonzero(new), np.flatnonzero(final)
+    return np.searchsorted(offsets, first, "right") - 1, first, last, anchor[first]
 
 
 def _has_smaller(keys: np.ndarray, doc: np.ndarray) -> np.ndarray:
@@ -91,10 +106,10 @@ def _has_smaller(keys: np.ndarray, doc: np.ndarray) -> np.ndarray:
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``gram`` of the anchor, ``doc_id``, ``first`` byte and ``span`` of the stretch, ``ahead``, the
-    bytes before its anchor, and ``content``, a hash of the stretch with one of each core.
+    bytes before its anchor, ``stretch``, a hash of all of it, and ``cores``, a short hash of each core.
 
     Stretches that a smaller id in the same slice has too are repeated for certain; they are
-    joined to passages with ``content`` 0.  So a passage that all documents share makes one row for
+    joined to passages with ``cores`` 0.  So a passage that all documents share makes one row for
     each slice and not one for each document.
     """
     for batch, data, offsets in text_slices(batches, most_bytes=SLICE_BYTES):
@@ -106,30 +121,33 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = last + STRING_BYTES
         gram = hashes(anchor, anchor + ANCHOR_BYTES)
         stretch = hashes(first, end) ^ mix((anchor - first).astype(np.uint64))
-        content = stretch << np.uint64(CORE_BITS * len(GROUPS))
+        cores = np.zeros(len(text), np.uint64)
         for group, (low, high) in enumerate(GROUPS):
             own = (anchor - first >= low) & (anchor - last <= high)  # else no string is of this group
             core = hashes(anchor[own] - low, anchor[own] - high + STRING_BYTES) % np.uint64(2**CORE_BITS - 1)
-            content[own] |= (core + np.uint64(1)) << np.uint64(CORE_BITS * group)
+            cores[own] |= (core + np.uint64(1)) << np.uint64(CORE_BITS * group)
         doc = ids[text]
         known = _has_smaller(stretch, doc)
-        yield _rows(*(x[~known] for x in (gram, content, doc, first - offsets[text], end - first, anchor - first)))
+        yield _rows(*(x[~known] for x in (
+            gram, stretch, cores, doc, first - offsets[text], end - first, anchor - first)))
         text, first, end = text[known], first[known], end[known]
+        del hashes  # not needed while the next slice is read
         if len(text):
             new = np.ones(len(text), bool)
             new[1:] = (text[1:] != text[:-1]) | (first[1:] > end[:-1])
             at = np.flatnonzero(new)
             stop = end[np.append(at[1:], len(text)) - 1]
             doc = ids[text[at]]
-            yield _rows(mix(doc.astype(np.uint64) + first[at].astype(np.uint64)), np.zeros(len(at), np.uint64), doc,
-                        first[at] - offsets[text[at]], stop - first[at], np.zeros(len(at), np.int64))
+            none = np.zeros(len(at), np.uint64)
+            yield _rows(mix(doc.astype(np.uint64) + first[at].astype(np.uint64)), none, none, doc,
+                        first[at] - offsets[text[at]], stop - first[at], none)
 
 
-def _rows(gram, content, doc, first, span, ahead) -> pa.RecordBatch:
+def _rows(gram, stretch, cores, doc, first, span, ahead) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [pa.array(gram.view(np.int64)), pa.array(content.view(np.int64)), pa.array(doc),
+        [*(pa.array(x.view(np.int64)) for x in (gram, stretch, cores)), pa.array(doc),
          *(pa.array(x.astype(np.int32)) for x in (first, span, ahead))],
-        ["gram", "content", "doc_id", "first", "span", "ahead"])
+        ["gram", "stretch", "cores", "doc_id", "first", "span", "ahead"])
 
 
 def _string_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,18 +175,19 @@ def _string_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def repeated_stretches(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``first`` byte and ``span`` of what smaller ids have too; stretches may overlap."""
-    rows = docs.mapInArrow(_anchor_rows, "gram long, content long, doc_id long, first int, span int, ahead int")
+    rows = docs.mapInArrow(
+        _anchor_rows, "gram long, stretch long, cores long, doc_id long, first int, span int, ahead int")
     by = lambda *keys: Window.partitionBy("gram", *keys)
     differ = lambda column, *keys: F.min(column).over(by(*keys)) < F.max(column).over(by(*keys))
     # All windows need the rows of an anchor together, so one shuffle serves them.
-    rows = (rows.withColumn("several", differ("doc_id")).where("several or content = 0")
-            .withColumn("known", (F.col("content") == 0) | (F.col("doc_id") > F.min("doc_id").over(by("content")))))
+    rows = (rows.withColumn("several", differ("doc_id")).where("several or cores = 0")
+            .withColumn("known", (F.col("cores") == 0) | (F.col("doc_id") > F.min("doc_id").over(by("stretch")))))
     parts = []
     for group, (low, high) in enumerate(GROUPS):
-        core = F.shiftright("content", CORE_BITS * group).bitwiseAND(2**CORE_BITS - 1)
+        core = F.shiftright("cores", CORE_BITS * group).bitwiseAND(2**CORE_BITS - 1)
         rows = rows.withColumn(f"core{group}", core)
         # Strings of the group are compared one by one if another stretch has the same core.
-        rows = rows.withColumn(f"open{group}", (F.col(f"core{group}") > 0) & differ("content", f"core{group}"))
+        rows = rows.withColumn(f"open{group}", (F.col(f"core{group}") > 0) & differ("stretch", f"core{group}"))
         first = F.greatest(F.lit(0), F.col("ahead") - high)
         end = F.least(F.col("span"), F.col("ahead") - low + STRING_BYTES)
         parts.append(F.when(~F.col("known") & F.col(f"open{group}"), F.struct(

@@ -73,6 +73,15 @@ def test_repeats_match_a_scan_of_all_strings(docs):
         assert found[i].n_spans == sum(k - 1 not in gone for k in gone)
 
 
+def test_stretches_are_compared_by_their_whole_hash(spark):
+    # Made-up notices with one beginning; the low 28 bits of a stretch's hash are the same in both.
+    start = "The harbour office opens at nine and closes at five. "
+    texts = [start + "wuhckgak", start + "uwemuskv"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartitionByRange(2, "doc_id")
+    found = by_id(repeats.remove_repeats(docs))
+    assert [bytes(found[i].kept).decode() for i in (0, 1)] == [texts[0], "uwemuskv"]
+
+
 def test_token_files_hold_every_id_in_order(spark, docs, tokenizers_dir, tmp_path):
     from tokenizers import Tokenizer
 
