@@ -1,16 +1,14 @@
 """Sustained anomaly intervals reported while exported samples stream in.
 
 Samples are landed as one committed slice per batch (a replayed batch
-finds its slice committed and lands nothing).  A stream that runs on rescores the series each batch
-touched from all their landed samples with the median baseline, and reports an
-interval once it is final: its run is closed, the series'
-training window has been passed, and later samples have already arrived.
+finds its slice committed and lands nothing).  A stream that runs on scores the series each batch
+touched from all their landed samples with the median baseline, and replaces what was reported of them.
 A stream that ends when its source is drained only lands samples; ``report_drained`` then scores all
-series once, short ones included, in whatever order their samples arrived.
-Reported intervals are appended and never withdrawn.
+series once.
 
-A sample that arrives after an interval of its series was reported
-and changes the training median, or splits the run, cannot withdraw it.
+Each report is a whole new version of the interval table.  A sample that arrives late can change a
+series' training median, or split, join or close runs; the intervals that it refutes are not in
+the next version.
 """
 
 from __future__ import annotations
@@ -21,10 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from carelake.functions.time import DAY_SECONDS, plus_seconds
 from carelake.operators import anomaly as an
 from carelake.operators import series as sr
-from carelake.sources.sinks import VersionedTable, is_directory
+from carelake.sources.sinks import VersionedTable, replace_rows
 from carelake.sources.tables import schema_of
 from carelake.streaming.facts import start_stream
 
@@ -43,17 +40,6 @@ class AnomalyStreamPaths:
         return cls(f"{root}/samples", f"{root}/intervals", f"{root}/checkpoint")
 
 
-def final_intervals(samples: DataFrame, days: int, threshold: float, min_seconds: float) -> DataFrame:
-    """Sustained intervals that later samples can no longer change."""
-    scored = an.score_against_median(samples, days)
-    last = samples.groupBy("sensor_id").agg(F.min("ds").alias("first_ds"), F.max("ds").alias("last_ds"))
-    intervals = an.sustained_anomalies(scored, threshold, min_seconds)
-    return (intervals.join(last, "sensor_id")
-            .where((F.col("last_ds") > plus_seconds("first_ds", days * DAY_SECONDS))
-                   & (F.col("end") <= F.col("last_ds")))
-            .select("sensor_id", "start", "end"))
-
-
 def land_samples(spark: SparkSession, batch: DataFrame, batch_id: int, paths: AnomalyStreamPaths) -> DataFrame:
     """Commit the batch's samples as one version (a replay is a no-op) and return them."""
     samples = sr.read_samples(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -63,29 +49,35 @@ def land_samples(spark: SparkSession, batch: DataFrame, batch_id: int, paths: An
 
 def report_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: AnomalyStreamPaths,
                  days: int, threshold: float, min_seconds: float) -> None:
+    """Land the batch and replace the reported intervals of its series."""
     samples = land_samples(spark, batch, batch_id, paths)
-    landed = VersionedTable(spark, paths.samples).read_all(SAMPLE_SCHEMA)
+    intervals = VersionedTable(spark, paths.intervals)
+    if not intervals.exists():  # series that landed earlier are not reported yet either
+        report_drained(spark, paths, days, threshold, min_seconds)
+        return
     touched = samples.select("sensor_id").distinct()
-    series = landed.join(touched, "sensor_id", "left_semi").select("sensor_id", "ds", "y")
-    _report(spark, final_intervals(series, days, threshold, min_seconds), paths)
+    series = _landed(spark, paths).join(touched, "sensor_id", "left_semi")
+    replace_rows(intervals, _intervals(series, days, threshold, min_seconds), "sensor_id", touched)
 
 
 def report_drained(spark: SparkSession, paths: AnomalyStreamPaths, days: int = 28, threshold: float = 3.0,
                    min_seconds: float = 14_400) -> None:
-    """Report every sustained interval of the landed samples that is not reported yet."""
-    if is_directory(spark, paths.samples):
-        landed = VersionedTable(spark, paths.samples).read_all(SAMPLE_SCHEMA).select("sensor_id", "ds", "y")
-    else:  # the source had no rows
-        landed = spark.createDataFrame([], "sensor_id string, ds timestamp, y double")
-    found = an.sustained_anomalies(an.score_against_median(landed, days), threshold, min_seconds)
-    _report(spark, found.select("sensor_id", "start", "end"), paths)
+    """Report the sustained intervals of all landed samples in place of those reported before."""
+    intervals = VersionedTable(spark, paths.intervals)
+    intervals.commit(_intervals(_landed(spark, paths), days, threshold, min_seconds),
+                     (intervals.current_version() or 0) + 1)
 
 
-def _report(spark: SparkSession, found: DataFrame, paths: AnomalyStreamPaths) -> None:
-    if is_directory(spark, paths.intervals):
-        reported = spark.read.schema(INTERVAL_SCHEMA).parquet(paths.intervals)
-        found = found.join(reported, ["sensor_id", "start", "end"], "left_anti")
-    found.write.mode("append").parquet(paths.intervals)
+def _landed(spark: SparkSession, paths: AnomalyStreamPaths) -> DataFrame:
+    landed = VersionedTable(spark, paths.samples).read_all(SAMPLE_SCHEMA)
+    if landed is None:  # the source had no rows
+        landed = spark.createDataFrame([], SAMPLE_SCHEMA)
+    return landed.select("sensor_id", "ds", "y")
+
+
+def _intervals(samples: DataFrame, days: int, threshold: float, min_seconds: float) -> DataFrame:
+    scored = an.score_against_median(samples, days)
+    return an.sustained_anomalies(scored, threshold, min_seconds).select("sensor_id", "start", "end")
 
 
 def start_anomaly_stream(spark: SparkSession, stream: DataFrame, paths: AnomalyStreamPaths, days: int = 28,
@@ -102,4 +94,5 @@ def start_anomaly_stream(spark: SparkSession, stream: DataFrame, paths: AnomalyS
 
 
 def reported_intervals(spark: SparkSession, paths: AnomalyStreamPaths) -> DataFrame:
-    return spark.read.schema(INTERVAL_SCHEMA).parquet(paths.intervals)
+    """The intervals of the latest report."""
+    return VersionedTable(spark, paths.intervals).read(INTERVAL_SCHEMA)

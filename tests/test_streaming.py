@@ -93,6 +93,28 @@ def test_drained_stream_reports_short_and_shuffled_series(spark, scratch):
     assert got.count() == 1 and _rows(got) == _rows(forecast.sustained_anomalies(spark, data))
 
 
+def test_late_samples_withdraw_reported_intervals(spark, scratch):
+    # Made-up series with a shift of eleven hours each; later samples show that the one of s1 was none.
+    from carelake.streaming.anomalies import AnomalyStreamPaths, report_batch, reported_intervals
+
+    def samples(sensors, minute, shifted):
+        return spark.range(240).select(
+            F.explode(F.array(*map(F.lit, sensors))).alias("sensor_id"),
+            F.date_format((F.lit(1_680_000_000 + 60 * minute) + F.col("id") * 3600).cast("timestamp"),
+                          "yyyy-MM-dd HH:mm:ss").alias("timestamp"),
+            F.when(F.col("id").between(100, 110), shifted).otherwise(1.0).alias("value")).coalesce(1)
+
+    data, root = os.path.join(scratch, "late_samples"), os.path.join(scratch, "late_anomalies")
+    paths = AnomalyStreamPaths.under(os.path.join(scratch, "late_batches"))
+    for batch_id, (batch, left) in enumerate([(samples(["s1", "s2"], 0, 9.0), ["s1", "s2"]),
+                                              (samples(["s1"], 30, 1.0), ["s2"])]):
+        batch.write.mode("append").parquet(os.path.join(data, "series_export.parquet"))
+        drained = streams.streaming_sustained_anomalies(spark, data, root=root)
+        report_batch(spark, batch, batch_id, paths, 28, 3.0, 14_400)
+        assert sorted(row.sensor_id for row in drained.collect()) == left
+        assert _rows(drained) == _rows(reported_intervals(spark, paths)) == _rows(forecast.sustained_anomalies(spark, data))
+
+
 def test_replayed_batches_change_nothing(spark, small_dir, scratch):
     from carelake.operators import catalog as cat
     from carelake.plans.streams import _day_updater
