@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -42,6 +43,13 @@ def _byte_level_vocabulary(tokenizer_json: str) -> list[bytes]:
     return [bytes(byte_of[c] for c in entry) for entry in vocabulary if all(c in byte_of for c in entry)]
 
 
+def _uncut_texts(tokenizer_json: str) -> str:
+    """Pattern of what makes a text unfit for cutting: wide white space, and the strings of added
+    tokens, which the tokenizer looks for before it splits a text."""
+    added = [re.escape(token["content"]) for token in json.loads(tokenizer_json).get("added_tokens", [])]
+    return "|".join([_WIDE_SPACE, *added])
+
+
 @functools.lru_cache(maxsize=1)
 def byte_level_encoder(tokenizer_json: str) -> FragmentEncoder:
     """Encoder of a byte-level BPE given as the text of its tokenizer file.
@@ -52,7 +60,6 @@ def byte_level_encoder(tokenizer_json: str) -> FragmentEncoder:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True  # their strings are ordinary text in a document
     cuts = cut_table(_byte_level_vocabulary(tokenizer_json))
     cuts[[9, 10, 11, 12, 13, 32]] = False  # how white space is split depends on what follows it
     cuts[:, ord("'")] = False  # and an apostrophe on what precedes it
@@ -63,18 +70,20 @@ def byte_level_encoder(tokenizer_json: str) -> FragmentEncoder:
 def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID) -> DataFrame:
     """``doc_id``, ``shard`` (the task), ``shard_start`` (ids before it in the task) and ``tokens``.
 
-    Every whole text is encoded and ``end_id`` appended; a null text counts as empty and gives
+    Every whole text is encoded as the tokenizers library does with ``add_special_tokens=False``
+    (the string of an added token gives that token) and ``end_id`` appended; a null text counts as empty and gives
     just the end id.  Row order and repeated rows are kept; other columns are ignored.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer_json = file.read()
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    uncut = _uncut_texts(tokenizer_json)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, start, shard = byte_level_encoder(shared.value), 0, TaskContext.get().partitionId()
         for batch, data, offsets in text_slices(batches):
-            wide = pc.match_substring_regex(batch.column("text").fill_null(""), _WIDE_SPACE)
-            ids, bounds = encoder(data, offsets, wide.to_numpy(zero_copy_only=False))
+            whole = pc.match_substring_regex(batch.column("text").fill_null(""), uncut)
+            ids, bounds = encoder(data, offsets, whole.to_numpy(zero_copy_only=False))
             tokens = np.insert(ids, bounds[1:], end_id)
             bounds = bounds + np.arange(len(bounds))
             yield pa.RecordBatch.from_arrays(

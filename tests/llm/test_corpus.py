@@ -87,7 +87,6 @@ def test_token_files_hold_every_id_in_order(spark, docs, tokenizers_dir, tmp_pat
 
     file = os.path.join(tokenizers_dir, "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(file)
-    tokenizer.encode_special_tokens = True
     token_files.write_token_files(docs, str(tmp_path / "tokens"), file)
     stored = by_id(spark.read.orc(str(tmp_path / "tokens")))
     index, start = by_id(token_files.token_index(spark, str(tmp_path / "tokens"))), 0
