@@ -33,18 +33,23 @@ def unescape(text: Column) -> Column:
     return text
 
 
-def count_tokens(text: Column) -> Column:
-    """Words and single symbols, and two for the marks around a turn."""
-    return F.regexp_count(text, F.lit(r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]")) + 2
+def written_turn(role: Column, text: Column) -> Column:
+    return F.concat(F.lit("<s>"), F.replace(escape(role), F.lit("\n"), F.lit("\\n")), F.lit("\n"),
+                    escape(text), F.lit("</s>"))
 
 
 def format_conversations(conversations: DataFrame, window_tokens: int = WINDOW_TOKENS,
-                         history_tokens: int = HISTORY_TOKENS) -> DataFrame:
+                         history_tokens: int = HISTORY_TOKENS, tokens: str | None = None) -> DataFrame:
     """One row per window: ``conv_id``, ``window``, ``formatted``, ``places`` and ``loss_spans``.
 
     ``places`` has the number of each turn in its conversation, negative where the turn repeats
     an earlier window; ``loss_spans`` has ``first`` (from 1) and ``length`` in characters of the
-    answers to learn from.  Windows stay within ``window_tokens`` unless a single turn is longer.
+    answers to learn from.  Windows stay within ``window_tokens`` unless a single turn,
+    with the system turn, is longer.
+
+    ``tokens`` names a column with the number of tokens of each :func:`written_turn`.  Without it,
+    or where it is null, a turn counts as many tokens as it has UTF-8 bytes: a tokenizer that works on
+    the bytes of a text as it stands never gives more, so no answer is cut off by the model's context.
 
     Turns are ordered by ``turn``, equal ones by role and text; repeated rows are turns of their
     own.  A null text or role is empty, null turns come first, rows with a null ``conv_id`` make
@@ -54,10 +59,12 @@ def format_conversations(conversations: DataFrame, window_tokens: int = WINDOW_T
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     turns = (conversations
              .select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
-                     F.coalesce("text", F.lit("")).alias("text"))
+                     F.coalesce("text", F.lit("")).alias("text"),
+                     (F.col(tokens) if tokens else F.lit(None)).cast("long").alias("tokens"))
              .withColumn("place", F.row_number().over(order))
              .withColumn("is_head", (F.col("place") == 1) & (F.col("role") == "system"))
-             .withColumn("tokens", count_tokens(F.col("text")))
+             .withColumn("tokens", F.coalesce(
+                 "tokens", F.octet_length(written_turn(F.col("role"), F.col("text")))))
              .withColumn("head", F.first(F.when(F.col("is_head"), F.struct("role", "text", "tokens"))).over(so_far))
              .withColumn("end", F.sum(F.when(F.col("is_head"), 0).otherwise(F.col("tokens"))).over(so_far)))
     # Turns that end in the same stretch of `room` tokens share a window; a turn that began before
@@ -75,23 +82,29 @@ def format_conversations(conversations: DataFrame, window_tokens: int = WINDOW_T
     window_end = F.max("end").over(Window.partitionBy("conv_id", "window"))
     turns = turns.withColumn("as_history", ~F.col("is_head") & (window_end - F.col("start") <= history_tokens))
 
-    turn = lambda place, role, text, learn: F.struct(
-        place.alias("place"), role.alias("role"), text.alias("text"), learn.alias("learn"))
-    no = F.lit(False)
-    own = F.struct("window", turn(F.col("place"), F.col("role"), F.col("text"), F.col("role") == "assistant").alias("t"))
+    turn = lambda place, role, text, learn, tokens, again: F.struct(
+        place.alias("place"), role.alias("role"), text.alias("text"), learn.alias("learn"),
+        tokens.alias("tokens"), again.alias("again"))
+    no, yes = F.lit(False), F.lit(True)
+    own = F.struct("window", turn(F.col("place"), F.col("role"), F.col("text"), F.col("role") == "assistant",
+                                  F.col("tokens"), no).alias("t"))
     again = F.struct((F.col("window") + 1).alias("window"),
-                     turn(-F.col("place"), F.col("role"), F.col("text"), no).alias("t"))
-    head = F.struct("window", turn(F.lit(-1), F.col("head.role"), F.col("head.text"), no).alias("t"))
+                     turn(-F.col("place"), F.col("role"), F.col("text"), no, F.col("tokens"), yes).alias("t"))
+    head = F.struct("window", turn(
+        F.lit(-1), F.col("head.role"), F.col("head.text"), no, F.col("head.tokens"), no).alias("t"))
     rows = turns.select("conv_id", F.inline(F.filter(F.array(
         own, F.when(F.col("as_history"), again), F.when(
             (F.col("changed") == 1) & F.col("head").isNotNull(), head)), lambda x: x.isNotNull())))
     windows = (rows.toDF("conv_id", "window", "t").groupBy("conv_id", "window")
                .agg(F.array_sort(F.collect_list(F.struct(F.abs("t.place").alias("at"), "t"))).alias("turns"))
                .where(F.exists("turns", lambda x: x.t.place > 0)))  # no window follows the last one
+    # A long turn may leave no place for the turns before it.
+    total = F.aggregate("turns", F.lit(0).cast("long"), lambda n, x: n + x.t.tokens)
+    windows = windows.withColumn("turns", F.when(
+        total > window_tokens, F.filter("turns", lambda x: ~x.t.again)).otherwise(F.col("turns")))
     written = windows.withColumn("turns", F.transform("turns", lambda x: F.struct(
         x.t.place.alias("place"), x.t.learn.alias("learn"), F.length(escape(x.t.text)).alias("length"),
-        F.concat(F.lit("<s>"), F.replace(escape(x.t.role), F.lit("\n"), F.lit("\\n")), F.lit("\n"),
-                 escape(x.t.text), F.lit("</s>")).alias("written"))))
+        written_turn(x.t.role, x.t.text).alias("written"))))
     spans = F.aggregate(
         "turns", F.struct(F.lit(0).alias("end"), F.expr("cast(array() as array<struct<first:int,length:int>>)").alias("spans")),
         lambda done, x: F.struct(

@@ -166,6 +166,25 @@ def test_chat_windows_learn_each_answer_once(spark):
         assert found[conv].loss_sha256 == sha("".join(text for role, text in own if role == "assistant"))
 
 
+def test_chat_windows_fit_the_context(spark, tokenizers_dir):
+    from tokenizers import Tokenizer
+
+    # Made-up short turns, half of them without spaces between words, and one that almost fills a window.
+    tokenizer = Tokenizer.from_file(os.path.join(tokenizers_dir, "byte_bpe_50k.json"))
+    texts = ["今天天气很好我们去公园散步吧", "yes; at 10:45, (gate 7)", "river " * 270]
+    size = [len(tokenizer.encode(f"<s>user\n{text}</s>").ids) for text in texts]
+    kinds = [2 if i == 30 else i % 2 for i in range(60)]
+    frame = spark.createDataFrame([(1, i, "user", texts[kind], size[kind]) for i, kind in enumerate(kinds)],
+                                  "conv_id long, turn int, role string, text string, size int")
+    counts = []
+    for tokens in (None, "size"):
+        windows = chat.format_conversations(frame, window_tokens=300, history_tokens=60, tokens=tokens).collect()
+        assert max(len(tokenizer.encode(w.formatted).ids) for w in windows) <= 300
+        assert sorted(place for w in windows for place in w.places if place > 0) == list(range(1, 61))
+        counts.append(len(windows))
+    assert 1 < counts[1] < counts[0]
+
+
 @pytest.mark.parametrize("operator", [
     exact_dedup.find_copies, near_dups.near_duplicate_classes, repeats.remove_repeats, licenses.scan_licenses])
 def test_empty_tables_give_no_rows(docs, operator):
