@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import functools
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,24 +21,57 @@ from carelake.llm.words import Words, find_words, hash_word, text_slices
 #: Phrases and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
+_MIT = (
+    "permission is hereby granted free of charge to any person obtaining a copy of this software and "
+    "associated documentation files the software to deal in the software without restriction including "
+    "without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies "
+    "of the software and to permit persons to whom the software is furnished to do so subject to the following "
+    "conditions the above copyright notice and this permission notice [including the next paragraph] shall be "
+    "included in all copies or substantial portions of the software the software is provided as is without "
+    "warranty of any kind express or implied including but not limited to the warranties of merchantability "
+    "fitness for a particular purpose and noninfringement in no event shall {10} be liable for any claim "
+    "damages or other liability whether in an action of contract tort or otherwise arising from out of or in "
+    "connection with the software or the use or other dealings in the software")
+#: With two, three or four conditions.
+_BSD = (
+    "redistribution and use in source and binary forms with or without modification are permitted provided "
+    "that the following conditions are met [1] [a] redistributions of source code must retain the above "
+    "copyright notice this list of conditions and the following disclaimer [2] [b] redistributions in binary "
+    "form must reproduce the above copyright notice this list of conditions and the following disclaimer in "
+    "the documentation and or other materials provided with the distribution [[3] [c] all advertising materials "
+    "mentioning features or use of this software must display the following acknowledgement this product "
+    "includes software developed by {12}] [[3] [4] [c] [d] neither the name of {12} nor the names of {4} "
+    "contributors may be used to endorse or promote products derived from this software without specific prior "
+    "written permission] [[3] [4] [c] [d] the name of {8} may not be used to endorse or promote products derived "
+    "from this software without specific prior written permission] this software is provided by {12} as is and "
+    "any express or implied warranties including but not limited to the implied warranties of merchantability "
+    "and fitness for a particular purpose are disclaimed in no event shall {12} be liable for any direct "
+    "indirect incidental special exemplary or consequential damages including but not limited to procurement of "
+    "substitute goods or services loss of use data or profits or business interruption however caused and on any "
+    "theory of liability whether in contract strict liability or tort including negligence or otherwise arising "
+    "in any way out of the use of this software even if advised of the possibility of such damage")
+
+
+def _gnu(name: str) -> list[str]:
+    return [f"licensed under the gnu {name} [version {{2}}]",
+            "free software you can redistribute it and or modify it under the terms of the gnu "
+            f"{name} as published by the free software foundation"]
+
+
 #: Notices of common licenses and their labels.
 TEMPLATES = {
     "mit": [
         "released under the [terms of the] mit license",
         "licensed under the [terms of the] mit license",
-        "permission is hereby granted free of charge to any person obtaining a copy of this software and "
-        "associated documentation files the software to deal in the software without restriction"],
+        _MIT, _MIT.replace("noninfringement", "non infringement")],
     "apache": [
         "licensed under the apache license [version {2}]",
         "licensed under the apache license version 2 0 the license you may not use this file except in "
         "compliance with the license"],
-    "gpl": [
-        "licensed under the gnu [{1}] general public license [version {2}]",
-        "free software you can redistribute it and or modify it under the terms of the gnu [{1}] general "
-        "public license as published by the free software foundation"],
-    "bsd": [
-        "redistribution and use in source and binary forms with or without modification are permitted "
-        "provided that the following conditions are met"],
+    "gpl": _gnu("general public license"),
+    "lgpl": _gnu("lesser general public license") + _gnu("library general public license"),
+    "agpl": _gnu("affero general public license"),
+    "bsd": [_BSD],
     "cc-by": [
         "licensed under [a] [the] cc by [nc] [sa] [nd] [{2}]",
         "licensed under [a] [the] creative commons attribution [{4}] license"],
@@ -97,7 +130,7 @@ class Automaton:
         """Words that may begin a notice, less any word of a replaceable region."""
         return {word for state in self._closed({0}) for word, _ in self.steps[state] if word != _ANY}
 
-    def accepts(self, words: list[int]) -> bool:
+    def accepts(self, words: Iterable[int]) -> bool:
         """Whether a notice begins with the first of ``words``."""
         states = self._closed({0})
         for word in words:
@@ -130,7 +163,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     ``n_words``; ``n_base``, places of all phrases; ``first_word`` and ``last_word``, the smallest
     and largest word (from 0) at which one begins, else null; ``base_labels`` of the phrases and
-    ``labels`` of phrases and notices, each distinct, sorted and joined by commas; ``score``.
+    ``labels`` of phrases and notices (the phrase of the GPL is in notices of the LGPL and AGPL
+    too), each distinct, sorted and joined by commas; ``score``.
 
     Null and empty texts have no words and score 0.  Repeated rows are scanned each time; other
     columns are ignored.
@@ -159,9 +193,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
             accepted = np.zeros(n, bool)
             for place in np.flatnonzero(np.isin(words.hashes, rare)).tolist():
                 text = int(np.searchsorted(words.bounds, place, "right")) - 1
-                following = words.hashes[place:min(place + longest, words.bounds[text + 1])].tolist()
-                for label, automaton in starts[following[0]]:
-                    if automaton.accepts(following):
+                following = words.hashes[place:min(place + longest, words.bounds[text + 1])]
+                for label, automaton in starts[int(following[0])]:
+                    if automaton.accepts(map(int, following)):
                         found[text].add(label)
                         accepted[text] = True
             joined = lambda sets: pa.array([",".join(sorted(s)) for s in sets], pa.string())

@@ -125,6 +125,18 @@ def test_license_phrases_and_notices(spark):
         (5, 2, 0, 3, "cc-by,reserved"), (8, 0, None, None, "mit"), (3, 0, None, None, ""), (0, 0, None, None, "")]
 
 
+def test_license_texts_need_all_of_their_wording(spark):
+    mit, bsd = (re.sub(r"\{\d+\}", "the authors", re.sub(r"\[[^\[\]]*\]", "", re.sub(r"\[[^\[\]]*\]", "", text)))
+                for text in (licenses.TEMPLATES["mit"][2], licenses.TEMPLATES["bsd"][0].replace("[[3]", "[")))
+    limited = mit.replace("the software is provided", "the software shall be used for good not evil the software is provided")
+    notice = "Licensed under the GNU {} General Public License, version 3"
+    texts = [mit, limited, mit.replace("shall be included", "may be left out"), bsd,
+             bsd.replace("this software is provided", "5 products may not be called so this software is provided"),
+             notice.format("Lesser"), notice.format("Affero"), notice.format("")]
+    rows = by_id(licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [rows[i].labels for i in range(len(texts))] == ["mit", "", "", "bsd", "", "gpl,lgpl", "agpl,gpl", "gpl"]
+
+
 def test_quality_on_held_out_rows(spark, data_dir):
     labels = read_table(spark, data_dir, "labels")
     scored = quality.classify(read_table(spark, data_dir, "documents"), labels).where("held_out").join(labels, "doc_id")
