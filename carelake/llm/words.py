@@ -68,8 +68,9 @@ class Words:
     bounds: np.ndarray
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    lower = WORD_BYTE[data]
+def find_words(data: np.ndarray, offsets: np.ndarray, word_byte: np.ndarray = WORD_BYTE) -> Words:
+    """Words of each text; ``word_byte`` maps every byte to the one it counts as, separators to 0."""
+    lower = word_byte[data]
     inside = lower != 0
     starts, ends = inside.copy(), np.ones(len(data) + 1, bool)
     starts[1:] &= ~inside[:-1]
