@@ -28,10 +28,9 @@ from carelake.llm.words import GOLDEN, find_words, mix, shingles, text_slices
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: Two documents of similarity 0.8 share no band with a probability of 0.738 ** 32 = 0.00006.
-BANDS, BAND_SLOTS = 32, 6
-#: One bucket in so many is compared in full before the others; it joins most classes.
-FIRST_BUCKETS = 16
+#: Two documents of similarity 0.8 share no band with a probability of 0.893 ** 40 = 0.01, and those of
+#: similarity 0.6 share a quarter of a band on average.
+BANDS, BAND_SLOTS = 40, 10
 #: Parts in which shingles are counted to bound the overlap of two bags.
 PARTS = 24
 #: Points of Poisson processes that are drawn at a time; bounds the memory of a step.
@@ -163,31 +162,32 @@ def similar_pairs(pairs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     return map_batches(pairs, rows, "a long, b long")
 
 
+def neighbourhoods(links: DataFrame, steps: int = 4) -> DataFrame:
+    """``node`` and ``class``, the smallest node at most ``steps`` of the links ``a``-``b`` away."""
+    ways = links.select("a", "b").union(links.select("b", "a"))
+    near = ways.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("class"))
+    for _ in range(steps - 1):
+        near = ways.join(near.toDF("b", "class"), "b").groupBy("a").agg(F.min("class").alias("class"))
+    return near.toDF("node", "class")
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``node`` and ``class`` (its smallest node) of each component of the links ``a``-``b``.
 
-    Each round points all neighbours of a node to the smallest of them, first the larger and then
-    the smaller neighbours, until nothing changes; that takes few rounds even for long chains.
+    Each round makes one node of every neighbourhood, which leaves at most half of the nodes that still
+    have links, until no link is left.
     """
-    def star(edges: DataFrame, larger: bool) -> DataFrame:
-        ways = edges.select("b", "a").toDF("a", "b") if not larger else edges.union(edges.select("b", "a"))
-        ways = ways.where("a > b") if not larger else ways
-        least = ways.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        moved = ways.join(least, "a")
-        moved = (moved.where("b > a").select("least", "b") if larger
-                 else moved.select("least", "b").union(least.select("least", "a")))
-        return stored(moved.toDF("a", "b").where("a < b").distinct())
-
     edges = stored(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    state = None
-    while True:
-        edges = star(star(edges, True), False)
-        now = edges.agg(F.count("*"), F.sum(F.hash("a", "b").cast("long"))).first()
-        if now == state:
-            break
-        state = now
-    return edges.select(F.col("b").alias("node"), F.col("a").alias("class")).union(
-        edges.select("a", "a").distinct())
+    classes = None
+    while classes is None or not edges.isEmpty():
+        near = stored(neighbourhoods(edges))
+        classes = near if classes is None else stored(
+            classes.join(near.toDF("class", "next"), "class", "left").select("node", F.coalesce("next", "class").alias("class")))
+        for side in ("a", "b"):
+            edges = edges.join(near.toDF(side, f"class_{side}"), side)
+        edges = stored(edges.where("class_a <> class_b").select(
+            F.least("class_a", "class_b").alias("a"), F.greatest("class_a", "class_b").alias("b")).distinct())
+    return classes
 
 
 def total(parts: Column | str) -> Column:
@@ -200,12 +200,13 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     Links are followed, so a class may hold documents that are less similar to each other.  Words
     are runs of letters and digits without regard to case; a text of fewer than five words is one
     shingle.  Null texts and texts without words are in classes of their own.  Repeated rows are in
-    one class; other columns are ignored.
+    one class; other columns are ignored.  A row without an id gets the class of an equal text, or null,
+    and never stands for others.
     """
     signed = stored(signatures(docs))
     bag = ["high", "low", "size"]
     # Equal bags need no comparison: the smallest id stands for all of them.
-    groups = stored(signed.where("size > 0").groupBy(*bag).agg(F.min(F.struct("doc_id", "parts", "bands")).alias("first")))
+    groups = stored(signed.where("size > 0 and doc_id is not null").groupBy(*bag).agg(F.min(F.struct("doc_id", "parts", "bands")).alias("first")))
     places = groups.select(F.col("first.doc_id").alias("node"), "size", "first.parts", F.explode("first.bands").alias("bucket"))
     shared = places.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = stored(places.join(shared, "bucket"))
@@ -226,7 +227,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         return stored(similar_pairs(pairs.select("a", "b", "text_a", "text_b")))
 
     def in_classes(links: DataFrame) -> DataFrame:
-        return stored(members.join(connected(links), "node", "left")
+        # Classes only save comparisons here, so they need not be whole.
+        return stored(members.join(neighbourhoods(links), "node", "left")
                       .withColumn("class", F.coalesce("class", "node")))
 
     def enough(overlap: Column) -> Column:
@@ -239,15 +241,13 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     alike = enough(F.least("common", "common_b")) & enough(by_part)
     fields = ["node", "size", "common", "parts", "class"]
     links, classes = None, members.withColumn("class", F.col("node"))
-    for turn in ("leaders", "first buckets", "all buckets"):
+    for turn in ("leaders", "all"):
         # Buckets whose documents are all in one class are done.
         mixed = classes.groupBy("bucket").agg(
             F.min("class").alias("least"), F.max("class").alias("most"),
             # The document with the least of its own is the hub of a group of edited copies.
             F.max_by(F.struct(*fields), F.struct(F.col("common") / F.col("size"), "node")).alias("leader")
         ).where("least < most")
-        if turn == "first buckets":
-            mixed = mixed.where(F.pmod("bucket", F.lit(FIRST_BUCKETS)) == 0)
         if turn == "leaders":
             others = mixed.select("bucket", "leader.*")
         else:
@@ -257,7 +257,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
                  .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")))
         found = verified(pairs)
         links = found if links is None else links.union(found)
-        if turn != "all buckets":
+        if turn == "leaders":
             classes = in_classes(links).select("bucket", *fields)
     linked = (groups.select(*bag, F.col("first.doc_id").alias("node"))
               .join(connected(links), "node", "left").select(*bag, F.coalesce("class", "node").alias("class")))

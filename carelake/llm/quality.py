@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm.common import map_batches, read_table, stored, without
@@ -126,6 +126,11 @@ def score_documents(statistics: DataFrame, model: Discriminant, threshold: float
     return statistics.mapInArrow(rows, "doc_id long, score double, predicted int")
 
 
+def held_out() -> Column:
+    """Whether the label of a row's ``doc_id`` is kept for tests."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
 def classify(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Quality of every document: ``doc_id``, ``held_out``, ``score`` and ``predicted``.
 
@@ -133,16 +138,21 @@ def classify(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -
     labels are never learnt from.  Null and empty texts are scored as texts of length 0, null
     labels are ignored, and repeated rows are scored each time.
     """
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     statistics = stored(document_statistics(docs))
-    examples = statistics.join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id").where(~held_out)
+    examples = statistics.join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id").where(~held_out())
     model = fit_discriminant(examples)
     return score_documents(statistics, model, threshold).select(
-        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
+        "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score", "predicted")
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` less the documents that the classifier rejects."""
+    """``docs`` less the documents that the classifier rejects.
+
+    All documents stay unless both classes have examples to learn from: without them a score says nothing.
+    """
+    examples = labels.where(~held_out()).join(docs.select("doc_id"), "doc_id", "left_semi")
+    if len(examples.where("quality in (0, 1)").select("quality").distinct().take(2)) < 2:
+        return docs
     return without(docs, classify(docs, labels).where("predicted = 0").select("doc_id"))
 
 

@@ -50,6 +50,38 @@ def test_near_duplicates_link_edited_copies(docs):
     assert found == {i: {2: 0, 5: 1}.get(i, i) for i in range(len(TEXTS))}
 
 
+def test_rows_without_id_do_not_split_or_join_copies(spark):
+    rows = [(None, PROSE[0]), (5, PROSE[0]), (7, PROSE[0]), (None, PROSE[1]), (9, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = Counter(tuple(row) for row in near_dups.near_duplicate_classes(docs).collect())
+    assert found == Counter({(None, 5): 1, (5, 5): 1, (7, 5): 1, (None, None): 1, (9, 9): 1})
+    assert Counter(row.doc_id for row in near_dups.drop_near_duplicates(docs).collect()) == Counter([None, None, 5, 9])
+
+
+def test_near_duplicates_lose_few_links(spark):
+    rng, rows = random.Random(11), []
+    for group in range(60):  # made-up copies, each with up to 3 of 80 words changed
+        text = [f"{word}{rng.randrange(9)}" for word in rng.choices(WORDS, k=80)]
+        for _ in range(5):
+            copy = list(text)
+            for place in rng.sample(range(80), rng.randrange(4)):
+                copy[place] = "changed"
+            rows.append((len(rows), " ".join(copy)))
+    bags = [Counter(tuple(words[i:i + 5]) for i in range(len(words) - 4)) for words in (text.split() for _, text in rows)]
+    links = [(i, j) for j in range(len(rows)) for i in range(j)
+             if (bags[i] & bags[j]).total() >= 0.8 * (bags[i] | bags[j]).total()]
+    found = {i: row.class_id for i, row in by_id(near_dups.near_duplicate_classes(
+        spark.createDataFrame(rows, "doc_id long, text string"))).items()}
+    assert len(links) > 100 and np.mean([found[i] == found[j] for i, j in links]) >= 0.98
+    assert all(i // 5 == found[i] // 5 for i in found)
+
+
+def test_components_of_long_chains(spark):
+    links = [(i, i + 1) for i in range(60)] + [(100, 90), (90, 95), (95, 100)]
+    found = near_dups.connected(spark.createDataFrame(links, "a long, b long")).collect()
+    assert {row["node"]: row["class"] for row in found} == {i: 0 for i in range(61)} | {90: 90, 95: 90, 100: 90}
+
+
 def test_signature_estimates_weighted_similarity():
     rng, errors = np.random.default_rng(5), []
     for _ in range(100):
@@ -144,6 +176,12 @@ def test_quality_on_held_out_rows(spark, data_dir):
     assert np.mean([r.predicted == r.quality for r in rows]) > 0.95
 
 
+def test_all_documents_stay_without_examples_of_both_classes(spark, docs):
+    for labels in ([], [(i, 1, 0) for i in range(11)]):
+        kept = quality.keep_good(docs, spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
+        assert kept.count() == len(TEXTS) and kept.columns == docs.columns
+
+
 def test_url_rules(spark):
     urls_in = ["https://a.Example.NET/en/1?x", "ftp://net/", "http://x.org/fr/", "http://example.com/de", "no url", None]
     pages = spark.createDataFrame(list(enumerate(urls_in)), "page_id long, url string")
