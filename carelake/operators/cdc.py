@@ -11,7 +11,7 @@ batching of the topic gives the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from carelake.functions.time import utc_instant
 from carelake.sources.tables import schema_of
@@ -40,27 +40,49 @@ def decode_changes(messages: DataFrame, distinct: bool = True) -> DataFrame:
     present = messages.where(F.col("value").isNotNull())
     if distinct:
         present = present.dropDuplicates(["topic", "partition", "offset"])
-    text = F.col("value").cast("string")
-    utf8_ok = F.is_valid_utf8(text)
-    # The parser stops after the first value; a field behind the message shows that nothing else followed it.
-    framed = F.from_json(F.concat(F.lit('{"message":'), F.when(utf8_ok, text), F.lit(',"end":1}')),
-                         StructType([StructField("message", ENVELOPE_SCHEMA), StructField("end", LongType())]),
-                         {"allowSingleQuotes": "false"})
-    payload = F.when(framed["end"] == 1, framed["message"]["payload"])
-    decoded = present.select("topic", "partition", "offset", "timestamp", "value",
-                              utf8_ok.alias("_utf8"), payload.alias("_p"))
-    p = F.col("_p")
-    json_ok = p.isNotNull() & p["op"].isNotNull() & p["ts_ms"].isNotNull()
-    image = F.when(p["op"] == "d", p["before"]).otherwise(p["after"])
-    fields_ok = F.lit(True)
+    # Each step is a lambda over an array of one element: its argument is computed once, however often it is named.
+    step = F.array(F.col("value").cast("string"))
+    for decode in (_payload, _image, _fields):
+        step = F.transform(step, decode)
+    return present.select("topic", "partition", "offset", "timestamp", "value", F.inline(step))
+
+
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether ``text`` is exactly one JSON object.
+
+    The parser stops after the first value, so the text is framed in an array with its own digest behind
+    it: the text cannot hold its digest, and only a single value leaves the array with these two elements.
+    """
+    digest = F.md5(text)
+    framed = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')), "array<string>", JSON_OPTIONS)
+    return F.exists(F.array(framed), lambda parts: F.coalesce(
+        (F.size(parts) == 2) & (F.get(parts, F.lit(1)) == digest) & F.get(parts, F.lit(0)).startswith("{"), F.lit(False)))
+
+
+def _payload(text: Column) -> Column:
+    utf8 = F.is_valid_utf8(text)
+    message = F.from_json(F.when(utf8 & is_json_object(text), text), ENVELOPE_SCHEMA, JSON_OPTIONS)
+    return F.struct(utf8.alias("utf8"), message["payload"].alias("payload"))
+
+
+def _image(message: Column) -> Column:
+    p = message["payload"]
+    return F.struct(message["utf8"].alias("utf8"), p["op"].alias("op"), p["ts_ms"].alias("at"),
+                    F.when(p["op"] == "d", p["before"]).otherwise(p["after"]).alias("image"))
+
+
+def _fields(change: Column) -> Column:
+    image, fields_ok = change["image"], F.lit(True)
     for name in ROW_FIELDS:
         fields_ok = fields_ok & image[name].isNotNull()
-    reason = (F.when(~F.col("_utf8"), "utf8").when(~json_ok, "json")
+    reason = (F.when(~change["utf8"], "utf8").when(change["op"].isNull() | change["at"].isNull(), "json")
               .when(image.isNull(), "image").when(~fields_ok, "null_field"))
-    return decoded.select(
-        "topic", "partition", "offset", "timestamp", "value", reason.alias("reason"),
-        p["ts_ms"].alias("at"), p["op"].alias("op"), image["id"].alias("id"), image["uuid"].alias("uuid"),
-        image["task_name"].alias("task_name"), image["timestamp"].alias("timestamp_text"))
+    return F.struct(reason.alias("reason"), change["at"].alias("at"), change["op"].alias("op"), image["id"].alias("id"),
+                    image["uuid"].alias("uuid"), image["task_name"].alias("task_name"),
+                    image["timestamp"].alias("timestamp_text"))
 
 
 def valid_changes(decoded: DataFrame) -> DataFrame:
@@ -119,6 +141,57 @@ def merge_changes(target: DataFrame, latest: DataFrame) -> DataFrame:
     return kept.select(*REPLICA_COLUMNS).unionByName(live_rows(latest))
 
 
+#: Offsets in which the changes of one id are put in order together; bounds the rows of a window.
+HISTORY_OFFSETS = 100_000
+
+
+def row_history(messages: DataFrame, chunk_offsets: int = HISTORY_OFFSETS) -> DataFrame:
+    """Every version of every row with the broker time from which and up to which it was valid.
+
+    A change other than a delete opens a version, and the next usable change of the id closes it.  Changes
+    are linked within chunks of offsets; the last one of a chunk is linked with the first one of the id's
+    next chunk.  So a busy id is spread over many windows, none with more rows than a chunk has offsets.
+    Columns: id, offset, at, op, uuid, task_name, timestamp, valid_from, valid_to.
+    """
+    changes = (decode_changes(messages, distinct=False).where(F.col("reason").isNull())
+               .select("partition", "offset", "at", "op", "id", "uuid", "task_name",
+                       F.col("timestamp_text"), F.col("timestamp").alias("valid_from"))
+               .dropDuplicates(["id", "partition", "offset"])
+               .withColumn("chunk", F.floor(F.col("offset") / chunk_offsets)))
+    place = ["offset", "partition"]
+    firsts = changes.groupBy("id", "chunk").agg(F.min_by("valid_from", F.struct(*place)).alias("first"))
+    later = firsts.select("id", "chunk", F.lead("first").over(Window.partitionBy("id").orderBy("chunk")).alias("next_chunk"))
+    following = F.lead("valid_from").over(Window.partitionBy("id", "chunk").orderBy(*place))
+    return (changes.withColumn("following", following).join(later, ["id", "chunk"]).where("op <> 'd'")
+            .select("id", "offset", "at", "op", "uuid", "task_name", F.col("timestamp_text").alias("timestamp"),
+                    "valid_from", F.coalesce("following", "next_chunk").alias("valid_to")))
+
+
+def history_at(history: DataFrame, instant: str) -> DataFrame:
+    """The replica as it stood at a past broker time, from the versions of :func:`row_history`."""
+    at = utc_instant(instant)
+    return history.where((F.col("valid_from") < at) & (F.col("valid_to").isNull() | (F.col("valid_to") >= at))).select(
+        *REPLICA_COLUMNS)
+
+
+def replica_delta(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What turns the replica ``old`` into ``new``: one row per id whose row differs.
+
+    ``change`` is insert, update or delete; the other columns are those of the new row, null for a delete.
+    """
+    rows = [side.select("id", F.struct(*[c for c in REPLICA_COLUMNS if c != "id"]).alias(name))
+            for side, name in ((old, "old"), (new, "new"))]
+    change = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
+    return (rows[0].join(rows[1], "id", "full").where(~F.col("old").eqNullSafe(F.col("new")))
+            .select("id", change.alias("change"), *[F.col("new")[c].alias(c) for c in REPLICA_COLUMNS if c != "id"]))
+
+
+def delta_records(delta: DataFrame) -> DataFrame:
+    """Keyed JSON records of a replica delta; the value of a deleted row is null."""
+    return delta.select(F.to_json(F.struct("id")).alias("key"), F.when(
+        F.col("change") != "delete", F.to_json(F.struct(*REPLICA_COLUMNS))).alias("value"))
+
+
 def before_instant(messages: DataFrame, instant: str) -> DataFrame:
     """Messages whose broker time is before ``instant`` (UTC text ``YYYY-MM-DD HH:MM:SS``)."""
     return messages.where(F.col("timestamp") < utc_instant(instant))

@@ -143,6 +143,79 @@ SELECT "at", op, id, uuid, task_name, "timestamp" FROM latest WHERE op <> 'd'
 """
 
 
+def replica_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every replicated row with the time it was valid, written as a table of its own."""
+    path = f"{new_run_dir(spark, 'replica_history')}/history"
+    ops.row_history(LakeTables(spark, data_dir).change_messages).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+REPLICA_HISTORY_SQL = f"""
+WITH {_DECODED},
+c AS (SELECT d.*, b."timestamp" AS valid_from FROM d
+      JOIN (SELECT DISTINCT "partition", "offset", "timestamp" FROM change_messages WHERE value IS NOT NULL) b
+      USING ("partition", "offset") WHERE reason IS NULL),
+v AS (SELECT *, lead(valid_from) OVER (PARTITION BY id ORDER BY "offset") AS valid_to FROM c)
+SELECT id, "offset", "at", op, uuid, task_name, "timestamp", valid_from, valid_to FROM v WHERE op <> 'd'
+"""
+
+
+def publish_changes(spark: SparkSession, replica: DataFrame, root: str) -> DataFrame | None:
+    """Publish what differs between ``replica`` and the state last published below ``root``; None if nothing does.
+
+    The changes are stored first, then sent to the topic, and the published state is moved on last.  A run
+    that stops in between sends its changes again: records are keyed by id, so that does no harm.
+    """
+    published, changes = (VersionedTable(spark, f"{root}/{name}") for name in ("published", "changes"))
+    version = max(published.current_version() or 0, changes.current_version() or 0) + 1
+    current = VersionedTable(spark, f"{root}/current")  # both steps below read the same state
+    current.commit(replica, (current.current_version() or 0) + 1)
+    old = published.read(REPLICA_SCHEMA)
+    new = current.read(REPLICA_SCHEMA)
+    delta = ops.replica_delta(new.limit(0) if old is None else old, new)
+    if delta.isEmpty():
+        return None
+    changes.commit(delta, version)
+    delta = changes.read(version=version)
+    write_topic(ops.delta_records(delta), f"{CHANGE_TOPIC}.changes", landed_path=f"{root}/topic")
+    published.commit(new, version)
+    return delta
+
+
+def replica_delta_publish_job(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
+    """What changed in the replica since it was last published, deletions included, sent to an output topic.
+
+    A new ``root`` starts with the state at the audit instant as already published.  Later runs with it
+    publish what is new since the run before.
+    """
+    root = root or new_run_dir(spark, "replica_delta")
+    messages = LakeTables(spark, data_dir).change_messages
+    if not VersionedTable(spark, f"{root}/published").exists():
+        publish_changes(spark, ops.replica_as_of(messages, CDC_CUTOFF), root)
+    delta = publish_changes(spark, ops.apply_changes(messages), root)
+    if delta is None:
+        none = spark.createDataFrame([], REPLICA_SCHEMA)
+        delta = ops.replica_delta(none, none)
+    return delta.select("id", "change", "at", "op", "uuid", "task_name", "timestamp")
+
+
+REPLICA_DELTA_PUBLISH_JOB_SQL = f"""
+WITH {_DECODED},
+latest AS (SELECT id, arg_max("at", "offset") AS "at", arg_max(op, "offset") AS op, arg_max(uuid, "offset") AS uuid,
+                  arg_max(task_name, "offset") AS task_name, arg_max("timestamp", "offset") AS "timestamp"
+           FROM d WHERE reason IS NULL GROUP BY id),
+early AS (SELECT DISTINCT "partition", "offset" FROM change_messages WHERE "timestamp" < TIMESTAMPTZ '2023-07-01 00:00:00+00'),
+before AS (SELECT id, arg_max("at", "offset") AS "at", arg_max(op, "offset") AS op, arg_max(uuid, "offset") AS uuid,
+                  arg_max(task_name, "offset") AS task_name, arg_max("timestamp", "offset") AS "timestamp"
+           FROM d JOIN early USING ("partition", "offset") WHERE reason IS NULL GROUP BY id),
+o AS (SELECT * FROM before WHERE op <> 'd'), n AS (SELECT * FROM latest WHERE op <> 'd')
+SELECT id, CASE WHEN o.op IS NULL THEN 'insert' WHEN n.op IS NULL THEN 'delete' ELSE 'update' END AS change,
+       n."at", n.op, n.uuid, n.task_name, n."timestamp"
+FROM o FULL JOIN n USING (id)
+WHERE (o."at", o.op, o.uuid, o.task_name, o."timestamp") IS DISTINCT FROM (n."at", n.op, n.uuid, n.task_name, n."timestamp")
+"""
+
+
 def publish_replica_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replica rows as keyed JSON records, published as UTF-8 bytes to an output topic."""
     records = ops.replica_records(ops.apply_changes(LakeTables(spark, data_dir).change_messages))
@@ -173,3 +246,12 @@ def cdc_replication_job(spark: SparkSession, data_dir: str, *, root: str | None
 
 
 CDC_REPLICATION_JOB_SQL = APPLY_CHANGES_SQL
+
+
+def change_quarantine(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
+    """Messages that the continuous replication set aside: where each came from, why, and its bytes."""
+    from carelake.streaming.cdc import ReplicationPaths, quarantined
+
+    root = root or new_run_dir(spark, "change_quarantine")
+    cdc_replication_job(spark, data_dir, root=root)
+    return quarantined(spark, ReplicationPaths.under(root)).select("partition", "offset", "batch_id", "reason", "value")

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from carelake.operators import cdc as ops
+from carelake.plans.cdc import publish_changes
 from carelake.sources.sinks import VersionedTable
 from carelake.sources.tables import SCHEMAS
 from carelake.streaming.cdc import ReplicationPaths, apply_batch, current_replica, quarantined, start_replication
@@ -159,3 +160,38 @@ def test_streaming_replication_survives_restart_and_redelivery(spark, scratch):
     versions = VersionedTable(spark, paths.state).committed()
     assert len(versions) >= 3
     assert quarantined(spark, paths).count() == 0
+
+
+@pytest.mark.parametrize("bad", ['{"x":1}', "[1]", "1", "null", "", " "])
+def test_only_one_json_object_counts(spark, bad):
+    good = json.dumps({"a": 'é "}]', "b": [1]})
+    texts = {good: True, f" {good}\n": True, bad: bad == '{"x":1}', f'{good},"x":1': False, f'{good},"end":1}} junk': False,
+             f"{good} {good}": False, '{"a": NaN}': False, "{'a': 1}": False, good[:-1]: False}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", ops.is_json_object(F.col("t")).alias("ok"))
+    assert {row.t: row.ok for row in rows.collect()} == texts
+
+
+@pytest.mark.parametrize("chunk_offsets", [1, 3, 100])
+def test_history_links_each_version_to_the_next_change(spark, chunk_offsets):
+    history = ops.row_history(messages(spark, LOG + LOG[2:3]), chunk_offsets)  # one change is delivered twice
+    minute = lambda t: None if t is None else t.minute
+    assert {(r.id, r.offset, minute(r.valid_from), minute(r.valid_to)) for r in history.collect()} == {
+        (1, 0, 0, 2), (1, 2, 2, 8), (1, 8, 8, None), (2, 1, 1, 3), (2, 7, 7, None), (3, 6, 6, None), (4, 9, 9, 10)}
+    assert history.count() == 7
+    assert replica_set(history.where("valid_to is null")) == EXPECTED
+    for minutes in range(12):
+        instant = f"2023-01-01 00:{minutes:02d}:00"
+        assert replica_set(ops.history_at(history, instant)) == replica_set(ops.replica_as_of(messages(spark), instant))
+
+
+def test_only_differences_are_published(spark, scratch):
+    root = os.path.join(scratch, "delta")
+    first = publish_changes(spark, ops.apply_changes(messages(spark, LOG[:3])), root)
+    assert {(r.id, r.change) for r in first.collect()} == {(1, "insert"), (2, "insert")}
+    # Row 2 has gone and row 3 is new; row 1 is as it was.
+    second = publish_changes(spark, ops.apply_changes(messages(spark, LOG[:7])), root)
+    assert {(r.id, r.change, r.task_name) for r in second.collect()} == {(2, "delete", None), (3, "insert", "c")}
+    topic = spark.read.parquet(f"{root}/topic")
+    assert topic.count() == 4 and [bytes(r.key) for r in topic.where("value is null").collect()] == [b'{"id":2}']
+    assert publish_changes(spark, ops.apply_changes(messages(spark, LOG[:7])), root) is None
+    assert spark.read.parquet(f"{root}/topic").count() == 4
