@@ -17,29 +17,13 @@ import inspect
 from carelake.plans import catalog, cdc, events, forecast, kpi, streams
 from carelake.session import build_session
 
+#: Every function of the plan modules that takes a session and a data folder.
 QUERIES = {
-    name: getattr(module, name)
-    for module, names in {
-        catalog: ["list_tenants", "active_sensors", "triggered_sensors", "sensors_per_tenant",
-                  "owner_tenant_id", "catalog_validation"],
-        kpi: ["daily_measurement_counts", "tenant_day_measurement_totals", "sensor_day_measurement_counts",
-              "approx_reporting_sensors", "unmatched_measurements", "hourly_measurement_series",
-              "measurements_to_fact_table", "missing_kpis", "first_kpi_per_name", "ensure_kpis",
-              "kpi_daily_values", "refresh_last_values", "backfill_summary", "kpi_backfill_job"],
-        events: ["sensor_day_event_counts", "daily_event_totals", "event_totals_backfill",
-                 "tenant_daily_activity", "event_totals_job"],
-        cdc: ["parse_change_messages", "invalid_change_messages", "latest_change_per_key", "apply_changes",
-              "merge_changes_incremental", "replica_as_of_time", "publish_replica_to_topic",
-              "cdc_replication_job"],
-        forecast: ["read_series_export", "training_window", "future_grid", "trend_only_forecast",
-                   "series_profile", "fit_seasonal_models", "seasonal_forecast", "forecast_residuals",
-                   "forecast_holdout_error", "breach_flags", "breach_runs", "sustained_anomalies",
-                   "label_anomalous_samples", "approx_residual_quantiles", "forecast_anomaly_job",
-                   "measurement_hourly_anomalies"],
-        streams: ["streaming_fact_landing", "streaming_daily_measurement_counts", "streaming_event_totals",
-                  "streaming_sustained_anomalies"],
-    }.items()
-    for name in names
+    name: function
+    for module in (catalog, cdc, events, forecast, kpi, streams)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+    and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
 }
 
 

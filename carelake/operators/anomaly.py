@@ -17,10 +17,12 @@ position of the last non-breaching row before it — its run id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.time import DAY_SECONDS, plus_seconds, seconds_between
+from carelake.functions.uuids import canonical_uuid
+from carelake.operators.intervals import with_intervals
 from carelake.operators.series import training_window
 from carelake.operators.stats import exact_median
 
@@ -112,13 +114,45 @@ def sustained_anomalies(scored: DataFrame, threshold: float = 3.0, min_seconds:
 
 def label_samples(scored: DataFrame, intervals: DataFrame) -> DataFrame:
     """Every scored row with ``anomalous``: its stamp lies in an interval of its series."""
-    spans = intervals.select(F.col("sensor_id").alias("i_sensor"), F.col("start").alias("i_start"),
-                             F.col("end").alias("i_end"))
-    cols = ["sensor_id", "ds", "y", "diff"]
-    inside = (scored["sensor_id"] == spans["i_sensor"]) & scored["ds"].between(spans["i_start"], spans["i_end"])
-    marked = scored.join(spans, inside, "left_semi").select(*cols, F.lit(True).alias("anomalous"))
-    clear = scored.join(spans, inside, "left_anti").select(*cols, F.lit(False).alias("anomalous"))
-    return marked.unionByName(clear)
+    return (with_intervals(scored, intervals.select("sensor_id", "start", "end"), ["sensor_id"], "ds")
+            .select("sensor_id", "ds", "y", "diff", (F.size("intervals") > 0).alias("anomalous")))
+
+
+def alerts(intervals: DataFrame, scored: DataFrame, tenant: DataFrame, device: DataFrame, sensor: DataFrame,
+           events: DataFrame) -> DataFrame:
+    """Each interval with its sensor's name, device and tenant, its ``peak`` and the device's ``events`` meanwhile.
+
+    ``peak`` is the largest ``|diff|`` of the series from start to end.  Events of any sensor of the device
+    count, exact repeats once.  An interval stays when catalog rows are missing, with nulls in their place.
+    """
+    which = ["sensor_id", "start", "end"]
+    intervals = intervals.select(*which)
+    # The series' sensor is the one with the same UUID, the smallest id if several have it.
+    named = (sensor.groupBy(canonical_uuid("uuid").alias("_uuid"))
+             .agg(F.min_by(F.struct("name", "device_id"), "id").alias("_sensor")))
+    owners = (device.select(F.col("id").alias("_device"), canonical_uuid("uuid").alias("device_uuid"), "tenant_id")
+              .join(tenant.select(F.col("id").alias("tenant_id"), F.col("name").alias("tenant"),
+                                  canonical_uuid("uuid").alias("tenant_uuid")), "tenant_id", "left"))
+    placed = (intervals.withColumn("_uuid", canonical_uuid("sensor_id")).join(named, "_uuid", "left")
+              .withColumn("_device", F.col("_sensor")["device_id"]).join(owners, "_device", "left")
+              .select(*which, "tenant", "tenant_uuid", "device_uuid", F.col("_sensor")["name"].alias("sensor_name")))
+
+    def per_interval(rows: DataFrame, keys: list[str], at: str, of: DataFrame, *measures: Column) -> DataFrame:
+        found = with_intervals(rows, of, keys, at).where(F.size("intervals") > 0)
+        names = [c for c in which if c not in keys]
+        return (found.select("*", F.explode("intervals").alias("_one"))
+                .select(*rows.columns, *[F.col("_one")[c].alias(c) for c in names]).groupBy(*which).agg(*measures))
+
+    peaks = per_interval(scored.select("sensor_id", "ds", "diff"), ["sensor_id"], "ds", intervals,
+                         F.max(F.abs(F.when(~F.isnan("diff"), F.col("diff")))).alias("peak"))
+    raised = events.distinct().select(canonical_uuid("tenant_id").alias("tenant_uuid"),
+                                      canonical_uuid("entity_id").alias("device_uuid"), "ts")
+    device_keys = ["tenant_uuid", "device_uuid"]
+    counts = per_interval(raised, device_keys, "ts", placed.select(*device_keys, *which).dropna(subset=device_keys),
+                          F.count(F.lit(1)).alias("events"))
+    return (placed.join(peaks, which, "left").join(counts, which, "left")
+            .select(*which, "tenant", "device_uuid", "sensor_name", "peak",
+                    F.coalesce("events", F.lit(0).cast("bigint")).alias("events")))
 
 
 def residual_quantiles(scored: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy: int = 10_000) -> DataFrame:

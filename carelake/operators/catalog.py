@@ -144,3 +144,10 @@ def catalog_problems(tenant: DataFrame, device: DataFrame, sensor: DataFrame,
     for part in parts[1:]:
         out = out.unionByName(part)
     return out.distinct()
+
+
+def advance_last_reported(sensor: DataFrame, newest: DataFrame) -> DataFrame:
+    """Sensor rows with ``date_last_value_reported`` moved on to ``newest`` where that is later."""
+    latest = F.greatest("date_last_value_reported", "newest")
+    return (sensor.join(newest.withColumnRenamed("sensor_id", "id"), "id", "left")
+            .select(*[latest.alias(c) if c == "date_last_value_reported" else F.col(c) for c in sensor.columns]))

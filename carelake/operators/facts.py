@@ -107,3 +107,12 @@ def hourly_series(measurements: DataFrame) -> DataFrame:
     return (measurements.distinct()
             .groupBy(canonical_uuid("sensor_id").alias("sensor_id"), hour_start("ts").alias("hour"))
             .agg(F.avg(usable).alias("y"), F.count(F.lit(1)).alias("n")))
+
+
+def newest_measurements(measurements: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Latest stamp of a usable value (neither null nor NaN) per sensor of ``sensors`` (sensor_id, newest)."""
+    t, d, s = MEASUREMENT_IDS
+    newest = (measurements.where(F.col("value").isNotNull() & ~F.isnan("value"))
+              .groupBy(canonical_uuid(t).alias("tenant_uuid"), canonical_uuid(d).alias("device_uuid"),
+                       canonical_uuid(s).alias("sensor_uuid")).agg(F.max("ts").alias("newest")))
+    return sensors.join(newest, TRIPLE).groupBy("sensor_id").agg(F.max("newest").alias("newest"))

@@ -139,6 +139,16 @@ def kpi_series_rows(daily: DataFrame, kpis: DataFrame, owner_uuid: str) -> DataF
                     "timestamp", F.col("value").cast("string").alias("value")))
 
 
+def series_gaps(kpis: DataFrame, series: DataFrame, owner_uuid: str, start: str | dt.date,
+                end: str | dt.date) -> DataFrame:
+    """KPI and day of the range without a row in ``series``; a null ``kpi_uuid`` has no row at all."""
+    days = kpis.select("kpi_name", "kpi_uuid", F.explode(days_in_range(start, end)).alias("date"),
+                       canonical_uuid("kpi_uuid").alias("_kpi"))
+    stored = series.where(canonical_uuid("tenant_id") == F.lit(owner_uuid.lower())).select(
+        canonical_uuid("kpi_id").alias("_kpi"), "date")
+    return days.join(stored, ["_kpi", "date"], "left_anti").select("kpi_name", "kpi_uuid", "date")
+
+
 def upsert_series(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Stored rows whose key is not recomputed, plus the recomputed rows."""
     keys = fresh.select(*SERIES_KEY).distinct()

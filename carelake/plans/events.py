@@ -3,8 +3,8 @@
 Events count on sensors with at least one evaluated trigger, reported or
 not, through the case-insensitive UUID triple and the stored date.  The
 job appends its day to the gold ``total_events`` table (a rerun of a day
-appends it again); the range backfill instead replaces the date partitions
-it recomputes.
+appends it again); the range backfill instead replaces the days it
+recomputes in the same table.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from carelake.operators import events as ops
 from carelake.operators import kpi as kpi_ops
 from carelake.plans.params import EVENT_DAY, EXCLUDED_TENANTS, KPI_END, KPI_START, ZONE
 from carelake.functions.time import days_in_range
-from carelake.sources.sinks import VersionedTable, append_table, new_run_dir, replace_rows
+from carelake.sources.sinks import DayTable, new_run_dir
 from carelake.sources.tables import LakeTables
 
 
@@ -75,15 +75,19 @@ def event_totals_backfill(spark: SparkSession, data_dir: str, *, start: str = KP
     The table stands below ``root`` (a new folder unless given) and is returned whole.
     """
     totals = _totals(LakeTables(spark, data_dir), start, end).select("tenant", "date", "total_events")
-    gold = VersionedTable(spark, f"{root or new_run_dir(spark, 'event_totals')}/total_events_by_day")
-    replace_day_range(gold, totals, start, end)
-    return gold.read(totals.schema).select("tenant", "date", "total_events")
+    gold = gold_table(spark, root or new_run_dir(spark, "event_totals"))
+    gold.replace(ops.gold_rows(totals), spark.range(1).select(
+        F.explode(days_in_range(start, end)).alias("day")).select(F.date_format("day", "yyyy-MM-dd")))
+    return _with_dates(gold.read())
 
 
-def replace_day_range(gold: VersionedTable, totals: DataFrame, start: str, end: str) -> bool:
-    """Replace the days ``start``..``end`` of a gold table with ``totals`` (a new whole version)."""
-    days = totals.sparkSession.range(1).select(F.explode(days_in_range(start, end)).alias("date"))
-    return replace_rows(gold, totals, "date", days, partition_by=["date"])
+def gold_table(spark: SparkSession, root: str) -> DayTable:
+    """The gold events table below ``root``, which daily jobs append to and backfills replace days of."""
+    return DayTable(spark, f"{root}/total_events", "tenant string, date string, total_events long")
+
+
+def _with_dates(rows: DataFrame) -> DataFrame:
+    return rows.select("tenant", F.to_date("date").alias("date"), "total_events")
 
 
 EVENT_TOTALS_BACKFILL_SQL = f"""
@@ -112,10 +116,28 @@ def event_totals_job(spark: SparkSession, data_dir: str, *, day: str = EVENT_DAY
     """
     t = LakeTables(spark, data_dir)
     totals = _totals(t, day, day)
-    gold = f"{root or new_run_dir(spark, 'event_totals_job')}/total_events"
-    append_table(ops.gold_rows(totals), gold)
-    return (spark.read.parquet(gold)
-            .select("tenant", F.to_date("date").alias("date"), "total_events"))
+    gold = gold_table(spark, root or new_run_dir(spark, "event_totals_job"))
+    gold.append(ops.gold_rows(totals))
+    return _with_dates(gold.read())
+
+
+def event_gold_table_job(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
+    """The gold events table after a backfill, daily runs, one day run twice, and a later backfill."""
+    root = root or new_run_dir(spark, "event_gold_table")
+    event_totals_backfill(spark, data_dir, start="2023-01-01", end="2023-01-31", root=root)
+    for day in ("2023-02-01", "2023-02-02", "2023-02-03", "2023-02-01"):
+        event_totals_job(spark, data_dir, day=day, root=root)
+    event_totals_backfill(spark, data_dir, start="2023-02-03", end="2023-12-31", root=root)
+    return gold_table(spark, root).read()
+
+
+EVENT_GOLD_TABLE_JOB_SQL = f"""
+WITH {_TENANT_EVENT_TOTALS},
+days AS (SELECT CAST(unnest(generate_series(DATE '2023-01-01', DATE '2023-12-31', INTERVAL 1 DAY)) AS DATE) AS day
+         UNION ALL SELECT DATE '2023-02-01')
+SELECT t.name AS tenant, strftime(days.day, '%Y-%m-%d') AS date, coalesce(x.n, 0) AS total_events
+FROM tenant t CROSS JOIN days LEFT JOIN ttotals x ON x.tk = t.id AND x.day = days.day
+"""
 
 
 TENANT_DAILY_ACTIVITY_SQL = f"""

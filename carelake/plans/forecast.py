@@ -216,6 +216,16 @@ def forecast_anomaly_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_forecast_anomalies(spark, _samples(spark, data_dir), path)
 
 
+def anomaly_alerts_job(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
+    """Whole alert job: sustained anomalies with tenant, device and sensor, and the device's events meanwhile."""
+    t = LakeTables(spark, data_dir)
+    root = root or new_run_dir(spark, "anomaly_alerts")
+    run_forecast_anomalies(spark, _samples(spark, data_dir), f"{root}/residuals").write.parquet(f"{root}/intervals")
+    written = spark.read.schema(RESIDUAL_SCHEMA).parquet(f"{root}/residuals")
+    intervals = spark.read.schema("sensor_id string, start timestamp, end timestamp").parquet(f"{root}/intervals")
+    return an.alerts(intervals, written, t.tenant, t.device, t.device_measurement, t.sensor_events)
+
+
 def measurement_hourly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sustained deviations of each sensor's hourly measurement series from its seasonal forecast."""
     hourly = hourly_series(LakeTables(spark, data_dir).measurements).select(

@@ -24,6 +24,7 @@ from carelake.functions.uuids import KPI_NAMESPACE
 from carelake.operators import catalog as cat
 from carelake.operators import facts as fct
 from carelake.operators import kpi as ops
+from carelake.operators import repair
 from carelake.plans.params import (EXCLUDED_TENANTS, KPI_END, KPI_PREFIX, KPI_START, OWNER_TENANT,
                                    ZONE)
 from carelake.sources.sinks import VersionedTable, new_run_dir
@@ -367,11 +368,122 @@ def run_kpi_backfill(spark: SparkSession, catalog: LakeTables, measurements: Dat
     return result
 
 
-def kpi_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole daily KPI backfill over the tables in ``data_dir``, state kept in a fresh run folder."""
+def kpi_backfill_job(spark: SparkSession, data_dir: str, *, start: str = KPI_START, end: str = KPI_END,
+                     root: str | None = None) -> DataFrame:
+    """Whole daily KPI backfill over the tables in ``data_dir``.
+
+    Registry, series and reports stand below ``root`` (a new folder unless given); a run with the ``root``
+    of an earlier one goes on from its tables.
+    """
+    t = LakeTables(spark, data_dir)
+    tables = KpiBackfillTables.under(root or new_run_dir(spark, "kpi_backfill"))
+    return run_kpi_backfill(spark, t, t.measurements, tables, start, end, seed_registry=t.kpi, seed_series=t.kpi_values)
+
+
+def kpi_backfill_report(spark: SparkSession, data_dir: str, *, start: str = KPI_START, end: str = KPI_END,
+                        root: str | None = None) -> DataFrame:
+    """Run the KPI backfill and return the report it wrote: one row per covered tenant, with the run's version."""
+    root = root or new_run_dir(spark, "kpi_backfill")
+    kpi_backfill_job(spark, data_dir, start=start, end=end, root=root)
+    reports = spark.read.parquet(KpiBackfillTables.under(root).report)
+    latest = reports.agg(F.max("run_version")).first()[0]
+    return reports.where(F.col("run_version") == latest).select(
+        "tenant", "kpi_name", "kpi_uuid", "start_date", "end_date", "total_sensors", "total_measures",
+        F.col("run_version").cast("bigint").alias("run_version"))
+
+
+def kpi_series_gaps(spark: SparkSession, data_dir: str, *, start: str = KPI_START, end: str = KPI_END) -> DataFrame:
+    """Days of the range without a stored value of a covered tenant's KPI, as a backfill would find them."""
+    t = LakeTables(spark, data_dir)
+    _, owner_uuid = resolve_owner(t.tenant, OWNER_TENANT)
+    kpis = ops.tenant_kpis(t.tenant, t.kpi, KPI_PREFIX, EXCLUDED_TENANTS)
+    return ops.series_gaps(kpis, t.kpi_values, owner_uuid, start, end)
+
+
+KPI_SERIES_GAPS_SQL = """
+WITH k AS (SELECT 'TM_' || t.name AS kpi_name,
+                  (SELECT arg_min(uuid, lower(uuid)) FROM kpi WHERE kpi.name = 'TM_' || t.name) AS kpi_uuid
+           FROM tenant t WHERE t.name NOT IN ('DEMO_SANDBOX', 'QA_LAB')),
+days AS (SELECT CAST(unnest(generate_series(DATE '2023-01-01', DATE '2023-12-31', INTERVAL 1 DAY)) AS DATE) AS date)
+SELECT kpi_name, kpi_uuid, date FROM k CROSS JOIN days
+WHERE NOT EXISTS (SELECT 1 FROM kpi_values v WHERE v.date = days.date AND lower(v.kpi_id) = lower(k.kpi_uuid)
+                  AND lower(v.tenant_id) = (SELECT lower(uuid) FROM tenant WHERE name = 'CENTRAL_OPS'))
+"""
+
+
+KNOWN_VALUES_SCHEMA = "tenant_key long, tenant string, date date, value long, replaced long, known_at timestamp"
+
+
+def late_data_repair_job(spark: SparkSession, data_dir: str, *, start: str = KPI_START, end: str = KPI_END,
+                         excluded=EXCLUDED_TENANTS, root: str | None = None) -> DataFrame:
+    """Tenant-days that the nightly runs counted too low, with the value first stored and the repaired one.
+
+    The values stand below ``root`` (a new folder unless given) with the moment each was known.  Days of the
+    range that no nightly run has stored are stored first, as of the midnight that ends them.  The repair
+    then adds the values that later facts changed; repeated without new facts it changes nothing.
+    """
     t = LakeTables(spark, data_dir)
-    tables = KpiBackfillTables.under(new_run_dir(spark, "kpi_backfill"))
-    return run_kpi_backfill(spark, t, t.measurements, tables, seed_registry=t.kpi, seed_series=t.kpi_values)
+    table = VersionedTable(spark, f"{root or new_run_dir(spark, 'late_data_repair')}/daily_values")
+    schema = spark.createDataFrame([], KNOWN_VALUES_SCHEMA).schema
+    daily = lambda facts: ops.daily_counts(t.tenant, t.device, t.device_measurement, facts, start, end, excluded, ZONE)
+
+    def add(rows: DataFrame) -> DataFrame:
+        version = (table.current_version() or 0) + 1
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if rows.isEmpty():
+                return spark.createDataFrame([], schema)
+            table.commit(rows.select(*schema.fieldNames()), version)
+            return table.read(schema, version)
+        finally:
+            rows.unpersist()
+
+    nightly = (daily(repair.landed_in_time(t.measurements, ZONE)).withColumn("replaced", F.lit(None).cast("long"))
+               .withColumn("known_at", repair.day_end("date", ZONE)))
+    stored = table.read_all(schema)
+    add(nightly if stored is None else nightly.join(stored, repair.KNOWN_VALUE_KEY, "left_anti"))
+    repaired = add(repair.changed_values(table.read_all(schema), daily(t.measurements))
+                   .withColumn("known_at", F.current_timestamp()))
+    return repaired.select("tenant", "date", F.col("replaced").alias("first_value"), F.col("value").alias("final_value"))
+
+
+LATE_DATA_REPAIR_JOB_SQL = f"""
+WITH {_ACTIVE_TRIPLES},
+m AS (SELECT lower(tenant_id) AS tu, lower(device_id) AS du, lower(sensor_id) AS su, ingested_at,
+             coalesce(date, CAST(timezone('Europe/Madrid', ts) AS DATE)) AS day
+      FROM (SELECT DISTINCT * FROM measurements)),
+c AS (SELECT a.tk, m.day, count(*) AS final_value,
+             count(*) FILTER (WHERE ingested_at < timezone('Europe/Madrid', CAST(m.day + 1 AS TIMESTAMP))) AS first_value
+      FROM m JOIN active a USING (tu, du, su) WHERE m.day BETWEEN DATE '2023-01-01' AND DATE '2023-12-31' GROUP BY a.tk, m.day)
+SELECT t.name AS tenant, c.day AS date, c.first_value, c.final_value FROM c JOIN tenant t ON t.id = c.tk
+WHERE c.first_value <> c.final_value AND t.name NOT IN ('DEMO_SANDBOX', 'QA_LAB')
+"""
+
+
+def refresh_sensor_last_reported(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
+    """Sensor catalog with each last-reported date advanced to the sensor's newest measurement.
+
+    The catalog stands below ``root`` (a new folder unless given).  Dates only move forward, so neither the
+    order of runs nor repeated ones matter.
+    """
+    t = LakeTables(spark, data_dir)
+    table = VersionedTable(spark, f"{root or new_run_dir(spark, 'sensor_catalog')}/device_measurement")
+    stored = table.read(SCHEMAS["device_measurement"])
+    sensors = t.device_measurement if stored is None else stored
+    newest = fct.newest_measurements(t.measurements, cat.sensor_catalog(t.tenant, t.device, sensors))
+    table.commit(cat.advance_last_reported(sensors, newest), (table.current_version() or 0) + 1)
+    return table.read(SCHEMAS["device_measurement"])
+
+
+REFRESH_SENSOR_LAST_REPORTED_SQL = """
+WITH n AS (SELECT lower(tenant_id) AS tu, lower(device_id) AS du, lower(sensor_id) AS su, max(ts) AS newest
+           FROM measurements WHERE value IS NOT NULL AND NOT isnan(value) GROUP BY ALL),
+s AS (SELECT dm.id, max(n.newest) AS newest FROM device_measurement dm JOIN device d ON d.id = dm.device_id
+      JOIN tenant t ON t.id = d.tenant_id
+      JOIN n ON n.tu = lower(t.uuid) AND n.du = lower(d.uuid) AND n.su = lower(dm.uuid) GROUP BY dm.id)
+SELECT dm.id, dm.uuid, dm.device_id, dm.name, greatest(dm.date_last_value_reported, s.newest) AS date_last_value_reported
+FROM device_measurement dm LEFT JOIN s ON s.id = dm.id
+"""
 
 
 def _name_uuid_sql(digest: str) -> str:

@@ -17,6 +17,7 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _VERSION_DIR = re.compile(r"^v-(\d{12})-[0-9a-f]{8}$")
@@ -153,6 +154,41 @@ def append_table(df: DataFrame, path: str, fmt: str = "parquet",
     writer.save(path)
 
 
+class DayTable:
+    """A table of daily rows that takes appends and replaces whole days.
+
+    Each write is one more slice; nothing is rewritten.  A replacement also holds a mark for each of its
+    days, and readers leave out the rows of a day that are older than its latest mark.  A slice counts
+    from the moment it is whole, marks and rows at once.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, day: str = "date"):
+        self.slices, self.day = VersionedTable(spark, path), day
+        self.schema = spark.createDataFrame([], schema).schema
+        self.stored_schema = spark.createDataFrame([], f"{schema}, slice long, mark boolean").schema
+
+    def append(self, rows: DataFrame) -> None:
+        self._write(rows.select(*self.schema.fieldNames(), F.lit(False).alias("mark")))
+
+    def replace(self, rows: DataFrame, days: DataFrame) -> None:
+        """Put ``rows`` in the place of all stored rows of the one-column table ``days``."""
+        marks = days.toDF(self.day).withColumn("mark", F.lit(True))
+        self._write(rows.select(*self.schema.fieldNames(), F.lit(False).alias("mark"))
+                    .unionByName(marks, allowMissingColumns=True))
+
+    def _write(self, rows: DataFrame) -> None:
+        number = (self.slices.current_version() or 0) + 1
+        self.slices.commit(rows.withColumn("slice", F.lit(number).cast("long")).select(*self.stored_schema.fieldNames()), number)
+
+    def read(self) -> DataFrame:
+        stored = self.slices.read_all(self.stored_schema)
+        if stored is None:
+            return self.slices.spark.createDataFrame([], self.schema)
+        since = stored.where("mark").groupBy(self.day).agg(F.max("slice").alias("since"))
+        return (stored.where("not mark").join(since, self.day, "left")
+                .where("since is null or slice >= since").select(*self.schema.fieldNames()))
+
+
 def replace_rows(table: VersionedTable, rows: DataFrame, key: str, values: DataFrame | list,
                  version: int | None = None, partition_by: list[str] | None = None) -> bool:
     """Commit a new version: stored rows whose ``key`` is not in ``values``, plus ``rows``.

@@ -10,7 +10,8 @@ from carelake.__main__ import QUERIES, main
 
 
 def test_every_query_is_runnable_by_name():
-    assert len(QUERIES) == 53 and "daily_measurement_counts" in QUERIES
+    assert {"daily_measurement_counts", "replica_history", "event_gold_table_job"} <= set(QUERIES)
+    assert not {"run_kpi_backfill", "publish_changes"} & set(QUERIES)
 
 
 def test_show_and_write(spark, small_dir, scratch, capsys):

@@ -65,3 +65,11 @@ def test_durations_are_exact_in_any_session_zone(spark):
         assert sr.future_grid(df, 28, 336).count() == len(range(0, 28 * 24 + 1, 7)) + 336
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_uuid_text_ends_with_its_last_digit(spark):
+    from carelake.functions.uuids import is_uuid_text
+
+    good = "3d6f4f3e-5b0a-4c53-9a52-6b1c2f0e7a11"
+    rows = spark.createDataFrame([(good,), (good + "\n",), (good + " ",), (None,)], "u string")
+    assert [r[0] for r in rows.select(is_uuid_text("u")).collect()] == [True, False, False, False]
