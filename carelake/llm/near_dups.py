@@ -207,14 +207,15 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     bag = ["high", "low", "size"]
     # Equal bags need no comparison: the smallest id stands for all of them.
     groups = stored(signed.where("size > 0 and doc_id is not null").groupBy(*bag).agg(F.min(F.struct("doc_id", "parts", "bands")).alias("first")))
-    places = groups.select(F.col("first.doc_id").alias("node"), "size", "first.parts", F.explode("first.bands").alias("bucket"))
+    places = groups.select(F.col("first.doc_id").alias("node"), F.explode("first.bands").alias("bucket"))
     shared = places.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = stored(places.join(shared, "bucket"))
     nodes = members.select(F.col("node").alias("doc_id")).distinct()
     texts = stored(docs.select(F.col("doc_id").cast("long"), "text")
                    .join(small(stored(nodes), 1_000_000), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
-    members = stored(members.join(own_sizes(texts), "node", "left")
+    sizes = groups.select(F.col("first.doc_id").alias("node"), "size", "first.parts")
+    members = stored(members.join(sizes.join(own_sizes(texts), "node", "left"), "node")
                      .withColumn("parts", F.when(F.col("own").isNull(), F.col("parts")).otherwise(
                          F.zip_with("parts", "own", lambda part, own: part - own))).drop("own")
                      .withColumn("common", total("parts"))
