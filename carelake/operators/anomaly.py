@@ -38,9 +38,15 @@ def median_baseline(samples: DataFrame, days: int = 28) -> DataFrame:
     return exact_median(training_window(samples, days), "sensor_id", "y", "yhat")
 
 
-def score_against_median(samples: DataFrame, days: int = 28, digits: int = 4) -> DataFrame:
-    """Samples with the training-median forecast and ``diff = round(y - yhat, digits)``."""
-    return (samples.join(median_baseline(samples, days), "sensor_id", "left")
+def score_against_median(samples: DataFrame, days: int = 28, digits: int = 4,
+                         baseline: DataFrame | None = None) -> DataFrame:
+    """Samples with the training-median forecast and ``diff = round(y - yhat, digits)``.
+
+    ``baseline`` has the medians if they are known already (sensor_id, yhat).
+    """
+    if baseline is None:
+        baseline = median_baseline(samples, days)
+    return (samples.join(baseline, "sensor_id", "left")
             .select("sensor_id", "ds", "y", "yhat", F.round(F.col("y") - F.col("yhat"), digits).alias("diff")))
 
 
