@@ -6,7 +6,7 @@
 Without ``--out`` the first rows are printed; with it the result is written
 as Parquet.  ``--root`` names the folder of the tables that a job keeps from
 run to run, and the days are those it computes.  Other job state (registries, replicas, checkpoints) goes under the
-session's ``spark.checkpoint.dir``, else under its warehouse folder.
+session's ``spark.checkpoint.dir``; a local session without it uses its warehouse folder.
 """
 
 from __future__ import annotations

@@ -122,8 +122,13 @@ def forecast_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast accuracy per series on samples after the training window (n, MAE, RMSE)."""
-    return an.holdout_error(forecast_residuals(spark, data_dir), TRAIN_DAYS)
+    """Forecast accuracy per series on samples after the training window (n, MAE, RMSE).
+
+    The residuals are written first, so that the errors can be traced to them.
+    """
+    path = f"{new_run_dir(spark, 'forecast_holdout')}/residuals"
+    forecast_residuals(spark, data_dir).write.parquet(path)
+    return an.holdout_error(spark.read.schema(RESIDUAL_SCHEMA).parquet(path), TRAIN_DAYS)
 
 
 def _median_scored(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Where jobs write, and how a table is replaced without a transaction log.
 
 Job outputs go under the session's ``spark.checkpoint.dir`` (the shared
-folder a cluster names for checkpoints); when that is unset they go under
-the session's warehouse folder.  Nothing here deletes files.
+folder a cluster names for checkpoints); only a local session without that
+setting uses its warehouse folder.  Nothing here deletes files.
 
 A *versioned table* is a folder of complete versions ``v-<number>-<token>``;
 Spark's committer writes ``_SUCCESS`` only when a version is whole, and the
@@ -24,9 +24,11 @@ _VERSION_DIR = re.compile(r"^v-(\d{12})-[0-9a-f]{8}$")
 
 
 def output_root(spark: SparkSession) -> str:
-    """Shared folder for job outputs: the checkpoint folder, else the warehouse."""
+    """Shared folder for job outputs: the checkpoint folder; a local session may do with its warehouse."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 

@@ -81,3 +81,16 @@ def test_trend_only_settings_of_the_seasonal_model_fit_a_line(spark):
     model = fc.SeasonalModel(seasonal=False, changepoints=False)
     out = fc.residuals(df, fc.forecast(df, model, horizon_hours=3))
     assert out.agg(F.max(F.abs("diff"))).first()[0] < 1e-3
+
+
+def test_holdout_error_counts_rows_after_the_training_window(spark):
+    import datetime as dt
+
+    from carelake.operators.anomaly import holdout_error
+
+    day = lambda n: dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(days=n)
+    rows = [("a", day(0), 1.0, 9.0, -8.0), ("a", day(28), 1.0, 9.0, -8.0), ("a", day(29), 4.0, 1.0, 3.0),
+            ("a", day(30), 1.0, 5.0, -4.0), ("a", day(31), None, 5.0, None), ("b", day(0), 1.0, 1.0, 0.0)]
+    found = holdout_error(spark.createDataFrame(
+        rows, "sensor_id string, ds timestamp, y double, yhat double, diff double"), 28).collect()
+    assert [(r.sensor_id, r.n, r.mae, round(r.rmse ** 2, 9)) for r in found] == [("a", 2, 3.5, 12.5)]
