@@ -71,11 +71,11 @@ class VersionedTable:
                 return f"{self.path}/{name}"
         return None
 
-    def committed(self) -> dict[int, str]:
-        """Every committed version number -> folder."""
+    def committed(self, after: int = -1) -> dict[int, str]:
+        """Every committed version number above ``after`` -> folder."""
         out = {}
         for version, names in self._folders().items():
-            folder = self._committed_folder(names)
+            folder = self._committed_folder(names) if version > after else None
             if folder:
                 out[version] = folder
         return out
@@ -107,9 +107,9 @@ class VersionedTable:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(chosen)
 
-    def read_all(self, schema: StructType | None = None) -> DataFrame | None:
-        """Union of every committed version (for tables whose versions are per-batch slices)."""
-        versions = self.committed()
+    def read_all(self, schema: StructType | None = None, after: int = -1) -> DataFrame | None:
+        """Union of every committed version above ``after`` (for tables whose versions are per-batch slices)."""
+        versions = self.committed(after)
         if not versions:
             return None
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)

@@ -1,17 +1,19 @@
 """Continuous replication of the change topic into the replica table.
 
-State is a versioned table keyed by row id that keeps, per id, the last
-applied change *with its partition and offset*, deletes included.  Each
-micro-batch is decoded, its unusable messages are quarantined, its
-changes are compacted to the last one per id, and the union with the state
-is compacted again by offset.  Comparing offsets makes a redelivered old
-message, or a replayed batch, a no-op; keeping deletes stops a late copy
-of an older change from resurrecting a deleted row.  The replica is the
-state's rows whose last change is not a delete.
+The state keeps, per row id, the last applied change *with its partition
+and offset*, deletes included.  It is stored as a base and slices: each
+micro-batch is decoded, its unusable messages are quarantined, and its last
+change per id is written as one slice, so a batch writes no more than it
+brought.  Readers compact base and slices by offset.  Every so many slices
+are folded into a new base, which keeps reading cheap.  Comparing offsets
+makes a redelivered old message, or a replayed batch, a no-op; keeping
+deletes stops a late copy of an older change from resurrecting a deleted
+row.  The replica is the state's rows whose last change is not a delete.
 """
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -31,36 +33,51 @@ QUARANTINE_SCHEMA = schema_of(
     "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, value BINARY, reason STRING, batch_id BIGINT")
 
 
+#: Slices that are folded into a new base together.
+FOLD_SLICES = 24
+
+
 @dataclass
 class ReplicationPaths:
-    state: str
+    base: str
+    slices: str
     quarantine: str
     checkpoint: str
 
     @classmethod
     def under(cls, root: str) -> "ReplicationPaths":
-        return cls(f"{root}/state", f"{root}/quarantine", f"{root}/checkpoint")
+        return cls(f"{root}/state", f"{root}/slices", f"{root}/quarantine", f"{root}/checkpoint")
 
 
-def apply_batch(spark: SparkSession, messages: DataFrame, batch_id: int, paths: ReplicationPaths) -> None:
+def apply_batch(spark: SparkSession, messages: DataFrame, batch_id: int, paths: ReplicationPaths,
+                fold_slices: int = FOLD_SLICES) -> None:
     """Apply one micro-batch of messages to the state (idempotent per batch id)."""
-    state_t = VersionedTable(spark, paths.state)
+    base, slices = VersionedTable(spark, paths.base), VersionedTable(spark, paths.slices)
     version = batch_id + 1
-    if state_t.is_committed(version):
+    if version <= (base.current_version() or 0) or slices.is_committed(version):
         return
-    decoded = ops.decode_changes(messages, distinct=False).persist(StorageLevel.MEMORY_AND_DISK)  # quarantine and merge
+    decoded = ops.decode_changes(messages, distinct=False).persist(StorageLevel.MEMORY_AND_DISK)  # quarantine and slice
     try:
         bad = ops.invalid_changes(decoded).select("topic", "partition", "offset", "timestamp", "value", "reason")
         VersionedTable(spark, paths.quarantine).commit(
             bad.withColumn("batch_id", F.lit(batch_id).cast("bigint")), version)
         latest = ops.latest_change_per_key(ops.valid_changes(decoded))
-        state = state_t.read(STATE_SCHEMA)
-        merged = latest.select(*STATE_SCHEMA.fieldNames())
-        if state is not None:
-            merged = ops.latest_change_per_key(state.unionByName(merged)).select(*STATE_SCHEMA.fieldNames())
-        state_t.commit(merged, version)
+        slices.commit(latest.select(*STATE_SCHEMA.fieldNames()), version)
     finally:
         decoded.unpersist()
+    if len(slices.committed(after=base.current_version() or 0)) >= fold_slices:
+        base.commit(current_state(spark, paths), version)
+
+
+def current_state(spark: SparkSession, paths: ReplicationPaths) -> DataFrame:
+    """The last applied change of every id: the newest base and the slices written since."""
+    base = VersionedTable(spark, paths.base)
+    folded = base.current_version() or 0
+    slices = VersionedTable(spark, paths.slices).read_all(STATE_SCHEMA, after=folded)
+    stored = [part for part in (base.read(STATE_SCHEMA, folded) if folded else None, slices) if part is not None]
+    if slices is None:
+        return stored[0] if stored else spark.createDataFrame([], STATE_SCHEMA)
+    return ops.latest_change_per_key(functools.reduce(DataFrame.unionByName, stored)).select(*STATE_SCHEMA.fieldNames())
 
 
 def start_replication(spark: SparkSession, messages: DataFrame, paths: ReplicationPaths,
@@ -76,12 +93,7 @@ def start_replication(spark: SparkSession, messages: DataFrame, paths: Replicati
 
 def current_replica(spark: SparkSession, paths: ReplicationPaths) -> DataFrame:
     """Replica rows: ids whose last applied change is not a delete."""
-    state = VersionedTable(spark, paths.state).read(STATE_SCHEMA)
-    if state is None:
-        return spark.createDataFrame([], ops.ROW_SCHEMA).select(
-            F.lit(None).cast("bigint").alias("at"), F.lit(None).cast("string").alias("op"),
-            *ops.ROW_FIELDS).limit(0)
-    return ops.live_rows(state)
+    return ops.live_rows(current_state(spark, paths))
 
 
 def quarantined(spark: SparkSession, paths: ReplicationPaths) -> DataFrame:

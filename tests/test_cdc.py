@@ -107,6 +107,19 @@ def test_redelivered_bad_message_is_quarantined_once(spark, scratch):
     assert replica_set(current_replica(spark, paths)) == EXPECTED
 
 
+@pytest.mark.parametrize("fold_slices", [2, 100])
+def test_a_batch_writes_only_its_own_changes(spark, scratch, fold_slices):
+    paths = ReplicationPaths.under(os.path.join(scratch, f"slices_{fold_slices}"))
+    assert current_replica(spark, paths).count() == 0
+    batches = [LOG[:7], LOG[7:9], LOG[2:3], LOG[9:]]  # the third delivers an old change again
+    for number, batch in enumerate([*batches, batches[0]]):
+        apply_batch(spark, messages(spark, batch), number % len(batches), paths, fold_slices)  # the last is a replay
+    slices, base = VersionedTable(spark, paths.slices), VersionedTable(spark, paths.base)
+    assert [slices.read(version=v).count() for v in (1, 2, 3, 4)] == [4, 2, 1, 1]
+    assert sorted(base.committed()) == ([2, 4] if fold_slices == 2 else [])
+    assert replica_set(current_replica(spark, paths)) == EXPECTED
+
+
 def test_compaction_shuffles_changes_once(spark):
     plan = ops.compacted(messages(spark))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
@@ -157,8 +170,7 @@ def test_streaming_replication_survives_restart_and_redelivery(spark, scratch):
     df.where("offset = 2").write.parquet(os.path.join(landed, "part=2"))
     run()
     assert replica_set(current_replica(spark, paths)) == EXPECTED
-    versions = VersionedTable(spark, paths.state).committed()
-    assert len(versions) >= 3
+    assert len(VersionedTable(spark, paths.slices).committed()) >= 3
     assert quarantined(spark, paths).count() == 0
 
 
