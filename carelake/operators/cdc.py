@@ -13,9 +13,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
 from carelake.functions.time import utc_instant
+from carelake.operators.ordered import with_last_value
 from carelake.sources.tables import schema_of
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 ROW_SCHEMA = schema_of("id BIGINT, uuid STRING, task_name STRING, timestamp STRING")
 ENVELOPE_SCHEMA = StructType([StructField("payload", StructType([
@@ -192,6 +194,40 @@ def delta_records(delta: DataFrame) -> DataFrame:
         F.col("change") != "delete", F.to_json(F.struct(*REPLICA_COLUMNS))).alias("value"))
 
 
+def _audited(change: Column) -> Column:
+    """Why a message is unusable, and prints of the row it expects before it and the row it leaves."""
+    row_print = lambda row: F.sha2(F.to_json(row, {"ignoreNullFields": "false"}), 256)
+    fields = change["fields"]
+    left = F.struct(*[fields[f"{c}_text" if c == "timestamp" else c].alias(c) for c in ROW_FIELDS])
+    return F.struct(fields["reason"].alias("reason"), fields["op"].alias("op"), row_print(change["before"]).alias("before"),
+                    F.when(fields["op"] != "d", row_print(left)).alias("after"))
+
+
+def replication_audit(messages: DataFrame, chunk_offsets: int = HISTORY_OFFSETS) -> DataFrame:
+    """Per row id of the message keys: usable and unusable messages, and changes that do not fit the one before.
+
+    A change has a gap if the row that it says it found is not the row that the id's previous usable change
+    left; snapshot reads (op r) name no earlier row.  ``stale`` marks ids whose last message was unusable.
+    Columns: id, changes, skipped, gaps, stale.
+    """
+    step = F.array(F.col("value").cast("string"))
+    for decode in (_payload, lambda m: F.struct(_image(m).alias("image"), m["payload"]["before"].alias("before")),
+                   lambda c: F.struct(_fields(c["image"]).alias("fields"), c["before"].alias("before")), _audited):
+        step = F.transform(step, decode)
+    key = F.get_json_object(F.col("key").cast("string"), "$.payload.id").cast("bigint")
+    checked = (messages.where("value is not null").select(key.alias("id"), "partition", "offset", F.inline(step))
+               .where("id is not null").dropDuplicates(["id", "partition", "offset"]))
+    usable = F.col("reason").isNull()
+    # The row a change left is wrapped, so that a deleted row still counts as the state left last.
+    state = F.when(usable, F.struct(F.col("after").alias("row")))
+    linked = with_last_value(checked, ["id"], F.floor(F.col("offset") / chunk_offsets), ["offset", "partition"],
+                             state, "found")
+    gap = usable & (F.col("op") != "r") & ~F.col("before").eqNullSafe(F.col("found")["row"])
+    return linked.groupBy("id").agg(
+        F.count_if(usable).alias("changes"), F.count_if(~usable).alias("skipped"), F.count_if(gap).alias("gaps"),
+        F.max_by(~usable, F.struct("offset", "partition")).alias("stale"))
+
+
 def before_instant(messages: DataFrame, instant: str) -> DataFrame:
     """Messages whose broker time is before ``instant`` (UTC text ``YYYY-MM-DD HH:MM:SS``)."""
     return messages.where(F.col("timestamp") < utc_instant(instant))

@@ -160,6 +160,33 @@ SELECT id, "offset", "at", op, uuid, task_name, "timestamp", valid_from, valid_t
 """
 
 
+def replica_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which ids lost changes on the way to the replica, and whose row may be outdated and must be copied anew."""
+    return ops.replication_audit(LakeTables(spark, data_dir).change_messages)
+
+
+REPLICA_AUDIT_JOB_SQL = f"""
+WITH {_DECODED},
+k AS (SELECT DISTINCT "partition", "offset",
+             TRY_CAST(json_extract_string(decode(key), '$.payload.id') AS BIGINT) AS key_id
+      FROM change_messages WHERE value IS NOT NULL AND key IS NOT NULL),
+a AS (SELECT k.key_id, d."offset", d.reason, d.op,
+             CASE WHEN json_type(js, '$.payload.before') = 'OBJECT' THEN
+                 {{'id': TRY_CAST(json_extract_string(js, '$.payload.before.id') AS BIGINT),
+                  'uuid': json_extract_string(js, '$.payload.before.uuid'),
+                  'task_name': json_extract_string(js, '$.payload.before.task_name'),
+                  'timestamp': json_extract_string(js, '$.payload.before.timestamp')}} END AS before,
+             CASE WHEN d.op <> 'd' THEN {{'id': d.id, 'uuid': d.uuid, 'task_name': d.task_name,
+                                         'timestamp': d."timestamp"}} END AS after
+      FROM d JOIN p USING ("partition", "offset") JOIN k USING ("partition", "offset") WHERE key_id IS NOT NULL),
+v AS (SELECT key_id, "offset", op <> 'r' AND before IS DISTINCT FROM
+             lag(after) OVER (PARTITION BY key_id ORDER BY "offset") AS gap FROM a WHERE reason IS NULL)
+SELECT a.key_id AS id, count(*) FILTER (reason IS NULL) AS changes, count(*) FILTER (reason IS NOT NULL) AS skipped,
+       count(*) FILTER (v.gap) AS gaps, arg_max(reason IS NOT NULL, a."offset") AS stale
+FROM a LEFT JOIN v ON v.key_id = a.key_id AND v."offset" = a."offset" GROUP BY a.key_id
+"""
+
+
 def publish_changes(spark: SparkSession, replica: DataFrame, root: str) -> DataFrame | None:
     """Publish what differs between ``replica`` and the state last published below ``root``; None if nothing does.
 

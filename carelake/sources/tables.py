@@ -8,12 +8,12 @@ then fails the read instead of silently changing results.  Instants are
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import (BinaryType, DataType, DateType, DoubleType, IntegerType, LongType,
+from pyspark.sql.types import (BinaryType, BooleanType, DataType, DateType, DoubleType, IntegerType, LongType,
                                StringType, StructField, StructType, TimestampType)
 
 _TYPES: dict[str, DataType] = {
     "BIGINT": LongType(), "INT": IntegerType(), "STRING": StringType(), "DOUBLE": DoubleType(),
-    "DATE": DateType(), "TIMESTAMP": TimestampType(), "BINARY": BinaryType(),
+    "DATE": DateType(), "TIMESTAMP": TimestampType(), "BINARY": BinaryType(), "BOOLEAN": BooleanType(),
 }
 
 
@@ -35,6 +35,7 @@ SCHEMAS: dict[str, StructType] = {
     "sensor_trigger": schema_of(
         "id BIGINT, device_measurement_id BIGINT, expression STRING, created_at TIMESTAMP, "
         "last_evaluation TIMESTAMP"),
+    "trigger_evaluations": schema_of("trigger_id BIGINT, evaluated_at TIMESTAMP, fired BOOLEAN"),
     "kpi": schema_of(
         "uuid STRING, name STRING, tenant_id BIGINT, time_period STRING, operation STRING, "
         "timezone STRING, date_last_value_reported TIMESTAMP, last_value_reported STRING"),
