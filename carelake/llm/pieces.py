@@ -44,15 +44,19 @@ class PieceTable:
 
 
 def load_pieces(model_file: str) -> PieceTable:
-    """The piece table of a SentencePiece BPE model with byte pieces."""
+    """The piece table of a SentencePiece model with byte pieces.
+
+    A BPE model numbers its pieces by score, in whole numbers; a unigram model has log probabilities.
+    """
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=model_file)
     every = range(model.vocab_size())
-    return PieceTable(
-        tuple(model.id_to_piece(i) for i in every), tuple(model.get_score(i) for i in every),
-        tuple(i for i in every if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))),
-        tuple(model.piece_to_id(f"<0x{b:02X}>") for b in range(256)))
+    scores = tuple(model.get_score(i) for i in every)
+    normal = tuple(i for i in every if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i)))
+    return PieceTable(tuple(model.id_to_piece(i) for i in every), scores, normal,
+                      tuple(model.piece_to_id(f"<0x{b:02X}>") for b in range(256)),
+                      unigram=any(not scores[i].is_integer() for i in normal))
 
 
 class Lattice:

@@ -19,6 +19,8 @@ BASE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "b
 MIN_SUPPORT, MIN_CONFIDENCE = 0.001, 0.6
 #: Labelled pages that a combination must have at least, however few there are.
 MIN_PAGES = 20
+#: Characters from which a line counts as a passage that only one text or its copies have.
+PASSAGE_CHARS = 40
 _BAD = "=bad"  # no URL token has an equals sign
 
 
@@ -94,8 +96,29 @@ def judge_pages(pages: DataFrame, labels: DataFrame, rules: dict[str, str] = BAS
                 verdicts[F.col("rule")], F.when(F.col("blocked"), "block"), F.lit("allow")).alias("verdict")))
 
 
+def _passages(parts: Column) -> Column:
+    """Hashes of the distinct passages among ``parts`` that are long enough to tell texts apart."""
+    long = F.filter(F.transform(parts, lambda part: F.trim(part)), lambda part: F.length(part) >= PASSAGE_CHARS)
+    return F.explode(F.array_distinct(F.transform(long, lambda part: F.xxhash64(part)))).alias("passage")
+
+
+def label_pages(pages: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Labels of the pages (``page_id``, ``bad``) that show text of labelled documents.
+
+    ``labelled`` has ``text`` and ``bad``.  The text between the tags of ``html`` is compared with the lines of
+    the documents.  A page is bad if most of what it shares with them is from bad ones; a page without a
+    shared passage, or without an id, gets no label.
+    """
+    lines = (labelled.where("bad is not null").select(_passages(F.split("text", "\n")), F.col("bad").cast("int").alias("bad"))
+             .groupBy("passage").agg(F.avg("bad").alias("share")))
+    shown = pages.where("page_id is not null").select("page_id", _passages(F.split("html", "<[^>]*>")))
+    return shown.join(lines, "passage").groupBy("page_id").agg((F.avg("share") > 0.5).alias("bad"))
+
+
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page's verdict; a page is bad if its text is labelled as poor or toxic."""
+    """Every page's verdict; a page is bad if it shows text that is labelled as poor or toxic."""
     labels = read_table(spark, data_dir, "labels").select(
-        F.col("doc_id").alias("page_id"), ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
-    return judge_pages(read_table(spark, data_dir, "pages"), labels)
+        "doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
+    pages = read_table(spark, data_dir, "pages")
+    labelled = read_table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
+    return judge_pages(pages, label_pages(pages, labelled))

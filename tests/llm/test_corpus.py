@@ -192,6 +192,21 @@ def test_url_rules(spark):
         ("example.com", None, "allow"), ("", None, "allow"), ("", None, "allow")]
 
 
+def test_pages_are_blocked_by_rules_mined_from_the_texts_they_show(spark):
+    # Made-up pages: those of one shop show the text of a bad document, the others that of a good one.
+    texts = {"bad": "cheap pills and more cheap pills for everyone here", "good": "the harbour was quiet on the morning we left"}
+    page = lambda i, host, text: (i, f"https://{host}.test/item/{i}", f"<html><p>{text}</p><b>short</b></html>")
+    pages = [page(i, *(("pill-shop", texts["bad"]) if i % 2 else ("harbour-news", texts["good"]))) for i in range(60)]
+    pages += [page(60, "pill-shop", "no text that is known"), page(61, "new-host", texts["bad"]), (62, None, None), (None, None, None)]
+    pages = spark.createDataFrame(pages, "page_id long, url string, html string")
+    labelled = spark.createDataFrame([(f"short\n  {texts['bad']} \n", True), (texts["good"], False), (texts["good"], None), (None, True)],
+                                     "text string, bad boolean")
+    labels = urls.label_pages(pages, labelled)
+    assert {r.page_id: r.bad for r in labels.collect()} == {i: i % 2 == 1 for i in range(60)} | {61: True}
+    verdicts = {r.page_id: r.verdict for r in urls.judge_pages(pages, labels).collect()}
+    assert {i for i, verdict in verdicts.items() if verdict == "block"} == {*range(1, 60, 2), 60} and len(verdicts) == 64
+
+
 def test_mined_url_rules(spark):
     rows = [(["shop", "com"], True)] * 30 + [(["news", "com"], False)] * 60
     mined = urls.mine_rules(spark.createDataFrame(rows, "tokens array<string>, bad boolean")).collect()
