@@ -99,19 +99,23 @@ def judge_pages(pages: DataFrame, labels: DataFrame, rules: dict[str, str] = BAS
 def _passages(parts: Column) -> Column:
     """Hashes of the distinct passages among ``parts`` that are long enough to tell texts apart."""
     long = F.filter(F.transform(parts, lambda part: F.trim(part)), lambda part: F.length(part) >= PASSAGE_CHARS)
-    return F.explode(F.array_distinct(F.transform(long, lambda part: F.xxhash64(part)))).alias("passage")
+    return F.array_distinct(F.transform(long, lambda part: F.xxhash64(part))).alias("passages")
 
 
-def label_pages(pages: DataFrame, labelled: DataFrame) -> DataFrame:
+def label_pages(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Labels of the pages (``page_id``, ``bad``) that show text of labelled documents.
 
-    ``labelled`` has ``text`` and ``bad``.  The text between the tags of ``html`` is compared with the lines of
+    ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``bad``.  The text between the tags of ``html`` is compared with the lines of
     the documents.  A page is bad if most of what it shares with them is from bad ones; a page without a
     shared passage, or without an id, gets no label.
     """
-    lines = (labelled.where("bad is not null").select(_passages(F.split("text", "\n")), F.col("bad").cast("int").alias("bad"))
+    passage = F.explode("passages").alias("passage")
+    # Only hashes of the lines meet the labels, so no text is shuffled.
+    lines = (docs.select("doc_id", _passages(F.split("text", "\n"))).where(F.size("passages") > 0)
+             .join(labels.where("bad is not null"), "doc_id").select(passage, F.col("bad").cast("int").alias("bad"))
              .groupBy("passage").agg(F.avg("bad").alias("share")))
-    shown = pages.where("page_id is not null").select("page_id", _passages(F.split("html", "<[^>]*>")))
+    shown = (pages.where("page_id is not null").select("page_id", _passages(F.split("html", "<[^>]*>")))
+             .select("page_id", passage))
     return shown.join(lines, "passage").groupBy("page_id").agg((F.avg("share") > 0.5).alias("bad"))
 
 
@@ -120,5 +124,4 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").select(
         "doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
     pages = read_table(spark, data_dir, "pages")
-    labelled = read_table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
-    return judge_pages(pages, label_pages(pages, labelled))
+    return judge_pages(pages, label_pages(pages, read_table(spark, data_dir, "documents"), labels))

@@ -199,9 +199,10 @@ def test_pages_are_blocked_by_rules_mined_from_the_texts_they_show(spark):
     pages = [page(i, *(("pill-shop", texts["bad"]) if i % 2 else ("harbour-news", texts["good"]))) for i in range(60)]
     pages += [page(60, "pill-shop", "no text that is known"), page(61, "new-host", texts["bad"]), (62, None, None), (None, None, None)]
     pages = spark.createDataFrame(pages, "page_id long, url string, html string")
-    labelled = spark.createDataFrame([(f"short\n  {texts['bad']} \n", True), (texts["good"], False), (texts["good"], None), (None, True)],
-                                     "text string, bad boolean")
-    labels = urls.label_pages(pages, labelled)
+    docs = [(1, f"short\n  {texts['bad']} \n"), (2, texts["good"]), (3, texts["good"]), (4, None), (None, texts["good"])]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    marks = spark.createDataFrame([(1, True), (2, False), (3, None), (4, True), (None, True)], "doc_id long, bad boolean")
+    labels = urls.label_pages(pages, docs, marks)
     assert {r.page_id: r.bad for r in labels.collect()} == {i: i % 2 == 1 for i in range(60)} | {61: True}
     verdicts = {r.page_id: r.verdict for r in urls.judge_pages(pages, labels).collect()}
     assert {i for i, verdict in verdicts.items() if verdict == "block"} == {*range(1, 60, 2), 60} and len(verdicts) == 64
