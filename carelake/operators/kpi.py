@@ -15,7 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.time import days_in_range, local_midnight_ms
+from carelake.functions.time import days_in_range, local_day, local_midnight_ms
 from carelake.functions.uuids import canonical_uuid, name_based_uuid
 from carelake.operators.catalog import covered_tenants, sensor_catalog
 from carelake.operators.facts import MEASUREMENT_IDS, facts_in_days, tenant_day_totals, triple_day_counts
@@ -149,6 +149,16 @@ def series_gaps(kpis: DataFrame, series: DataFrame, owner_uuid: str, start: str
     return days.join(stored, ["_kpi", "date"], "left_anti").select("kpi_name", "kpi_uuid", "date")
 
 
+def unreported_days(kpis: DataFrame, registry: DataFrame, start: str | dt.date, end: str | dt.date,
+                    zone: str = "Europe/Madrid") -> DataFrame:
+    """Days of the range after each KPI's last reported one; all of them if it has reported none."""
+    last = registry.groupBy(F.col("uuid").alias("kpi_uuid")).agg(
+        local_day(F.max("date_last_value_reported"), zone).alias("last_day"))
+    return (kpis.join(last, "kpi_uuid", "left")
+            .select("tenant_key", "kpi_name", "last_day", F.explode(days_in_range(start, end)).alias("date"))
+            .where("last_day is null or date > last_day").drop("last_day"))
+
+
 def upsert_series(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Stored rows whose key is not recomputed, plus the recomputed rows."""
     keys = fresh.select(*SERIES_KEY).distinct()

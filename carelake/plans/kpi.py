@@ -380,6 +380,46 @@ def kpi_backfill_job(spark: SparkSession, data_dir: str, *, start: str = KPI_STA
     return run_kpi_backfill(spark, t, t.measurements, tables, start, end, seed_registry=t.kpi, seed_series=t.kpi_values)
 
 
+def kpi_catch_up_job(spark: SparkSession, data_dir: str, *, start: str = KPI_START, end: str = KPI_END,
+                     excluded=EXCLUDED_TENANTS, root: str | None = None) -> DataFrame:
+    """Nightly KPI run that goes on from the last one: each KPI's values from the day after its last reported day.
+
+    It uses the backfill's registry and series below ``root`` (a new folder unless given) and returns the
+    tenant-days that it wrote.  The registry moves on last, so a run after a stop writes the same days again.
+    """
+    t = LakeTables(spark, data_dir)
+    root = root or new_run_dir(spark, "kpi_catch_up")
+    tables = KpiBackfillTables.under(root)
+    registry_t, series_t, days_t = (VersionedTable(spark, p) for p in (tables.registry, tables.series, f"{root}/caught_up"))
+    owner_id, owner_uuid = resolve_owner(t.tenant, OWNER_TENANT)
+    require_unique_names(ops.covered_tenants(t.tenant, excluded))
+    stored = registry_t.read(SCHEMAS["kpi"]) if registry_t.exists() else t.kpi
+    series = series_t.read(SCHEMAS["kpi_values"]) if series_t.exists() else t.kpi_values
+    version = max(table.current_version() or 0 for table in (registry_t, series_t, days_t)) + 1
+
+    registry_t.commit(ops.ensure_kpis(t.tenant, stored, owner_id, KPI_PREFIX, excluded, ZONE), version)
+    registry = registry_t.read(SCHEMAS["kpi"])
+    kpis = ops.tenant_kpis(t.tenant, registry, KPI_PREFIX, excluded)
+    due = ops.unreported_days(kpis, registry, start, end, ZONE)
+    first = due.agg(F.min("date")).first()[0]  # measurements of earlier days are not read
+    daily = ops.daily_counts(t.tenant, t.device, t.device_measurement, t.measurements, first or end, end, excluded, ZONE)
+    days_t.commit(daily.join(due, ["tenant_key", "date"]), version)
+    written = days_t.read(version=version)
+    if first is not None:
+        series_t.commit(ops.upsert_series(series, ops.kpi_series_rows(written, kpis, owner_uuid)), version)
+        final = written.where(F.col("date") == F.lit(end).cast("date")).select("tenant_key", "value")
+        registry_t.commit(ops.refresh_last_values(registry, kpis, final, end, ZONE), version + 1)
+    return written.select("tenant", "kpi_name", "date", "value")
+
+
+KPI_CATCH_UP_JOB_SQL = f"""
+WITH {_DAILY}, {_KPI_OF_TENANT},
+r AS (SELECT uuid, CAST(timezone('Europe/Madrid', max(date_last_value_reported)) AS DATE) AS last_day FROM kpi GROUP BY uuid)
+SELECT k.tenant, k.kpi_name, d.date, d.value FROM daily d JOIN kpis k ON k.tk = d.tk LEFT JOIN r ON r.uuid = k.kpi_uuid
+WHERE r.last_day IS NULL OR d.date > r.last_day
+"""
+
+
 def kpi_backfill_report(spark: SparkSession, data_dir: str, *, start: str = KPI_START, end: str = KPI_END,
                         root: str | None = None) -> DataFrame:
     """Run the KPI backfill and return the report it wrote: one row per covered tenant, with the run's version."""

@@ -27,8 +27,8 @@ CASES = [
     (cdc, "apply_changes"), (cdc, "merge_changes_incremental"), (cdc, "replica_as_of_time"), (cdc, "replica_history"),
     (cdc, "replica_delta_publish_job"), (kpi, "late_data_repair_job"), (kpi, "kpi_series_gaps"),
     (kpi, "refresh_sensor_last_reported"), (events, "event_gold_table_job"),
-    (cdc, "replica_audit_job"), (events, "event_totals_as_of_day"), (events, "event_last_readings"),
-    (events, "trigger_replay_job"),
+    (kpi, "kpi_catch_up_job"), (cdc, "replica_audit_job"), (events, "event_totals_as_of_day"),
+    (events, "event_last_readings"), (events, "trigger_replay_job"),
     (forecast, "read_series_export"), (forecast, "training_window"), (forecast, "future_grid"),
     (forecast, "trend_only_forecast"), (forecast, "series_profile"), (forecast, "breach_flags"),
     (forecast, "breach_runs"), (forecast, "sustained_anomalies"), (forecast, "label_anomalous_samples"),

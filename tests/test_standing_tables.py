@@ -48,3 +48,12 @@ def test_last_values_read_only_the_final_day(spark, small_dir):
 
     plan = kpi._daily(LakeTables(spark, small_dir), "2023-12-31", "2023-12-31")._jdf.queryExecution().toString()
     assert "2023-01-01" not in plan
+
+
+def test_nightly_run_goes_on_from_the_last_reported_day(spark, small_dir, scratch):
+    run = lambda name, end: kpi.kpi_catch_up_job(spark, small_dir, end=end, root=os.path.join(scratch, name))
+    rows = lambda df: {(r.kpi_name, r.date): r.value for r in df.collect()}
+    spring, rest = rows(run("nightly", "2023-05-31")), rows(run("nightly", "2023-12-31"))
+    assert spring and rest and not spring.keys() & rest.keys()
+    assert spring | rest == rows(run("nightly_at_once", "2023-12-31"))
+    assert not rows(run("nightly", "2023-12-31"))
