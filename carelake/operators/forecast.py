@@ -14,7 +14,8 @@ Execution:
    (grouped aggregates) and hands (stamp, first stamp, span, value) to
    ``mapInPandas``, which builds the design rows with vectorised NumPy and
    reduces each partition to partial normal equations (XᵀX, Xᵀy) per series —
-   a fixed-size summary, however many rows the series has in that partition;
+   a fixed-size summary, however many rows the series has in that partition.
+   Samples that take less room than that summary are passed on as they are;
 2. the partials are shuffled by series and summed, and the small system is
    solved per series (``applyInPandas`` over at most a few rows per series);
 3. forecasts: Spark joins each grid stamp with its series' coefficients and
@@ -40,6 +41,7 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, Struc
 
 from pyspark import cloudpickle
 
+from carelake.functions.time import MICROS_PER_HOUR
 from carelake.operators.series import training_stats, training_window
 
 # The pandas functions below run in Python workers; ship them by value so
@@ -102,53 +104,68 @@ def design_matrix(model: SeasonalModel, ds_us: np.ndarray, first_us: np.ndarray,
 _PARTIAL_SCHEMA = StructType([
     StructField("sensor_id", StringType()), StructField("n", LongType()),
     StructField("xtx", ArrayType(DoubleType())), StructField("xty", ArrayType(DoubleType())),
+    StructField("first_us", LongType()), StructField("span_s", DoubleType()),
+    StructField("ds_us", ArrayType(LongType())), StructField("y_s", ArrayType(DoubleType())),
 ])
 _MAX_OPEN_SERIES = 256
 
 
 def _partial_normal_equations(model: SeasonalModel):
-    """Per partition: XᵀX and Xᵀy per series, flushed whenever many series are open."""
+    """Per partition: XᵀX and Xᵀy per series, or its samples if they are fewer; flushed whenever many series are open."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield from _partials(model, batches)
     return run
 
 
 def _partials(model: SeasonalModel, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    acc: dict[str, list] = {}
+    acc: dict[str, list] = {}  # n, XᵀX, Xᵀy, first stamp, span, stamps, values
+    most = model.n_features ** 2 // 4  # samples, of two numbers each: half the room of XᵀX
+
+    def summed(entry: list) -> None:
+        """Turn the samples of ``entry`` into its normal equations."""
+        xtx, xty = _normal_equations(model, *entry[3:])
+        entry[1:3] = (xtx, xty) if entry[1] is None else (entry[1] + xtx, entry[2] + xty)
+        entry[5:] = np.empty(0, np.int64), np.empty(0)
 
     def flush():
-        out = pd.DataFrame({"sensor_id": list(acc), "n": [v[0] for v in acc.values()],
-                            "xtx": [v[1].ravel() for v in acc.values()],
-                            "xty": [v[2] for v in acc.values()]})
+        out = pd.DataFrame([[key, n, None if xtx is None else xtx.ravel(), *rest] for key, (n, xtx, *rest) in acc.items()],
+                           columns=_PARTIAL_SCHEMA.fieldNames())
         acc.clear()
         return out
 
     for pdf in batches:
-        for key, group in pdf.groupby("sensor_id", sort=False):
-            x = design_matrix(model, group["ds_us"].to_numpy(), group["first_us"].to_numpy(),
-                              group["span_s"].to_numpy(dtype=float))
-            y = group["y_s"].to_numpy(dtype=float)
-            entry = acc.get(key)
-            if entry is None:
-                acc[key] = [len(y), x.T @ x, x.T @ y]
-            else:
-                entry[0] += len(y)
-                entry[1] += x.T @ x
-                entry[2] += x.T @ y
+        for key, rows in pdf.groupby("sensor_id", sort=False).indices.items():
+            stamps, values = pdf["ds_us"].to_numpy()[rows], pdf["y_s"].to_numpy(dtype=float)[rows]
+            entry = acc.setdefault(key, [0, None, None, int(pdf["first_us"].iat[rows[0]]), float(pdf["span_s"].iat[rows[0]]),
+                                         np.empty(0, np.int64), np.empty(0)])
+            entry[0] += len(rows)
+            entry[5:] = np.concatenate([entry[5], stamps]), np.concatenate([entry[6], values])
+            if entry[1] is not None or len(entry[5]) > most:
+                summed(entry)
         if len(acc) > _MAX_OPEN_SERIES:
             yield flush()
     if acc:
         yield flush()
 
 
+def _normal_equations(model: SeasonalModel, first_us: int, span_s: float, ds_us: np.ndarray,
+                      y_s: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    x = design_matrix(model, ds_us, np.full(len(ds_us), first_us), np.full(len(ds_us), span_s))
+    return x.T @ x, x.T @ y_s
+
+
 def _solver(model: SeasonalModel):
     penalties = model.penalties()
     p = model.n_features
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         n = float(pdf["n"].sum())
-        xtx = np.sum(np.vstack(pdf["xtx"].to_numpy()), axis=0).reshape(p, p) / n
-        xty = np.sum(np.vstack(pdf["xty"].to_numpy()), axis=0) / n
+        xtx, xty = _normal_equations(model, pdf["first_us"].iat[0], pdf["span_s"].iat[0],
+                                     np.concatenate(pdf["ds_us"].to_numpy()), np.concatenate(pdf["y_s"].to_numpy()))
+        for part_xtx, part_xty in zip(pdf["xtx"], pdf["xty"], strict=True):
+            if part_xtx is not None:
+                xtx, xty = xtx + part_xtx.reshape(p, p), xty + part_xty
+        xtx, xty = xtx / n, xty / n
         a = xtx + np.diag(penalties)
         try:
             beta = np.linalg.solve(a, xty)
@@ -195,7 +212,8 @@ def _predict_batches(model: SeasonalModel):
                 value = np.einsum("ij,ij->i", x, coef) * part["y_scale"].to_numpy(dtype=float)
                 constant = (part["y_min"] == part["y_max"]).to_numpy()
                 yhat[fitted] = np.where(constant, part["y_min"].to_numpy(dtype=float), value)
-            yield pd.DataFrame({"sensor_id": pdf["sensor_id"], "ds_us": pdf["ds_us"],
+            yield pd.DataFrame({"sensor_id": pdf["sensor_id"], "ds_us": pdf["ds_us"].astype("Int64"),
+                                **({"y": pdf["y"]} if "y" in pdf else {}),
                                 "yhat": pd.Series(yhat).where(~np.isnan(yhat), None)})
     return run
 
@@ -220,6 +238,23 @@ def forecast(samples: DataFrame, model: SeasonalModel = SeasonalModel(), days: i
     return predict(fit_seasonal(samples, model, days), future_grid(samples, days, horizon_hours), model)
 
 
+def score_distinct_stamps(samples: DataFrame, model: SeasonalModel = SeasonalModel(), days: int = 28,
+                          horizon_hours: int = 336) -> DataFrame:
+    """``residuals`` of the samples against ``forecast``, for series in which no stamp repeats.
+
+    The forecast is evaluated at the samples alone, so its cost does not grow with the horizon of short series.
+    """
+    ahead = F.unix_micros("ds") - F.unix_micros("last_ds")
+    in_horizon = ahead.between(1, horizon_hours * MICROS_PER_HOUR) & (F.pmod(ahead, F.lit(MICROS_PER_HOUR)) == 0)
+    forecast_here = (F.col("y").isNotNull() & (ahead <= 0)) | in_horizon
+    joined = samples.join(fit_seasonal(samples, model, days), "sensor_id", "left").select(
+        "sensor_id", F.unix_micros("ds").alias("ds_us"), "y", F.unix_micros("first_ds").alias("first_us"),
+        _span_seconds().alias("span_s"), "y_scale", "y_min", "y_max", F.when(forecast_here, F.col("coef")).alias("coef"))
+    out = joined.mapInPandas(_predict_batches(model), "sensor_id string, ds_us long, y double, yhat double")
+    return out.select("sensor_id", F.timestamp_micros("ds_us").alias("ds"), "y", "yhat",
+                      (F.col("y") - F.col("yhat")).alias("diff"))
+
+
 def residuals(samples: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Every sample with the forecast at exactly its stamp (null when none) and y - yhat."""
     return (samples.join(forecasts, ["sensor_id", "ds"], "left")

@@ -225,6 +225,11 @@ def run_forecast_anomalies(spark: SparkSession, samples: DataFrame, residual_pat
                            min_seconds: float = MIN_SECONDS) -> DataFrame:
     """Fit, score and write per-row residuals, then find sustained intervals in the written rows."""
     scored = fc.residuals(samples, fc.forecast(samples, model, days, horizon_hours))
+    return _write_and_judge(spark, scored, residual_path, threshold, min_seconds)
+
+
+def _write_and_judge(spark: SparkSession, scored: DataFrame, residual_path: str, threshold: float = THRESHOLD,
+                     min_seconds: float = MIN_SECONDS) -> DataFrame:
     scored.write.parquet(residual_path)
     written = spark.read.schema(RESIDUAL_SCHEMA).parquet(residual_path)
     return an.sustained_anomalies(written, threshold, min_seconds)
@@ -247,8 +252,13 @@ def anomaly_alerts_job(spark: SparkSession, data_dir: str, *, root: str | None =
 
 
 def measurement_hourly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sustained deviations of each sensor's hourly measurement series from its seasonal forecast."""
-    hourly = hourly_series(LakeTables(spark, data_dir).measurements).select(
-        "sensor_id", F.col("hour").alias("ds"), "y")
-    path = f"{new_run_dir(spark, 'hourly_anomalies')}/residuals"
-    return run_forecast_anomalies(spark, hourly, path)
+    """Sustained deviations of each sensor's hourly measurement series from its seasonal forecast.
+
+    The series are written once, because fit and scoring read them several times.
+    """
+    root = new_run_dir(spark, "hourly_anomalies")
+    hourly_series(LakeTables(spark, data_dir).measurements).select(
+        "sensor_id", F.col("hour").alias("ds"), "y").write.parquet(f"{root}/hourly")
+    hourly = spark.read.schema("sensor_id string, ds timestamp, y double").parquet(f"{root}/hourly")
+    scored = fc.score_distinct_stamps(hourly, fc.SeasonalModel(), TRAIN_DAYS, HORIZON_HOURS)
+    return _write_and_judge(spark, scored, f"{root}/residuals")

@@ -6,6 +6,7 @@ import datetime as dt
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,3 +95,16 @@ def test_holdout_error_counts_rows_after_the_training_window(spark):
     found = holdout_error(spark.createDataFrame(
         rows, "sensor_id string, ds timestamp, y double, yhat double, diff double"), 28).collect()
     assert [(r.sensor_id, r.n, r.mae, round(r.rmse ** 2, 9)) for r in found] == [("a", 2, 3.5, 12.5)]
+
+
+def test_short_series_are_scored_at_their_samples_alone(spark):
+    start = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(f"s{s}", start + dt.timedelta(hours=7 * s + step * h), None if h % 9 == 4 else float(h * s % 5))
+            for s, step in ((1, 1), (2, 30), (3, 100)) for h in range(40)]
+    samples = spark.createDataFrame(rows, "sensor_id string, ds timestamp, y double")
+    known = lambda df: {(r["sensor_id"], r["ds"]): r["yhat"] for r in df.collect()}
+    whole, here = known(fc.residuals(samples, fc.forecast(samples))), known(fc.score_distinct_stamps(samples))
+    assert {k: v is None for k, v in whole.items()} == {k: v is None for k, v in here.items()}
+    assert all(abs(v - here[k]) < 1e-6 for k, v in whole.items() if v is not None)
+    batch = pd.DataFrame({"sensor_id": ["a"] * 3, "ds_us": [0, 1, 2], "first_us": 0, "span_s": 1.0, "y_s": 1.0})
+    assert [len(p["ds_us"][0]) for p in fc._partials(fc.SeasonalModel(), iter([batch]))] == [3]  # no 75 x 75 matrix
