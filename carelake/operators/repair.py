@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.time import local_midnight_ms
-from carelake.operators.facts import fact_day
 
 KNOWN_VALUE_KEY = ["tenant_key", "date"]
 
@@ -22,9 +21,9 @@ def day_end(day: Column | str, zone: str) -> Column:
     return F.timestamp_millis(local_midnight_ms(F.date_add(day, 1), zone))
 
 
-def landed_in_time(facts: DataFrame, zone: str) -> DataFrame:
-    """Facts that had landed before the local midnight that ends their day."""
-    return facts.where(F.col("ingested_at") < day_end(fact_day(zone), zone))
+def landed_in_time(day: Column | str, zone: str) -> Column:
+    """Whether a fact had landed before the local midnight that ends its ``day``."""
+    return F.col("ingested_at") < day_end(day, zone)
 
 
 def latest_known(values: DataFrame) -> DataFrame:

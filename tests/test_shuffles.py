@@ -7,10 +7,11 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from carelake.functions.uuids import packed_uuid, unpacked_uuid
-from carelake.operators import facts
+from carelake.operators import facts, kpi, repair
 from carelake.sources.tables import SCHEMAS
 from tests import fixtures as fx
 
+ZONE = "Europe/Madrid"
 IDS = [fx.uid(1, 2), fx.uid(2, 10), fx.uid(3, 100)]
 
 
@@ -40,3 +41,11 @@ def test_counting_shuffles_facts_once(spark):
     counts = facts.triple_day_counts(_measurements(spark))
     assert len(_shuffles(counts)) == 1
     assert sorted(r["n"] for r in counts.collect()) == [1, 2, 2]  # spellings of one id stay apart but count together
+
+
+
+def test_one_pass_counts_facts_that_landed_in_time(spark):
+    tenant, device, sensor, _ = fx.catalog(spark)
+    daily = kpi.daily_counts(tenant, device, sensor, _measurements(spark), "2023-03-25", "2023-03-25",
+                             also={"in_time": repair.landed_in_time("day", ZONE)})
+    assert {(r["value"], r["in_time"]) for r in daily.where("tenant = 'ACME'").collect()} == {(2, 1)}
