@@ -15,11 +15,17 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from carelake.functions.uuids import unpacked_uuid, with_packed_uuids
+
+#: Codec of tables partitioned by day: their files hold many different UUIDs, which only an entropy coder makes smaller.
+FACT_COMPRESSION = "zstd"
+
 _VERSION_DIR = re.compile(r"^v-(\d{12})-[0-9a-f]{8}$")
 
 
@@ -126,14 +132,17 @@ class VersionedTable:
         versions = self.committed()
         return [versions[v] for v in sorted(versions)[:-keep]] if keep else list(versions.values())
 
-    def commit(self, df: DataFrame, version: int, partition_by: list[str] | None = None) -> bool:
-        """Write ``df`` as ``version``; returns False when it was already committed."""
+    def commit(self, df: DataFrame, version: int, partition_by: list[str] | None = None, clustered: bool = False) -> bool:
+        """Write ``df`` as ``version``; returns False when it was already committed.
+
+        ``clustered`` says that the rows are already dealt out for ``partition_by``.
+        """
         if self.is_committed(version):
             return False
         target = f"{self.path}/v-{version:012d}-{uuid.uuid4().hex[:8]}"
         if partition_by:
-            clustered_for_partitions(df, partition_by).write.mode("errorifexists").partitionBy(
-                *partition_by).parquet(target)
+            rows = df if clustered else clustered_for_partitions(df, partition_by)
+            rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(target, compression=FACT_COMPRESSION)
         else:
             df.write.mode("errorifexists").parquet(target)
         return True
@@ -147,6 +156,15 @@ def clustered_for_partitions(df: DataFrame, partition_by: list[str]) -> DataFram
     return df.repartitionByRange(*partition_by, *rest)
 
 
+def distinct_for_partitions(df: DataFrame, partition_by: list[str], uuids: Iterable[str]) -> DataFrame:
+    """Distinct rows, dealt out as by :func:`clustered_for_partitions` in the same shuffle.
+
+    The columns ``uuids`` are shuffled packed.
+    """
+    clustered = clustered_for_partitions(with_packed_uuids(df, uuids), partition_by).distinct()
+    return clustered.withColumns({c: unpacked_uuid(c) for c in uuids})
+
+
 def append_table(df: DataFrame, path: str, fmt: str = "parquet",
                  partition_by: list[str] | None = None) -> None:
     """Append rows to a lake table (a rerun appends again)."""

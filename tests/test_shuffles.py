@@ -43,6 +43,11 @@ def test_counting_shuffles_facts_once(spark):
     assert sorted(r["n"] for r in counts.collect()) == [1, 2, 2]  # spellings of one id stay apart but count together
 
 
+def test_fact_table_is_cleaned_and_dealt_out_in_one_shuffle(spark):
+    clean = facts.clean_fact_table(_measurements(spark))
+    assert ["rangepartitioning" in line for line in _shuffles(clean)] == [True]
+    assert clean.count() == 4
+
 
 def test_one_pass_counts_facts_that_landed_in_time(spark):
     tenant, device, sensor, _ = fx.catalog(spark)
