@@ -28,7 +28,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from carelake.sources.sinks import VersionedTable, clustered_for_partitions, is_directory, replace_rows
+from carelake.operators.facts import EVENT_IDS, MEASUREMENT_IDS
+from carelake.sources.sinks import (FACT_COMPRESSION, VersionedTable, clustered_for_partitions, distinct_for_partitions,
+                                    is_directory, replace_rows)
 
 
 @dataclass
@@ -62,7 +64,9 @@ def land_new_rows(spark: SparkSession, rows: DataFrame, landed_path: str, day_co
     With ``batch_id`` the appended rows are tagged with it (column ``_batch``).
     The list of touched days is small (a batch spans a bounded number of days).
     """
-    distinct = rows.distinct().persist(StorageLevel.MEMORY_AND_DISK)  # read by two jobs below
+    ids = [c for c in rows.columns if c in (*MEASUREMENT_IDS, *EVENT_IDS)]
+    # Already dealt out for the write; read by two jobs below.
+    distinct = distinct_for_partitions(rows, [day_col], ids).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         arrived = F.unix_micros("ingested_at")
         spans = distinct.where(F.col(day_col).isNotNull()).groupBy(day_col).agg(
@@ -70,16 +74,16 @@ def land_new_rows(spark: SparkSession, rows: DataFrame, landed_path: str, day_co
         days = [span[day_col] for span in spans]
         if not days:
             return []
-        fresh = distinct
+        fresh, clustered = distinct, True
         if is_directory(spark, landed_path):
             landed = (spark.read.schema(rows.schema).parquet(landed_path)
                       .where(F.col(day_col).isin(days) & arrived_within(spans)))
             same = [distinct[c].eqNullSafe(landed[c]) for c in rows.columns]
-            fresh = distinct.join(landed, same, "left_anti")
+            fresh, clustered = distinct.join(landed, same, "left_anti"), False
         if batch_id is not None:
             fresh = fresh.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
-        (clustered_for_partitions(fresh, [day_col]).write.mode("append")
-         .partitionBy(day_col).parquet(landed_path))
+        (fresh if clustered else clustered_for_partitions(fresh, [day_col])).write.mode("append").partitionBy(
+            day_col).parquet(landed_path, compression=FACT_COMPRESSION)
         return days
     finally:
         distinct.unpersist()
