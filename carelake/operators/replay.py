@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.uuids import canonical_uuid
+from carelake.functions.uuids import canonical_uuid, with_packed_uuids
 from carelake.operators.catalog import TRIPLE, sensor_catalog
-from carelake.operators.facts import EVENT_IDS, MEASUREMENT_IDS
+from carelake.operators.facts import EVENT_IDS, MEASUREMENT_IDS, distinct_facts
 from carelake.operators.ordered import day_chunk, with_last_value
 
 #: ``value``, a comparison and a number, with single blanks between them.
@@ -62,9 +62,10 @@ def replay_triggers(tenant: DataFrame, device: DataFrame, sensor: DataFrame, tri
     Columns: trigger_id, readings, held, alarms, first_held, last_held.
     """
     rule = ["device_measurement_id", "expression"]
-    sensors = sensor_catalog(tenant, device, sensor).select(F.col("sensor_id").alias(rule[0]), *TRIPLE).distinct()
+    sensors = with_packed_uuids(sensor_catalog(tenant, device, sensor).select(F.col("sensor_id").alias(rule[0]), *TRIPLE), TRIPLE).distinct()
     rules = trigger.where(is_readable("expression")).select(*rule).distinct()
-    readings = usable(measurements.distinct()).select(*_triple(MEASUREMENT_IDS), "ts", "value")
+    readings = usable(distinct_facts(measurements, MEASUREMENT_IDS, [*MEASUREMENT_IDS, "ts"])).select(
+        *[F.col(c).alias(name) for c, name in zip(MEASUREMENT_IDS, TRIPLE, strict=True)], "ts", "value")
     counts = readings.join(sensors, TRIPLE).groupBy(rule[0]).agg(F.count(F.lit(1)).alias("readings"))
     tried = (readings.join(sensors.join(rules, rule[0]), TRIPLE)
              .select(*rule, "ts", "value", rule_holds("expression", "value").alias("holds")))
