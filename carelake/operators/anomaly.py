@@ -17,6 +17,8 @@ position of the last non-breaching row before it — its run id.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,6 +52,16 @@ def score_against_median(samples: DataFrame, days: int = 28, digits: int = 4,
             .select("sensor_id", "ds", "y", "yhat", F.round(F.col("y") - F.col("yhat"), digits).alias("diff")))
 
 
+def score_in_steps(samples: DataFrame, days: int, written: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """``score_against_median`` with training values, medians and scores each written and read back by ``written``.
+
+    In one plan every use of the training values computes them anew, and all those sorts share one task's memory.
+    """
+    training = written(training_window(samples, days).select("sensor_id", "y"), "training")
+    medians = written(exact_median(training, "sensor_id", "y", "yhat"), "medians")
+    return written(score_against_median(samples, baseline=medians), "scored")
+
+
 def breach_flag(threshold: float, diff: str = "diff"):
     """``|diff| > threshold``, false when diff is missing (or NaN)."""
     d = F.col(diff)

@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from carelake.operators import anomaly as an
 from carelake.operators import forecast as fc
 from carelake.operators import series as sr
-from carelake.operators.stats import exact_median
 from carelake.operators.facts import hourly_series
 from carelake.plans.params import HORIZON_HOURS, MIN_SECONDS, THRESHOLD, TRAIN_DAYS
-from carelake.sources.sinks import new_run_dir
+from carelake.sources.sinks import new_run_dir, step_writer
 from carelake.sources.tables import LakeTables, schema_of
 
 RESIDUAL_SCHEMA = schema_of("sensor_id STRING, ds TIMESTAMP, y DOUBLE, yhat DOUBLE, diff DOUBLE")
@@ -137,16 +136,7 @@ def _median_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     The steps of the median and of the run finder each name their input several times, so training values,
     medians and scores are written once; otherwise planning would take longer than the work.
     """
-    root = new_run_dir(spark, "median_scores")
-
-    def written(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{root}/{name}")
-        return spark.read.schema(df.schema).parquet(f"{root}/{name}")
-
-    samples = _samples(spark, data_dir)
-    training = written(sr.training_window(samples, TRAIN_DAYS).select("sensor_id", "y"), "training")
-    medians = written(exact_median(training, "sensor_id", "y", "yhat"), "medians")
-    return written(an.score_against_median(samples, baseline=medians), "scored")
+    return an.score_in_steps(_samples(spark, data_dir), TRAIN_DAYS, step_writer(spark, "median_scores"))
 
 
 _SCORED = f"""

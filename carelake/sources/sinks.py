@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +44,17 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/carelake/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def step_writer(spark: SparkSession, job: str) -> Callable[[DataFrame, str], DataFrame]:
+    """A function that writes a step's rows below a fresh folder, under the name given, and reads them back."""
+    root = new_run_dir(spark, job)
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{root}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{root}/{name}")
+
+    return written
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carelake.operators import anomaly as an
 from carelake.operators import series as sr
-from carelake.sources.sinks import VersionedTable, replace_rows
+from carelake.sources.sinks import VersionedTable, replace_rows, step_writer
 from carelake.sources.tables import schema_of
 from carelake.streaming.facts import start_stream
 
@@ -57,14 +57,14 @@ def report_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: An
         return
     touched = samples.select("sensor_id").distinct()
     series = _landed(spark, paths).join(touched, "sensor_id", "left_semi")
-    replace_rows(intervals, _intervals(series, days, threshold, min_seconds), "sensor_id", touched)
+    replace_rows(intervals, _intervals(spark, series, days, threshold, min_seconds), "sensor_id", touched)
 
 
 def report_drained(spark: SparkSession, paths: AnomalyStreamPaths, days: int = 28, threshold: float = 3.0,
                    min_seconds: float = 14_400) -> None:
     """Report the sustained intervals of all landed samples in place of those reported before."""
     intervals = VersionedTable(spark, paths.intervals)
-    intervals.commit(_intervals(_landed(spark, paths), days, threshold, min_seconds),
+    intervals.commit(_intervals(spark, _landed(spark, paths), days, threshold, min_seconds),
                      (intervals.current_version() or 0) + 1)
 
 
@@ -75,8 +75,8 @@ def _landed(spark: SparkSession, paths: AnomalyStreamPaths) -> DataFrame:
     return landed.select("sensor_id", "ds", "y")
 
 
-def _intervals(samples: DataFrame, days: int, threshold: float, min_seconds: float) -> DataFrame:
-    scored = an.score_against_median(samples, days)
+def _intervals(spark: SparkSession, samples: DataFrame, days: int, threshold: float, min_seconds: float) -> DataFrame:
+    scored = an.score_in_steps(samples, days, step_writer(spark, "median_scores"))
     return an.sustained_anomalies(scored, threshold, min_seconds).select("sensor_id", "start", "end")
 
 

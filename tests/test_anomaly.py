@@ -104,3 +104,18 @@ def test_median_baseline_uses_mean_of_middle_values(spark):
     rows.append(("s", T0 + dt.timedelta(days=40), 100.0))  # after the training window
     df = spark.createDataFrame(rows, "sensor_id string, ds timestamp, y double")
     assert an.median_baseline(df, 28).collect()[0]["yhat"] == 3.0
+
+
+def test_written_steps_give_the_same_scores(spark):
+    start = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc)
+    samples = spark.createDataFrame([("a", start + dt.timedelta(days=d), None if d == 3 else float(d * d % 7)) for d in range(40)],
+                                    "sensor_id string, ds timestamp, y double")
+    names = []
+
+    def written(df, name):
+        names.append(name)
+        return spark.createDataFrame(df.collect(), df.schema)
+
+    rows = lambda df: sorted(map(tuple, df.collect()), key=lambda r: r[1])
+    assert rows(an.score_in_steps(samples, 28, written)) == rows(an.score_against_median(samples, 28))
+    assert names == ["training", "medians", "scored"]
