@@ -8,10 +8,12 @@ together, and every link is verified on the bags themselves.
 
 Within a band's bucket, documents are first compared with one leader.  That joins a large group
 of copies into one class at a cost in proportion to its size.  Documents that are still in different
-classes are then compared with each other, unless an upper bound of their overlap already rules out
-a link.  The bound leaves out shingles that no other document has and counts the others in a few
-parts: two edited copies lack different shingles, so the smaller counts add up to little more than
-what they share.  So no link between classes is missed.
+classes are then compared with each other, in a few buckets before all, as links found there join most
+of the classes that belong together.  Buckets that hold the same documents are compared once.  Pairs
+are left out if an upper bound of their overlap already rules out a link.  The bound leaves out
+shingles that no other document has and counts the others in a few parts: two edited copies lack
+different shingles, so the smaller counts add up to little more than what they share.  So no link
+between classes is missed.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ SIMILARITY = 0.8
 BANDS, BAND_SLOTS = 40, 10
 #: Parts in which shingles are counted to bound the overlap of two bags.
 PARTS = 24
+#: One bucket in so many is compared in full before all are.
+FIRST_BUCKETS = 16
 #: Points of Poisson processes that are drawn at a time; bounds the memory of a step.
 BLOCK_POINTS = 100_000
 
@@ -190,6 +194,16 @@ def connected(links: DataFrame) -> DataFrame:
     return classes
 
 
+def shared_buckets(places: DataFrame) -> DataFrame:
+    """One ``bucket`` of ``places`` (``node``, ``bucket``) for each set of two or more nodes that a bucket holds.
+
+    Sets of one size with equal 128-bit hashes count as equal.
+    """
+    held = [F.bit_xor(F.xxhash64("node", F.lit(salt))).alias(f"set_{salt}") for salt in (1, 2)]
+    return (places.groupBy("bucket").agg(F.count("*").alias("n"), *held).where("n > 1")
+            .groupBy("n", "set_1", "set_2").agg(F.min("bucket").alias("bucket")).select("bucket"))
+
+
 def total(parts: Column | str) -> Column:
     return F.aggregate(parts, F.lit(0).cast("long"), lambda so_far, part: so_far + part)
 
@@ -208,8 +222,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     # Equal bags need no comparison: the smallest id stands for all of them.
     groups = stored(signed.where("size > 0 and doc_id is not null").groupBy(*bag).agg(F.min(F.struct("doc_id", "parts", "bands")).alias("first")))
     places = groups.select(F.col("first.doc_id").alias("node"), F.explode("first.bands").alias("bucket"))
-    shared = places.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = stored(places.join(shared, "bucket"))
+    members = stored(places.join(shared_buckets(places), "bucket"))
     nodes = members.select(F.col("node").alias("doc_id")).distinct()
     texts = stored(docs.select(F.col("doc_id").cast("long"), "text")
                    .join(small(stored(nodes), 1_000_000), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
@@ -242,13 +255,15 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     alike = enough(F.least("common", "common_b")) & enough(by_part)
     fields = ["node", "size", "common", "parts", "class"]
     links, classes = None, members.withColumn("class", F.col("node"))
-    for turn in ("leaders", "all"):
+    for turn in ("leaders", "first buckets", "all buckets"):
         # Buckets whose documents are all in one class are done.
         mixed = classes.groupBy("bucket").agg(
             F.min("class").alias("least"), F.max("class").alias("most"),
             # The document with the least of its own is the hub of a group of edited copies.
             F.max_by(F.struct(*fields), F.struct(F.col("common") / F.col("size"), "node")).alias("leader")
         ).where("least < most")
+        if turn == "first buckets":
+            mixed = mixed.where(F.pmod("bucket", F.lit(FIRST_BUCKETS)) == 0)
         if turn == "leaders":
             others = mixed.select("bucket", "leader.*")
         else:
@@ -258,7 +273,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
                  .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")))
         found = verified(pairs)
         links = found if links is None else links.union(found)
-        if turn == "leaders":
+        if turn != "all buckets":
             classes = in_classes(links).select("bucket", *fields)
     linked = (groups.select(*bag, F.col("first.doc_id").alias("node"))
               .join(connected(links), "node", "left").select(*bag, F.coalesce("class", "node").alias("class")))

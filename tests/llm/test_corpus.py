@@ -76,6 +76,12 @@ def test_near_duplicates_lose_few_links(spark):
     assert all(i // 5 == found[i] // 5 for i in found)
 
 
+def test_buckets_with_the_same_documents_are_compared_once(spark):
+    held = {-7: [1, 2], 3: [1, 2], 4: [1, 2, 3], 5: [1, 3], 6: [4], 8: [2, 1]}
+    places = spark.createDataFrame([(node, bucket) for bucket, nodes in held.items() for node in nodes], "node long, bucket long")
+    assert sorted(row.bucket for row in near_dups.shared_buckets(places).collect()) == [-7, 4, 5]
+
+
 def test_components_of_long_chains(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, 90), (90, 95), (95, 100)]
     found = near_dups.connected(spark.createDataFrame(links, "a long, b long")).collect()
